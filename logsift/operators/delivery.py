@@ -17,9 +17,14 @@ KEY = ["file_path", "line_no"]
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_path, line_no): host, value, earliest non-null shipped_at, number of copies."""
+    """One row per (file_path, line_no): host, value, earliest non-null shipped_at, number of copies.
+
+    Copies of a line carry the same host and value; where a copy lost its
+    host tag, the smallest non-null value is kept, so the choice never
+    depends on which copy a task saw first.
+    """
     return lines.groupBy(*KEY).agg(
-        F.any_value("host").alias("host"), F.any_value("value").alias("value"),
+        F.min("host").alias("host"), F.min("value").alias("value"),
         F.min("shipped_at").alias("first_shipped_at"), F.count(F.lit(1)).alias("copies"))
 
 
@@ -41,8 +46,8 @@ def late_arrivals(records: DataFrame, threshold_s: float = 3600) -> DataFrame:
     minus the time the line was written (file date plus clock).
     """
     df = with_event_time(records).where(F.col("event_at").isNotNull() & F.col("shipped_at").isNotNull())
-    per_line = df.groupBy(*KEY).agg(F.any_value("host").alias("host"), F.any_value("day").alias("day"),
-                                    F.any_value("event_at").alias("event_at"),
+    per_line = df.groupBy(*KEY).agg(F.min("host").alias("host"), F.min("day").alias("day"),
+                                    F.min("event_at").alias("event_at"),
                                     F.min("shipped_at").alias("shipped_at"))
     lateness = (F.unix_micros("shipped_at") - F.unix_micros("event_at")) / F.lit(1_000_000.0)
     per_line = per_line.withColumn("lateness", lateness)
@@ -74,7 +79,7 @@ def file_ingest_summary(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> D
     """One row per file: host, path date, distinct lines, distinct records, clock span, arrival span."""
     df = annotate_lines(lines.select("host", *KEY, "shipped_at", "value"), line_pattern)
     per_line = df.groupBy(*KEY).agg(
-        F.any_value("host").alias("host"), F.max("is_record").alias("is_record"),
+        F.min("host").alias("host"), F.max("is_record").alias("is_record"),
         F.min("second_of_day").alias("s_min"), F.max("second_of_day").alias("s_max"),
         F.min("shipped_at").alias("t_min"), F.max("shipped_at").alias("t_max"))
     out = per_line.groupBy("file_path").agg(

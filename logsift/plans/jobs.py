@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.operators import approximate, delivery, histogram, matches, parse, ranking, summaries
+from logsift.operators import (approximate, delivery, histogram, incidents, matches, parse, ranking, rules,
+                               summaries, traces)
 from logsift.plans import workspace
 from logsift.sources import sinks, staged
 from logsift.sources.tables import read_table
@@ -333,3 +334,34 @@ def run_all_reports(spark: SparkSession, data_dir: str, interval: int = 60) -> D
     """Parse once, write the four standard reports, return (report, row_count)."""
     from logsift.plans.reports import write_standard_reports
     return write_standard_reports(spark, log_lines(spark, data_dir), workspace.new_folder(spark, "reports"), interval)
+
+
+# ---- traces, incidents and rules ------------------------------------------------------------
+
+def error_with_stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traces.error_traces(log_lines(spark, data_dir))
+
+
+def merged_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.merge_incident_windows(read_table(spark, data_dir, "incidents"))
+
+
+def incident_window_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.incident_error_rates(log_records(spark, data_dir), read_table(spark, data_dir, "incidents"))
+
+
+def detect_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.validate_rules(read_table(spark, data_dir, "detect_rules"))
+
+
+def latest_detect_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.latest_rules(read_table(spark, data_dir, "detect_rules"))
+
+
+def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.rule_match_counts(log_records(spark, data_dir), read_table(spark, data_dir, "detect_rules"))
+
+
+def rule_interval_counts(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
+    return rules.rule_interval_counts(log_records(spark, data_dir), read_table(spark, data_dir, "detect_rules"),
+                                      interval)

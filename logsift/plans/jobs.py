@@ -365,3 +365,50 @@ def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_interval_counts(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
     return rules.rule_interval_counts(log_records(spark, data_dir), read_table(spark, data_dir, "detect_rules"),
                                       interval)
+
+
+# ---- streaming ------------------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str):
+    from logsift.streaming.jobs import StreamFolders
+    return StreamFolders(workspace.new_folder(spark, name))
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logsift.streaming.sources import table_stream
+    return table_stream(spark, data_dir, "log_lines")
+
+
+def stream_minute_level_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored lines; matching on-time records per minute window and level."""
+    from logsift.streaming import jobs as sj
+    return sj.run_append(spark, sj.minute_match_counts, _line_stream(spark, data_dir),
+                         _stream_folders(spark, "stream-minute-counts"))
+
+
+def stream_sliding_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logsift.streaming import jobs as sj
+    return sj.run_append(spark, sj.sliding_match_counts, _line_stream(spark, data_dir),
+                         _stream_folders(spark, "stream-sliding-counts"))
+
+
+def stream_error_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
+    from logsift.streaming import jobs as sj
+    return sj.run_append(spark, lambda r, end: sj.error_bursts(r, end, threshold), _line_stream(spark, data_dir),
+                         _stream_folders(spark, "stream-error-bursts"))
+
+
+def stream_thread_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30) -> DataFrame:
+    from logsift.streaming import jobs as sj
+    return sj.run_append(spark, lambda r, end: sj.thread_sessions(r, end, gap_s), _line_stream(spark, data_dir),
+                         _stream_folders(spark, "stream-thread-sessions"), lateness=None, keep_value=True)
+
+
+def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logsift.streaming import jobs as sj
+    return sj.run_level_totals(spark, _line_stream(spark, data_dir), _stream_folders(spark, "stream-level-counts"))
+
+
+def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logsift.streaming import jobs as sj
+    return sj.run_line_dedupe(spark, _line_stream(spark, data_dir), _stream_folders(spark, "stream-dedupe"))

@@ -412,3 +412,28 @@ def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from logsift.streaming import jobs as sj
     return sj.run_line_dedupe(spark, _line_stream(spark, data_dir), _stream_folders(spark, "stream-dedupe"))
+
+
+# ---- learned jobs ---------------------------------------------------------------------------
+
+def incident_minute_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on host-minutes before 2026-10-21, score the later ones; saves the model and its test AUC."""
+    from logsift.operators import learned
+    counts = learned.host_minute_counts(log_records(spark, data_dir))
+    labeled = learned.minute_features(learned.label_minutes(counts, read_table(spark, data_dir, "incidents")),
+                                      learned.TRAIN_BEFORE)
+    labeled = workspace.cut_lineage(labeled)
+    root = workspace.new_folder(spark, "incident-classifier")
+    _, scored, auc = learned.train_incident_classifier(labeled, learned.TRAIN_BEFORE, f"{root}/model")
+    spark.createDataFrame([(auc,)], "test_auc double").write.parquet(f"{root}/metrics")
+    return scored.select("host", "minute_start", F.col("label").cast("int").alias("label"), "incident_probability")
+
+
+def interval_count_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logsift.operators import learned
+    return learned.host_minute_anomaly_scores(learned.host_minute_counts(log_records(spark, data_dir)))
+
+
+def message_template_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logsift.operators import learned
+    return learned.template_counts(log_records(spark, data_dir))

@@ -17,7 +17,8 @@ from logsift.operators.parse import filter_levels, matching_timed, with_bins
 # Header of an ordered ranking file.
 RANKING_HEADER = ("Number of messages", "Interval start time")
 
-_BUSIEST_FIRST = (F.col("message_count").desc(), F.col("bin_start").asc())
+def _busiest_first():
+    return F.col("message_count").desc(), F.col("bin_start").asc()
 
 
 def bin_counts(records: DataFrame, interval: int = 60, levels=None,
@@ -35,7 +36,7 @@ def bin_counts(records: DataFrame, interval: int = 60, levels=None,
 
 def rank_bins(counts: DataFrame) -> DataFrame:
     """Order bin counts busiest first, ties by earlier bin: `message_count`, `interval_start`."""
-    return counts.orderBy(*_BUSIEST_FIRST).select(
+    return counts.orderBy(*_busiest_first()).select(
         "message_count", C.clock_label("bin_start").alias("interval_start"))
 
 
@@ -87,8 +88,8 @@ def top_intervals(records: DataFrame, interval: int = 60, k: int = 10,
     `orderBy(...).limit(k)` plans as a per-partition top-k followed by one
     merge of k rows per partition.
     """
-    top = bin_counts(records, interval, None, detect_pattern).orderBy(*_BUSIEST_FIRST).limit(k)
-    w = Window.orderBy(*_BUSIEST_FIRST)
+    top = bin_counts(records, interval, None, detect_pattern).orderBy(*_busiest_first()).limit(k)
+    w = Window.orderBy(*_busiest_first())
     return top.select(F.row_number().over(w).alias("rank"),
                       C.clock_label("bin_start").alias("interval_start"), "message_count")
 

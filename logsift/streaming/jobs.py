@@ -160,7 +160,9 @@ def run_append(spark: SparkSession, build, lines: DataFrame, folders: StreamFold
     window, and the emitted rows are returned. Restarting with the same
     folders resumes from the checkpoint without losing or repeating rows.
     """
-    end = EndOfInput(spark, folders.control) if bounded else None
+    # The control source is always part of the plan, so a restarted query
+    # sees the same sources as the run that wrote its checkpoint.
+    end = EndOfInput(spark, folders.control)
     records = event_records(lines, keep_value=keep_value)
     if keep_value:
         records = with_thread(records)
@@ -178,7 +180,7 @@ def run_append(spark: SparkSession, build, lines: DataFrame, folders: StreamFold
         side.awaitTermination()
     query = start()
     query.awaitTermination()
-    if end is not None:
+    if bounded:
         end.close()
         query = start()
         query.awaitTermination()

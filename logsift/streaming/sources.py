@@ -43,7 +43,7 @@ class EndOfInput:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        spark.createDataFrame([], self.SCHEMA).write.mode("errorifexists").parquet(folder)
+        spark.createDataFrame([], self.SCHEMA).write.mode("ignore").parquet(folder)
 
     def stream(self) -> DataFrame:
         return folder_stream(self.spark, self.folder, self.SCHEMA)

@@ -16,17 +16,21 @@ from logsift.operators import (approximate, delivery, histogram, incidents, matc
                                summaries, traces)
 from logsift.plans import workspace
 from logsift.sources import sinks, staged
-from logsift.sources.tables import read_table
+from logsift.sources.tables import read_table, spread_over_slots
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines")
 
 
+def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `log_lines` table, spread over every task slot when it has fewer splits (see spread_over_slots)."""
+    return spread_over_slots(log_lines(spark, data_dir))
+
+
 def log_records(spark: SparkSession, data_dir: str, keep_value: bool = False) -> DataFrame:
     """Parsed records of the `log_lines` table."""
-    lines = log_lines(spark, data_dir)
-    return parse.parse_records(lines, keep_value=keep_value)
+    return parse.parse_records(lines_to_parse(spark, data_dir), keep_value=keep_value)
 
 
 def _hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,7 @@ def minute_level_match_counts(spark: SparkSession, data_dir: str, interval: int
 
 def busiest_intervals(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
     """The ranking job: stage per-bin counts, rank from them, write one ordered file, return it."""
-    return ranking_job(spark, log_lines(spark, data_dir), interval)["ranking"]
+    return ranking_job(spark, lines_to_parse(spark, data_dir), interval)["ranking"]
 
 
 def busiest_error_intervals(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
@@ -154,14 +158,14 @@ def bad_clock_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_log_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the whole table once, write it as parquet and return the written table."""
     path = workspace.new_folder(spark, "records")
-    parse.parsed_corpus(log_lines(spark, data_dir)).write.parquet(path)
+    parse.parsed_corpus(lines_to_parse(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def quarantine_unparsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw lines that are not records to a quarantine folder and return them."""
     path = workspace.new_folder(spark, "quarantine")
-    parse.unparsed_lines(log_lines(spark, data_dir)).write.parquet(path)
+    parse.unparsed_lines(lines_to_parse(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -333,13 +337,14 @@ def validate_staged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_reports(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
     """Parse once, write the four standard reports, return (report, row_count)."""
     from logsift.plans.reports import write_standard_reports
-    return write_standard_reports(spark, log_lines(spark, data_dir), workspace.new_folder(spark, "reports"), interval)
+    lines = lines_to_parse(spark, data_dir)
+    return write_standard_reports(spark, lines, workspace.new_folder(spark, "reports"), interval)
 
 
 # ---- traces, incidents and rules ------------------------------------------------------------
 
 def error_with_stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traces.error_traces(log_lines(spark, data_dir))
+    return traces.error_traces(lines_to_parse(spark, data_dir))
 
 
 def merged_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:

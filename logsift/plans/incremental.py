@@ -52,24 +52,23 @@ class CommittedTable:
 def merge_parsed_batch(spark: SparkSession, table: CommittedTable, batch: DataFrame) -> DataFrame:
     """Merge a batch of shipped lines into the parsed-record table keyed by (file_path, line_no).
 
-    New keys are inserted; a known key is updated only when the batch holds a
-    later shipped_at, so replaying a batch changes nothing. Lines that are not
-    records never enter the table.
+    New keys are inserted; a known key is rewritten only when the batch
+    changes it. Copies of a line carry the same text, so each column keeps the
+    least non-null value over every copy seen (filling a column that a
+    defective copy left null) and `last_shipped_at` the latest arrival. Both
+    are order-free, so replaying a batch changes nothing and any batch order
+    ends in the same table. Lines that are not records never enter the table.
     """
+    cols = ["host", "clock", "level", "message"]
     incoming = parse_records(batch).groupBy(*KEY).agg(
-        F.min("host").alias("host"), F.min("clock").alias("clock"), F.min("level").alias("level"),
-        F.min("message").alias("message"), F.max("shipped_at").alias("last_shipped_at"))
+        *[F.min(c).alias(c) for c in cols], F.max("shipped_at").alias("last_shipped_at"))
     current = table.read("records")
     if current is None:
         merged = incoming
     else:
-        cols = ["host", "clock", "level", "message"]
         c, n = current.alias("c"), incoming.alias("n")
-        newer = F.col("n.last_shipped_at") > F.col("c.last_shipped_at")
-        take_new = F.col("c.file_path").isNull() | (F.col("c.last_shipped_at").isNull() & F.col("n.last_shipped_at").isNotNull()) | newer
         joined = c.join(n, KEY, "full_outer")
-        merged = joined.select(*KEY, *[F.when(take_new & F.col("n.file_path").isNotNull(), F.col(f"n.{x}"))
-                                       .otherwise(F.col(f"c.{x}")).alias(x) for x in cols],
+        merged = joined.select(*KEY, *[F.least(F.col(f"c.{x}"), F.col(f"n.{x}")).alias(x) for x in cols],
                                F.greatest("c.last_shipped_at", "n.last_shipped_at").alias("last_shipped_at"))
     path = table.commit({"records": merged})
     return spark.read.parquet(f"{path}/records")
@@ -78,25 +77,41 @@ def merge_parsed_batch(spark: SparkSession, table: CommittedTable, batch: DataFr
 def merge_daily_counts(spark: SparkSession, table: CommittedTable, batch: DataFrame) -> DataFrame:
     """Add a batch to daily record counts per (day, host, level), counting each line once ever.
 
-    The table keeps the keys of lines already counted; a batch counts only
-    keys it is the first to bring, so redeliveries, within or across batches,
-    and replays of a batch add nothing. Null days and hosts are groups of
-    their own.
+    The table keeps every counted line with the group it is counted in. A
+    line's group is the least day, host and level over all its copies seen so
+    far (nulls only where every copy is null), so when a later batch brings a
+    copy with a lesser value the line moves: minus one in its old group, plus
+    one in the new. Redeliveries and replays change nothing, and any batch
+    order ends in the same table. Null days and hosts are groups of their own.
     """
-    per_line = with_day(parse_records(batch)).groupBy(*KEY).agg(
-        F.min("day").alias("day"), F.min("host").alias("host"), F.min("level").alias("level"))
+    groups = ["day", "host", "level"]
+    per_line = with_day(parse_records(batch)).groupBy(*KEY).agg(*[F.min(c).alias(c) for c in groups])
     seen, counts = table.read("seen"), table.read("counts")
-    fresh = per_line if seen is None else per_line.join(seen, KEY, "left_anti")
-    delta = fresh.groupBy("day", "host", "level").agg(F.count(F.lit(1)).alias("n"))
+    if seen is None:
+        moves = per_line.select(*groups, F.lit(1).cast("bigint").alias("n"))
+        new_seen = per_line
+    else:
+        b, s = per_line.alias("b"), seen.alias("s")
+        joined = b.join(s, KEY, "left")
+        known = F.col("s.level").isNotNull()
+        target = [F.least(F.col(f"b.{c}"), F.col(f"s.{c}")).alias(c) for c in groups]
+        resolved = joined.select(*KEY, known.alias("known"), *target, *[F.col(f"s.{c}").alias(f"old_{c}") for c in groups])
+        moved = ~F.col("known") | ~F.expr(" AND ".join(f"{c} <=> old_{c}" for c in groups))
+        updates = resolved.where(moved)
+        plus = updates.select(*groups, F.lit(1).cast("bigint").alias("n"))
+        minus = updates.where("known").select(*[F.col(f"old_{c}").alias(c) for c in groups],
+                                              F.lit(-1).cast("bigint").alias("n"))
+        moves = plus.unionByName(minus)
+        new_seen = seen.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates.select(*KEY, *groups))
+    delta = moves.groupBy(*groups).agg(F.sum("n").alias("n"))
     if counts is None:
         new_counts = delta.withColumnRenamed("n", "message_count")
-        new_seen = fresh.select(*KEY)
     else:
-        cond = [counts[c].eqNullSafe(delta[c]) for c in ("day", "host", "level")]
+        cond = [counts[c].eqNullSafe(delta[c]) for c in groups]
         joined = counts.join(delta, cond, "full_outer")
         new_counts = joined.select(
-            *[F.coalesce(counts[c], delta[c]).alias(c) for c in ("day", "host", "level")],
+            *[F.coalesce(counts[c], delta[c]).alias(c) for c in groups],
             (F.coalesce(counts["message_count"], F.lit(0)) + F.coalesce(delta["n"], F.lit(0))).alias("message_count"))
-        new_seen = seen.unionByName(fresh.select(*KEY))
+    new_counts = new_counts.where(F.col("message_count") != 0)
     path = table.commit({"counts": new_counts, "seen": new_seen})
     return spark.read.parquet(f"{path}/counts")

@@ -1,5 +1,7 @@
 """Incremental merges: any batch order and any replay give the same final table."""
 
+import datetime
+import itertools
 import os
 
 import duckdb
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logsift.plans import incremental
 from logsift.plans.reference_sql import reference_sql
-from tests.helpers import same_rows
+from tests.helpers import rows, same_rows
 
 
 def _batches(spark, data_dir, n=3):
@@ -45,3 +47,29 @@ def test_daily_counts_count_each_line_once(spark, small_dir, scratch_dir):
     # A fresh reader of the same folder sees the committed state.
     again = incremental.CommittedTable(spark, os.path.join(scratch_dir, "daily")).read("counts")
     assert same_rows(again.select("day", "host", "level", "message_count"), out.select("day", "host", "level", "message_count"))
+
+
+def test_copies_that_disagree_give_the_same_tables_in_every_order(spark, scratch_dir):
+    """Copies of one line where some copy lacks the host: every batch order ends in the same tables."""
+    schema = "host string, file_path string, line_no bigint, shipped_at timestamp, value string"
+    path = "/var/log/svc/h1/2026-10-01/app.1.log"
+    rec = "10:00:00.000 [main] INFO - request served"
+    t1, t2 = datetime.datetime(2026, 10, 1, 10, 0, 5), datetime.datetime(2026, 10, 1, 10, 0, 9)
+    rows_by_batch = [
+        [(None, path, 1, t1, rec), ("h1", path, 2, t1, rec)],
+        [("h1", path, 1, t2, rec), (None, path, 2, None, rec)],
+        [(None, path, 1, t1, rec), ("h0", path, 3, t1, rec)],
+    ]
+    batches = [spark.createDataFrame(b, schema) for b in rows_by_batch]
+    parsed, daily = [], []
+    for n, order in enumerate(itertools.permutations(range(3))):
+        records = incremental.CommittedTable(spark, os.path.join(scratch_dir, f"records-{n}"))
+        counts = incremental.CommittedTable(spark, os.path.join(scratch_dir, f"counts-{n}"))
+        for i in (*order, order[0]):
+            got_records = incremental.merge_parsed_batch(spark, records, batches[i])
+            got_counts = incremental.merge_daily_counts(spark, counts, batches[i])
+        parsed.append(sorted(rows(got_records.select("line_no", "host", "last_shipped_at"))))
+        daily.append(sorted(rows(got_counts.select("host", "level", "message_count"))))
+    assert parsed[0] == [(1, "h1", t2), (2, "h1", t1), (3, "h0", t1)]
+    assert daily[0] == [("h0", "INFO", 1), ("h1", "INFO", 2)]
+    assert all(p == parsed[0] for p in parsed) and all(d == daily[0] for d in daily)

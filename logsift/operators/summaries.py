@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import columns as C
@@ -128,18 +128,22 @@ def thread_activity(records: DataFrame) -> DataFrame:
     return records.groupBy("thread", "level").agg(_count())
 
 
-def sample_per_level(records: DataFrame, k: int = 100, seed: int = 17) -> DataFrame:
+def sample_per_level(records: DataFrame, k: int = 100, seed: int = 17, salts: int = 256) -> DataFrame:
     """Up to k distinct records per level, each subset equally likely.
 
     Each distinct (file_path, line_no) gets a seeded hash as its random key;
-    the k smallest keys per level are a uniform sample. `dense_rank() <= k`
-    lets Spark keep only the top k per level in every partition before the
-    shuffle, so no task ever holds a whole level; copies of one line share a
-    key and are merged after the limit.
+    the k smallest keys per level are a uniform sample. The top k is taken in
+    two steps so no task ever sorts a whole level: first per (level, salt),
+    the salt being the key modulo `salts`, then per level over at most
+    `salts * k` survivors. Spark also keeps only the top k per group in every
+    map task before each shuffle. Copies of one line share a key and salt and
+    are merged at the end.
     """
     key = F.xxhash64(F.lit(seed), "file_path", "line_no")
     df = records.select("file_path", "line_no", "level", "message", key.alias("_key"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("level").orderBy("_key", "file_path", "line_no")
-    picked = df.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
+    order = ["_key", "file_path", "line_no"]
+    by_salt = Window.partitionBy("level", F.pmod("_key", F.lit(salts))).orderBy(*order)
+    survivors = df.withColumn("_r", F.dense_rank().over(by_salt)).where(F.col("_r") <= k).drop("_r")
+    by_level = Window.partitionBy("level").orderBy(*order)
+    picked = survivors.withColumn("_r", F.dense_rank().over(by_level)).where(F.col("_r") <= k)
     return picked.dropDuplicates(["file_path", "line_no"]).select("file_path", "line_no", "level", "message")

@@ -9,40 +9,50 @@ from logsift.functions.patterns import LINE_PATTERN, anchored_line_pattern
 
 KEY = ["file_path", "line_no"]
 
+# Lines per ordering bucket: no task orders more than this many lines of one file.
+BUCKET_LINES = 1 << 16
 
-def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> DataFrame:
+
+def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """One row per ERROR record: its message, the number of continuation lines and their text.
 
     A continuation is the run of lines r+1, r+2, ... of the same file that
     exist and are not records; it stops at the first missing line number or
     record. Lines are taken once per (file_path, line_no).
 
-    Lines are ordered within their file only (a rolled file is bounded), and
-    each continuation line finds its owner with a running `last` over the
-    file; consecutive numbering is checked by comparing the owner's and the
-    line's positions with their line numbers. Only the continuation lines of
-    ERROR records are grouped, one small group per trace.
+    A line *breaks* a run when it is a record or line_no - 1 does not exist
+    (found by joining each line to its successor's key). A non-record line
+    belongs to the nearest break at or before it when that break is an ERROR
+    record. The nearest break is a running maximum in two passes, so one huge
+    file never lands in a single task: within buckets of `bucket_lines` line
+    numbers, then across buckets from one row per (file, bucket).
     """
     pattern = anchored_line_pattern(line_pattern)
-    # One shuffle on file_path serves both the per-line dedupe and the per-file window.
-    distinct = lines.select(*KEY, "value").repartition("file_path").groupBy(*KEY).agg(
-        F.min("value").alias("value"))
+    distinct = lines.groupBy(*KEY).agg(F.min("value").alias("value"))
     parsed = distinct.select(*KEY, "value", F.inline(F.array(F.struct(
         F.regexp_extract("value", pattern, 2).alias("level"),
         F.regexp_extract("value", pattern, 3).alias("message")))))
     if line_pattern != LINE_PATTERN:
         parsed = parsed.withColumn("level", F.when(F.col("value").rlike(pattern), F.col("level")).otherwise(""))
+    successors = distinct.select("file_path", (F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("_has_prev"))
+    df = parsed.join(successors, KEY, "left")
     is_record = F.col("level") != ""
-    w = Window.partitionBy("file_path").orderBy("line_no")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = parsed.withColumn("_pos", F.row_number().over(w))
-    df = (df.withColumn("_owner_line", F.last(F.when(is_record, F.col("line_no")), ignorenulls=True).over(upto))
-            .withColumn("_owner_pos", F.last(F.when(is_record, F.col("_pos")), ignorenulls=True).over(upto))
-            .withColumn("_owner_level", F.last(F.when(is_record, F.col("level")), ignorenulls=True).over(upto)))
+    is_break = is_record | F.col("_has_prev").isNull()
+    # The break as (line_no, is an ERROR record); null on lines that do not break.
+    mark = F.when(is_break, F.struct(F.col("line_no").alias("line"), (F.col("level") == "ERROR").alias("error")))
+    df = df.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines))).withColumn("_mark", mark)
+
+    local_w = (Window.partitionBy("file_path", "_bucket").orderBy("line_no")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    df = df.withColumn("_local", F.max("_mark").over(local_w))
+    per_bucket = df.groupBy("file_path", "_bucket").agg(F.max("_mark").alias("_bucket_mark"))
+    before_w = Window.partitionBy("file_path").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("file_path", "_bucket", F.max("_bucket_mark").over(before_w).alias("_carried"))
+    df = df.join(carried, ["file_path", "_bucket"]).withColumn("_owner", F.coalesce("_local", "_carried"))
+
     errors = df.where(is_record & (F.col("level") == "ERROR")).select(*KEY, "message")
-    cont = df.where(~is_record & (F.col("_owner_level") == "ERROR")
-                    & (F.col("line_no") - F.col("_owner_line") == F.col("_pos") - F.col("_owner_pos")))
-    traces = cont.groupBy("file_path", F.col("_owner_line").alias("line_no")).agg(
+    cont = df.where(~is_record & F.col("_owner.error"))
+    traces = cont.groupBy("file_path", F.col("_owner.line").alias("line_no")).agg(
         F.count(F.lit(1)).alias("continuation_lines"),
         F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_parts"))
     out = errors.join(traces, KEY, "left")

@@ -56,3 +56,29 @@ def test_stack_traces_follow_error_records_until_a_gap_or_record(spark):
     got = traces.error_traces(spark.createDataFrame(data, schema))
     assert same_rows(got, [(path, 1, "first", 2, "java.lang.X: bad\n    at a.B(B.java:1)"),
                            (path, 6, "second", 1, "    at c.D(D.java:2)"), (path, 10, "last", 0, "")])
+
+
+def test_stack_traces_match_brute_force_across_small_buckets(spark):
+    import random
+    rng = random.Random(5)
+    schema = "host string, file_path string, line_no bigint, shipped_at timestamp, value string"
+    kinds = ["09:00:00.000 [a] ERROR - e", "09:00:00.000 [a] INFO  - i", "    at x", "caused by y"]
+    files = {f"/var/log/s/h/2026-10-0{f}/app.log": {} for f in range(1, 4)}
+    for lines in files.values():
+        for n in range(1, 60):
+            if rng.random() < 0.85:
+                lines[n] = rng.choice(kinds) + f" {n}"
+    data = [("h", p, n, None, v) for p, lines in files.items() for n, v in lines.items()]
+    data += [("h", p, n, None, v) for p, lines in files.items() for n, v in list(lines.items())[::7]]
+    expected = []
+    for p, lines in files.items():
+        for n, v in lines.items():
+            if " ERROR - " in v:
+                parts, m = [], n + 1
+                while m in lines and " - " not in lines[m]:
+                    parts.append(lines[m])
+                    m += 1
+                expected.append((p, n, v.split(" - ", 1)[1], len(parts), "\n".join(parts)))
+    for bucket_lines in (1, 4, 1 << 16):
+        got = traces.error_traces(spark.createDataFrame(data, schema), bucket_lines=bucket_lines)
+        assert same_rows(got, expected)

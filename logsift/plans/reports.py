@@ -36,7 +36,9 @@ def write_standard_reports(spark: SparkSession, lines: DataFrame, out_root: str,
             sinks.write_single_file(df, path, ranking.RANKING_HEADER, sep=sep)
             written = spark.read.csv(path, header=True, sep=sep, schema=schema)
         else:
-            sinks.write_report(df, path, sep=sep)
+            # Each part file in key order (level, then interval); a sort of the aggregated rows only.
+            keys = [c for c in ("level", "interval_start") if c in df.columns]
+            sinks.write_report(df.sortWithinPartitions(*keys), path, sep=sep)
             written = spark.read.csv(path, sep=sep, schema=schema)
         rows.append((name, written.count()))
     return spark.createDataFrame(rows, "report string, row_count bigint")

@@ -172,14 +172,17 @@ def run_append(spark: SparkSession, build, lines: DataFrame, folders: StreamFold
                 .option("path", folders.output).option("checkpointLocation", folders.checkpoint)
                 .trigger(availableNow=True).start())
 
+    side = None
     if side_output and lateness is not None:
         cols = ["host", "file_path", "line_no", "shipped_at", "level", "event_at"]
         side = (late_records(records, lateness).select(*cols, "reason").writeStream.outputMode("append")
                 .format("parquet").option("path", folders.side_output)
                 .option("checkpointLocation", folders.side_checkpoint).trigger(availableNow=True).start())
-        side.awaitTermination()
+    # Both queries run at once and share the cluster; each has its own checkpoint.
     query = start()
     query.awaitTermination()
+    if side is not None:
+        side.awaitTermination()
     if bounded:
         end.close()
         query = start()

@@ -70,3 +70,17 @@ def test_ranking_job_stages_then_ranks(spark, scratch_dir):
     out = jobs.ranking_job(spark, lines_df(spark, LINES), 60, root=os.path.join(scratch_dir, "job"))
     assert [tuple(r) for r in out["ranking"].collect()] == [(2, "09:00:00.000"), (1, "09:05:00.000")]
     assert os.path.isdir(os.path.join(scratch_dir, "job", "staged"))
+
+
+def test_standard_reports_write_each_part_file_in_key_order(spark, mid_dir, scratch_dir):
+    from logsift.plans.reports import write_standard_reports
+    lines = spark.read.parquet(os.path.join(mid_dir, "log_lines.parquet"))
+    out = os.path.join(scratch_dir, "reports")
+    counts = {r["report"]: r["row_count"] for r in write_standard_reports(spark, lines, out).collect()}
+    total = 0
+    for f in glob.glob(os.path.join(out, "minute_level_match_counts", "part-*")):
+        with open(f, encoding="utf-8") as fh:
+            keys = [(row.split(",")[1], row.split(",")[0]) for row in fh.read().splitlines()]
+        assert keys == sorted(keys)
+        total += len(keys)
+    assert total == counts["minute_level_match_counts"] > 0

@@ -82,3 +82,19 @@ def test_stack_traces_match_brute_force_across_small_buckets(spark):
     for bucket_lines in (1, 4, 1 << 16):
         got = traces.error_traces(spark.createDataFrame(data, schema), bucket_lines=bucket_lines)
         assert same_rows(got, expected)
+
+
+def test_many_rules_take_several_passes_over_saved_records(spark, monkeypatch):
+    monkeypatch.setattr(rules, "RULES_PER_PASS", 2)
+    saved = []
+
+    def checkpoint(df):
+        saved.append(df)
+        return df.checkpoint(eager=True)
+
+    values = ["09:00:00.000 [a] ERROR - boom " + "ae1" * 5, "09:00:01.000 [a] INFO  - fine", "09:01:00.000 [a] INFO  - boom"]
+    recs = parse.parse_records(lines_df(spark, values))
+    one_pass = rules.rule_match_counts(recs, _rules(spark))
+    monkeypatch.setattr(rules, "RULES_PER_PASS", 1)
+    several = rules.rule_match_counts(recs, _rules(spark), checkpoint=checkpoint)
+    assert len(saved) == 1 and same_rows(several, one_pass)

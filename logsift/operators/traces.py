@@ -50,13 +50,11 @@ def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_line
     carried = per_bucket.select("file_path", "_bucket", F.max("_bucket_mark").over(before_w).alias("_carried"))
     df = df.join(carried, ["file_path", "_bucket"]).withColumn("_owner", F.coalesce("_local", "_carried"))
 
-    errors = df.where(is_record & (F.col("level") == "ERROR")).select(*KEY, "message")
-    cont = df.where(~is_record & F.col("_owner.error"))
-    traces = cont.groupBy("file_path", F.col("_owner.line").alias("line_no")).agg(
-        F.count(F.lit(1)).alias("continuation_lines"),
-        F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_parts"))
-    out = errors.join(traces, KEY, "left")
-    return out.select(*KEY, "message",
-                      F.coalesce("continuation_lines", F.lit(0).cast("bigint")).alias("continuation_lines"),
-                      F.coalesce(F.array_join(F.transform("_parts", lambda p: p["value"]), "\n"),
-                                 F.lit("")).alias("trace"))
+    # An ERROR record owns itself, so one grouping by owner gives its message and its continuation.
+    owned = df.where(F.col("_owner.error"))
+    out = owned.groupBy("file_path", F.col("_owner.line").alias("line_no")).agg(
+        F.max(F.when(is_record, F.col("message"))).alias("message"),
+        F.count(F.when(~is_record, F.lit(1))).alias("continuation_lines"),
+        F.array_sort(F.collect_list(F.when(~is_record, F.struct("line_no", "value")))).alias("_parts"))
+    return out.select(*KEY, "message", "continuation_lines",
+                      F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("trace"))

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import columns as C
-from logsift.functions.patterns import DETECT_PATTERN, LINE_PATTERN, anchored_line_pattern
+from logsift.functions.patterns import (DETECT_PATTERN, LAST_BRACKET_PATTERN, LINE_PATTERN, LINE_TERMINATOR,
+                                        LONG_LINE, MARKER_PATTERN, anchored_line_pattern)
 
 # Columns of a raw shipped line that travel with each record.
 LINE_COLUMNS = ("host", "file_path", "line_no", "shipped_at")
@@ -48,6 +49,7 @@ def parse_records(lines: DataFrame, line_pattern: str = LINE_PATTERN, keep=None,
         message=F.regexp_extract(v, pattern, 3),
     )
     if line_pattern == LINE_PATTERN:
+        groups = _with_linear_long_lines(v, groups)
         # The level group is never empty in a match, so an empty level means no match.
         out = _generate(lines.select(*keep, "value"), **groups).where(F.col("level") != "")
     else:
@@ -56,6 +58,27 @@ def parse_records(lines: DataFrame, line_pattern: str = LINE_PATTERN, keep=None,
     return out if keep_value else out.drop("value")
 
 
+def _with_linear_long_lines(v: Column, groups: dict) -> dict:
+    """The default pattern's groups, computed in linear time on long single-line values.
+
+    On a value with many `[` and `]` the pattern backtracks from every `[` to
+    every later `]`, quadratic in the length. Without line terminators its
+    match has a direct form: the level is at the rightmost `]` followed by
+    white space, a level, white space and `-` (the marker); the clock is all
+    text before the last `[` left of that marker; the message is what follows
+    the `-` and its white space; and there is a record only when such a `[`
+    exists. Two greedy searches find these in linear time and give the same
+    groups. Short values, and values holding a line terminator, keep the
+    pattern itself.
+    """
+    long_single = (F.length(v) > LONG_LINE) & ~v.rlike(LINE_TERMINATOR)
+    before, level, message = (F.regexp_extract(v, MARKER_PATTERN, i) for i in (1, 2, 3))
+    found = (level != "") & (F.instr(before, "[") > 0)
+    linear = dict(clock=F.regexp_extract(before, LAST_BRACKET_PATTERN, 1), level=level, message=message)
+    return {name: F.when(long_single, F.when(found, linear[name]).otherwise(F.lit(""))).otherwise(col)
+            for name, col in groups.items()}
+
+
 def unparsed_lines(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> DataFrame:
     """Raw lines that are not records, columns unchanged (the complement of parse_records)."""
     return lines.where(~F.col("value").rlike(anchored_line_pattern(line_pattern)))

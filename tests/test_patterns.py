@@ -38,3 +38,34 @@ def test_clock_rules(spark):
     df = spark.createDataFrame([(c,) for c in clocks], "clock string")
     got = {r["clock"]: r["second_of_day"] for r in parse.with_second_of_day(df).collect()}
     assert got == clocks
+
+
+def test_long_values_give_the_groups_of_the_full_pattern(spark):
+    """Random long values dense in brackets, levels and dashes: the linear form equals the pattern's groups."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from logsift.functions.patterns import LINE_PATTERN, LONG_LINE, anchored_line_pattern
+    from logsift.operators import parse
+    from tests.helpers import lines_df
+
+    rng = random.Random(11)
+    pieces = ["[", "]", " ", "\t", "\x0b", "INFO", "WARN", "ERROR", "DEBUG", "-", "x", "09:00:00.000", "ab", "\f"]
+    values = []
+    for n in range(300):
+        parts = [rng.choice(pieces) for _ in range(rng.randint(LONG_LINE // 3, LONG_LINE))]
+        if n % 10 == 0:
+            parts.insert(rng.randrange(len(parts)), rng.choice(["\n", "\r", " "]))
+        if n % 3 == 0:
+            parts += ["[t] ", rng.choice(["INFO", "ERROR"]), " - tail ", "]" * (n % 4)]
+        values.append("".join(parts))
+    assert sum(len(v) > LONG_LINE for v in values) > 200
+    df = lines_df(spark, values)
+    got = parse.parse_records(df).select("line_no", "clock", "level", "message")
+    pattern = anchored_line_pattern(LINE_PATTERN)
+    v = F.col("value")
+    expected = df.select("line_no", *[F.regexp_extract(v, pattern, i).alias(c)
+                                      for i, c in ((1, "clock"), (2, "level"), (3, "message"))]).where("level != ''")
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert got.count() > 50

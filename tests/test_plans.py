@@ -3,7 +3,7 @@
 import time
 
 from logsift.operators import histogram, parse, ranking, summaries
-from logsift.functions.patterns import anchored_line_pattern
+from logsift.functions.patterns import LAST_BRACKET_PATTERN, MARKER_PATTERN, anchored_line_pattern
 from tests.helpers import lines_df
 
 
@@ -18,8 +18,12 @@ def test_core_reports_stay_in_the_jvm_and_run_the_line_regex_three_times(spark,
                summaries.level_counts(recs), summaries.longest_match(recs)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
-        assert plan.count("regexp_extract") <= 8
+        # Each group of the line pattern once, and the linear long-line form a fixed number of times.
         assert plan.count(pattern[:20]) <= 3
+        assert plan.count(MARKER_PATTERN[:20]) <= 9
+        assert plan.count(LAST_BRACKET_PATTERN) <= 3
+        # No filter evaluates a regex of the raw line again.
+        assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract(value" in line]
 
 
 def test_filters_reach_the_scan(spark, small_dir):

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.patterns import LINE_PATTERN
-from logsift.operators.parse import _generate, with_day, with_event_time, with_second_of_day
-from logsift.functions.patterns import anchored_line_pattern
+from logsift.functions.patterns import LINE_PATTERN, anchored_line_pattern
+from logsift.operators.parse import _generate, record_groups, with_day, with_event_time, with_second_of_day
 
 KEY = ["file_path", "line_no"]
 
@@ -68,9 +67,13 @@ def file_line_gaps(lines: DataFrame) -> DataFrame:
 
 def annotate_lines(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> DataFrame:
     """Every raw line with `is_record` and, for records, `second_of_day` (null otherwise)."""
-    pattern = anchored_line_pattern(line_pattern)
-    df = _generate(lines, _clock=F.regexp_extract("value", pattern, 1),
-                   is_record=F.col("value").rlike(pattern))
+    groups = record_groups(F.col("value"), line_pattern)
+    if line_pattern == LINE_PATTERN:
+        # The level group is never empty in a match of the default pattern.
+        is_record = groups["level"] != ""
+    else:
+        is_record = F.col("value").rlike(anchored_line_pattern(line_pattern))
+    df = _generate(lines, _clock=groups["clock"], is_record=is_record)
     df = with_second_of_day(df.withColumnRenamed("_clock", "clock"))
     return df.withColumn("second_of_day", F.when(F.col("is_record"), F.col("second_of_day"))).drop("clock")
 

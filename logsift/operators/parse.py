@@ -43,13 +43,8 @@ def parse_records(lines: DataFrame, line_pattern: str = LINE_PATTERN, keep=None,
     keep = [c for c in (LINE_COLUMNS if keep is None else keep) if c in lines.columns and c != "value"]
     pattern = anchored_line_pattern(line_pattern)
     v = F.col("value")
-    groups = dict(
-        clock=F.regexp_extract(v, pattern, 1),
-        level=F.regexp_extract(v, pattern, 2),
-        message=F.regexp_extract(v, pattern, 3),
-    )
+    groups = record_groups(v, line_pattern)
     if line_pattern == LINE_PATTERN:
-        groups = _with_linear_long_lines(v, groups)
         # The level group is never empty in a match, so an empty level means no match.
         out = _generate(lines.select(*keep, "value"), **groups).where(F.col("level") != "")
     else:
@@ -58,6 +53,15 @@ def parse_records(lines: DataFrame, line_pattern: str = LINE_PATTERN, keep=None,
     return out if keep_value else out.drop("value")
 
 
+def record_groups(value: Column, line_pattern: str = LINE_PATTERN) -> dict[str, Column]:
+    """Clock, level and message of a raw line: groups 1 to 3 of `line_pattern`, "" without a match."""
+    pattern = anchored_line_pattern(line_pattern)
+    groups = {name: F.regexp_extract(value, pattern, i) for i, name in ((1, "clock"), (2, "level"), (3, "message"))}
+    if line_pattern == LINE_PATTERN:
+        groups = _with_linear_long_lines(value, groups)
+    return groups
+
+
 def _with_linear_long_lines(v: Column, groups: dict) -> dict:
     """The default pattern's groups, computed in linear time on long single-line values.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.patterns import LINE_PATTERN, anchored_line_pattern
+from logsift.operators.parse import record_groups
 
 KEY = ["file_path", "line_no"]
 
@@ -29,9 +30,9 @@ def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_line
     """
     pattern = anchored_line_pattern(line_pattern)
     distinct = lines.groupBy(*KEY).agg(F.min("value").alias("value"))
+    groups = record_groups(F.col("value"), line_pattern)
     parsed = distinct.select(*KEY, "value", F.inline(F.array(F.struct(
-        F.regexp_extract("value", pattern, 2).alias("level"),
-        F.regexp_extract("value", pattern, 3).alias("message")))))
+        groups["level"].alias("level"), groups["message"].alias("message")))))
     if line_pattern != LINE_PATTERN:
         parsed = parsed.withColumn("level", F.when(F.col("value").rlike(pattern), F.col("level")).otherwise(""))
     successors = distinct.select("file_path", (F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("_has_prev"))

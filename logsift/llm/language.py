@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,66 +115,74 @@ def _host_priors(docs: DataFrame, languages: list[str], declared: Column, host:
 def identify_languages(docs: DataFrame, text: str = "text", declared: Column | None = None,
                        host: Column | None = None, suffix: Column | None = None,
                        training_docs: int = TRAINING_DOCS) -> DataFrame:
-    """`docs` with `language`, its probability `confidence`, and `accepted`.
+    """The `language` of each document, its probability `confidence`, and whether it is `accepted`.
 
     Four pieces of evidence are multiplied: the likelihood of the whole text's letter triples, the declared
     language, the language of the address suffix, and the host's prior, which counts what its pages declare
     and leans on its site and on the whole corpus where it has few. By default `declared` is the column
-    `lang`, `host` the column `source`, and the suffix is that of the host name.
+    `lang`, `host` the column `source`, and the suffix is that of the host name. Texts are scored where they
+    are read; only their scores are joined with the hosts.
 
     A document is rejected if it most likely is in no language, such as one without letters; its `language`
     is then null. Null texts count as empty, other missing evidence is left out. Repeated rows give repeated
-    results, and an empty table an empty one. The three new columns replace any of the same name.
+    results, and an empty table an empty one. Returns `doc_id`, `host`, `declared`, the three results, and
+    `id_key` and `text_key`, which name the row. Other columns are not read.
     """
-    declared = F.col("lang") if declared is None else declared
-    host = F.col("source") if host is None else host
+    declared = (F.col("lang") if declared is None else declared).cast("string")
+    host = (F.col("source") if host is None else host).cast("string")
     suffix = F.regexp_extract(F.lower(host), r"\.([a-z]+)$", 1) if suffix is None else suffix
     languages, table = letter_statistics(docs, text, declared, training_docs)
     priors, wide = _host_priors(docs, languages, declared, host)
     places = {lang: i for i, lang in enumerate(languages)}
-    shared = docs.sparkSession.sparkContext.broadcast((np.ascontiguousarray(table.T), np.log([*wide, NO_LANGUAGE])))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("language string, confidence double, accepted boolean")
-    def fuse(texts, declared, suffixes, priors):
-        import pandas as pd
+    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            scores = np.zeros((len(part), len(shared.value)))
+            for first, group in text_groups(utf8_texts(part.column(0))):
+                codes, begins, counts = _triples(group)
+                sums, full = np.zeros((len(group), len(shared.value))), np.nonzero(counts)[0]
+                if len(full):
+                    for i, row in enumerate(shared.value):
+                        sums[full, i] = np.add.reduceat(row[codes], begins[full], dtype=np.float64)
+                # Without letters, nothing but the absence of a language explains the text.
+                sums[counts == 0, -1] = 1e6
+                scores[first: first + len(group)] = sums * np.minimum(1, EVIDENCE / np.maximum(counts, 1))[:, None]
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(list(scores), pa.list_(pa.float64()))],
+                                             [*part.schema.names[1:], "scores"])
 
-        table, wide = shared.value
-        n_languages = len(places)
-        scores = np.tile(wide, (len(texts), 1))
+    @F.pandas_udf("language string, confidence double, accepted boolean")
+    def fuse(scores: pd.Series, declared: pd.Series, suffixes: pd.Series, priors: pd.Series) -> pd.DataFrame:
+        n, total = len(places), np.stack(scores)
+        total += np.log([*wide, NO_LANGUAGE])
+        addresses = {s: places[lang] for s, lang in SUFFIX_LANGUAGES.items() if lang in places}
         for i, prior in enumerate(priors):
             if prior is not None:
-                scores[i, :-1] = np.log(prior)
-        for column, trust, known in ((declared, DECLARED_TRUST, places), (suffixes, SUFFIX_TRUST, {
-                s: places[lang] for s, lang in SUFFIX_LANGUAGES.items() if lang in places})):
+                total[i, :n] += np.log(prior) - np.log(wide)
+        for column, trust, known in ((declared, DECLARED_TRUST, places), (suffixes, SUFFIX_TRUST, addresses)):
             for i, value in enumerate(column):
-                if value is not None and (at := known.get(value.strip().lower())) is not None and n_languages > 1:
-                    scores[i, :-1] += np.log((1 - trust) / (n_languages - 1))
-                    scores[i, at] += np.log(trust) - np.log((1 - trust) / (n_languages - 1))
-                    scores[i, -1] += np.log(1 / n_languages)
-        for first, group in text_groups((t or "").encode() for t in texts):
-            codes, begins, counts = _triples(group)
-            sums = np.zeros((len(group), table.shape[1]))
-            if len(codes):
-                full = np.nonzero(counts)[0]
-                for i, lang in enumerate(table.T):
-                    sums[full, i] = np.add.reduceat(lang[codes], begins[full], dtype=np.float64)
-            # Without letters, nothing but the absence of a language explains the text.
-            sums[counts == 0, -1] = 1e6
-            weight = np.minimum(1.0, EVIDENCE / np.maximum(counts, 1))
-            scores[first: first + len(group)] += sums * weight[:, None]
-        chance = np.exp(scores - scores.max(axis=1, keepdims=True))
+                if n > 1 and value is not None and (at := known.get(value.strip().lower())) is not None:
+                    total[i] += np.log(np.where(np.arange(n + 1) == at, trust, (1 - trust) / (n - 1)))
+                    total[i, n] += np.log(1 / n) - np.log((1 - trust) / (n - 1))
+        chance = np.exp(total - total.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         best = chance.argmax(axis=1)
-        names = np.array([*places, None], object)
-        return pd.DataFrame({"language": names[best], "confidence": chance.max(axis=1), "accepted": best < n_languages})
+        return pd.DataFrame({"language": np.array([*places, None], object)[best], "confidence": chance.max(axis=1),
+                             "accepted": best < n})
 
-    new = ("language", "confidence", "accepted")
-    keyed = docs.drop(*new).withColumn("__host", host)
-    return (keyed.join(priors, F.col("__host") == F.col("host_name"), "left")
-            .withColumn("__found", fuse(F.col(text), declared.cast("string"), suffix, F.col("prior")))
-            .select(*[c for c in docs.columns if c not in new], "__found.*"))
+    read = docs.select(F.col(text).alias("text"), F.col("doc_id").cast("long").alias("doc_id"), id_key().alias("id_key"),
+                       text_key(text).alias("text_key"), host.alias("host"), declared.alias("declared"),
+                       suffix.alias("suffix"))
+    scored = read.mapInArrow(score, "doc_id long, id_key long, text_key long, host string, declared string, "
+                                    "suffix string, scores array<double>")
+    return (scored.join(priors, F.col("host") == F.col("host_name"), "left")
+            .withColumn("found", fuse("scores", "declared", "suffix", "prior"))
+            .select("doc_id", "host", "declared", "found.*", "id_key", "text_key"))
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """`docs` without the documents whose language `identify_languages` rejects."""
-    return identify_languages(docs).where("accepted").select(*docs.columns)
+    rejected = identify_languages(docs).where("not accepted").select("id_key", "text_key").distinct()
+    keyed = docs.withColumns({"__id_key": id_key(), "__text_key": text_key()})
+    return keyed.join(rejected, (F.col("__id_key") == F.col("id_key")) & (F.col("__text_key") == F.col("text_key")),
+                      "left_anti").drop("__id_key", "__text_key")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import (decontaminate, language, licenses, lines, mixing, neighbours, shards, simhash, warc)
+from logsift.llm import (decontaminate, language, licenses, lines, mixing, neighbours, repeats, shards, simhash,
+                          warc)
 from logsift.sources.tables import read_table
 
 
@@ -21,6 +22,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "place")
 
 
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that stand anywhere else."""
+    return repeats.without_repeats(read_table(spark, data_dir, "documents"), 400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that 10 documents or more share."""
     return lines.without_common_lines(read_table(spark, data_dir, "documents"), min_docs=10, keep_first=False).select(
@@ -49,9 +56,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, and whether it is in one at all."""
-    docs = read_table(spark, data_dir, "documents")
-    return language.identify_languages(docs).select(
-        "doc_id", "source", F.col("lang").alias("declared"), "language", "confidence", "accepted")
+    return language.identify_languages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", F.col("host").alias("source"), "declared", "language", "confidence", "accepted")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,10 +50,10 @@ def bin_start(seconds: str | Column, interval: int) -> Column:
     return s - s % F.lit(interval).cast("bigint")
 
 
-def clock_label(seconds: str | Column) -> Column:
-    """Seconds from midnight shown as zero-padded `HH:MM:SS.000`."""
+def clock_label(seconds: str | Column, millis: bool = True) -> Column:
+    """Seconds from midnight shown as zero-padded `HH:MM:SS.000`, or `HH:MM:SS` without `millis`."""
     s = _col(seconds)
-    return F.format_string("%02d:%02d:%02d.000", F.floor(s / 3600), F.floor(s / 60) % 60, s % 60)
+    return F.format_string("%02d:%02d:%02d" + ".000" * millis, F.floor(s / 3600), F.floor(s / 60) % 60, s % 60)
 
 
 def path_day(file_path: str | Column) -> Column:

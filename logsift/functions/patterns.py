@@ -8,17 +8,8 @@ functions (search semantics, as ``rlike`` and ``regexp_extract``).
 # keeps trailing space), 2 level, 3 message. Searched for, not fully matched.
 LINE_PATTERN = r"(.*)\s*\[.*\]\s*(INFO|WARN|DEBUG|ERROR)\s*\-\s*(.*)"
 
-# Linear form of LINE_PATTERN for values without line terminators (see parse.py):
-# group 1 the text before the rightmost `]` that is followed by white space, a
-# level, white space and `-`; group 2 that level; group 3 the message after it.
-# Java's `\s` is [ \t\n\x0B\f\r]; without terminators only [ \t\x0B\f] remain.
-MARKER_PATTERN = r"\A(.*)\][ \t\x0B\f]*(INFO|WARN|DEBUG|ERROR)[ \t\x0B\f]*\-[ \t\x0B\f]*(.*)\z"
-# The text before the last `[`.
-LAST_BRACKET_PATTERN = r"\A(.*)\["
-# Java's line terminators, where `.` stops.
-LINE_TERMINATOR = "[\n\r\u0085\u2028\u2029]"
-# Values longer than this many characters use the linear form.
-LONG_LINE = 512
+# Control characters that part the groups of a match, and escape both in the text.
+SEPARATOR, ESCAPE = "\u0002", "\u0001"
 
 # Detect pattern: 5 to 15 three-character tokens of either shape.
 DETECT_PATTERN = r"([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.patterns import LINE_PATTERN, anchored_line_pattern
-from logsift.operators.parse import _generate, record_groups, with_day, with_event_time, with_second_of_day
+from logsift.functions.patterns import LINE_PATTERN
+from logsift.operators.parse import record_groups, with_day, with_event_time, with_second_of_day
 
 KEY = ["file_path", "line_no"]
 
@@ -38,8 +38,8 @@ def duplicate_delivery(lines: DataFrame) -> DataFrame:
     return out.withColumn("extra_rows", F.col("row_count") - F.col("distinct_lines"))
 
 
-def late_arrivals(records: DataFrame, threshold_s: float = 3600) -> DataFrame:
-    """Per (host, day): distinct timed lines, lines later than `threshold_s`, and the worst lateness.
+def late_arrivals(records: DataFrame, threshold: float = 3600) -> DataFrame:
+    """Per (host, day): distinct timed lines, lines later than `threshold` seconds, and the worst lateness.
 
     Each line is judged by its earliest shipped_at; lateness is shipped_at
     minus the time the line was written (file date plus clock).
@@ -52,7 +52,7 @@ def late_arrivals(records: DataFrame, threshold_s: float = 3600) -> DataFrame:
     per_line = per_line.withColumn("lateness", lateness)
     return per_line.groupBy("host", "day").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("lateness") > threshold_s, 1)).alias("late_lines"),
+        F.count(F.when(F.col("lateness") > threshold, 1)).alias("late_lines"),
         F.max("lateness").cast("double").alias("max_lateness_s"))
 
 
@@ -67,15 +67,9 @@ def file_line_gaps(lines: DataFrame) -> DataFrame:
 
 def annotate_lines(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> DataFrame:
     """Every raw line with `is_record` and, for records, `second_of_day` (null otherwise)."""
-    groups = record_groups(F.col("value"), line_pattern)
-    if line_pattern == LINE_PATTERN:
-        # The level group is never empty in a match of the default pattern.
-        is_record = groups["level"] != ""
-    else:
-        is_record = F.col("value").rlike(anchored_line_pattern(line_pattern))
-    df = _generate(lines, _clock=groups["clock"], is_record=is_record)
-    df = with_second_of_day(df.withColumnRenamed("_clock", "clock"))
-    return df.withColumn("second_of_day", F.when(F.col("is_record"), F.col("second_of_day"))).drop("clock")
+    df = with_second_of_day(lines.select("*", F.inline(record_groups("value", line_pattern))))
+    df = df.withColumn("second_of_day", F.when(F.col("is_record"), F.col("second_of_day")))
+    return df.drop("clock", "level", "message")
 
 
 def file_ingest_summary(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> DataFrame:

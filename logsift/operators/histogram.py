@@ -16,21 +16,25 @@ from logsift.functions.patterns import DETECT_PATTERN, LEVELS
 from logsift.operators.parse import matching_timed, with_bins, with_day
 
 
-def _binned_matches(records: DataFrame, interval: int, detect_pattern: str) -> DataFrame:
-    return with_bins(matching_timed(records, detect_pattern), interval)
+def _binned_matches(records: DataFrame, interval: int, detect_pattern: str, on_bad_clock: str = "skip") -> DataFrame:
+    return with_bins(matching_timed(records, detect_pattern, on_bad_clock), interval)
 
 
 def interval_level_counts(records: DataFrame, interval: int = 60,
-                          detect_pattern: str = DETECT_PATTERN, by=()) -> DataFrame:
+                          detect_pattern: str = DETECT_PATTERN, by=(), on_bad_clock: str = "skip",
+                          millis: bool = True) -> DataFrame:
     """Matching timed records per (interval_start, level), optionally split `by` more columns.
 
+    Matching records with an unreadable clock are left out, or fail the job
+    with `on_bad_clock="error"`. `millis=False` shortens the labels.
+
     Partial aggregation runs before the shuffle, so each task ships at most
     one row per group it saw.
     """
     by = list(by)
-    counts = (_binned_matches(records, interval, detect_pattern)
+    counts = (_binned_matches(records, interval, detect_pattern, on_bad_clock)
               .groupBy(*by, "bin_start", "level").agg(F.count(F.lit(1)).alias("message_count")))
-    return counts.select(*by, C.clock_label("bin_start").alias("interval_start"), "level", "message_count")
+    return counts.select(*by, C.clock_label("bin_start", millis).alias("interval_start"), "level", "message_count")
 
 
 def interval_level_counts_by_service(records: DataFrame, hosts: DataFrame, interval: int = 60,
@@ -60,15 +64,15 @@ def multi_interval_counts(records: DataFrame, intervals=(10, 60, 300, 3600),
                           detect_pattern: str = DETECT_PATTERN) -> DataFrame:
     """The histogram at several interval lengths in one pass over the records.
 
-    Each record is expanded once per interval after parsing, so the regexes
-    run once and one shuffle serves every interval.
+    Records are counted per second of the day and level first; only those
+    counts, at most 345,600 rows, are expanded once per interval.
     """
     intervals = [C.check_interval(i) for i in intervals]
-    base = matching_timed(records, detect_pattern).select("level", "second_of_day")
+    base = matching_timed(records, detect_pattern).groupBy("level", "second_of_day").agg(F.count(F.lit(1)).alias("n"))
     lengths = F.array(*[F.lit(i).cast("int") for i in intervals])
-    df = base.select("level", "second_of_day", F.explode(lengths).alias("interval_s"))
+    df = base.select("level", "second_of_day", "n", F.explode(lengths).alias("interval_s"))
     df = df.withColumn("bin_start", F.col("second_of_day") - F.col("second_of_day") % F.col("interval_s"))
-    counts = df.groupBy("interval_s", "bin_start", "level").agg(F.count(F.lit(1)).alias("message_count"))
+    counts = df.groupBy("interval_s", "bin_start", "level").agg(F.sum("n").alias("message_count"))
     return counts.select("interval_s", C.clock_label("bin_start").alias("interval_start"), "level", "message_count")
 
 

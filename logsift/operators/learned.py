@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.functions.patterns import DETECT_PATTERN
 from logsift.operators.parse import with_event_time
 
 log = logging.getLogger(__name__)
@@ -48,12 +49,13 @@ def label_minutes(counts: DataFrame, incidents: DataFrame) -> DataFrame:
     last = counts.agg(F.max("minute_start")).first()[0]
     if last is None:
         return counts.withColumn("label", F.lit(0))
-    # A minute [m, m+60) overlaps [opened, closed) when opened < m + 60 and closed > m.
-    o, c = F.unix_seconds("opened_at"), F.unix_seconds("closed_at")
-    lo = F.floor(o / 60) * 60
-    hi = F.coalesce(F.ceil(c / 60) * 60 - 60, F.lit(int(last.timestamp())))
-    spans = incidents.select("host", F.explode(F.sequence(lo, F.greatest(lo, hi), F.lit(60))).alias("s"), o.alias("o"), c.alias("c"))
-    hits = spans.where((F.col("o") < F.col("s") + 60) & (F.col("c").isNull() | (F.col("c") > F.col("s"))))
+    # A minute [m, m+60) overlaps [opened, closed) when opened < m + 60 and closed > m, to the microsecond.
+    minute = 60_000_000
+    o, c = F.unix_micros("opened_at"), F.unix_micros("closed_at")
+    lo = F.floor(o / minute)
+    hi = F.coalesce(F.ceil(c / minute) - 1, F.lit(int(last.timestamp()) // 60))
+    spans = incidents.select("host", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("m"), o.alias("o"), c.alias("c"))
+    hits = spans.where(F.col("c").isNull() | (F.col("c") > F.col("m") * minute)).withColumn("s", F.col("m") * 60)
     labeled = hits.select("host", F.timestamp_seconds("s").alias("minute_start")).distinct().withColumn("label", F.lit(1))
     out = counts.join(labeled, ["host", "minute_start"], "left")
     return out.withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("int"))
@@ -138,17 +140,20 @@ def host_minute_anomaly_scores(counts: DataFrame, threshold: float = 3.0) -> Dat
 
 # Variable parts of a message, replaced in this order by a placeholder.
 TEMPLATE_MASKS = [
-    (r"([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}", "<TOKENS>"),
+    (DETECT_PATTERN, "<TOKENS>"),
     (r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b", "<IP>"),
     (r"\b[0-9a-f]{8,}\b", "<HEX>"),
     (r"'[^']*'", "'<STR>'"),
     (r"\b[A-Za-z]*\d[A-Za-z0-9]*\b", "<NUM>"),
+    (r"(?<!\S)(?![A-Za-z]*[.,:;]?(?!\S)|'?<[A-Z]+>'?[.,:;]?(?!\S))\S+", "<OTHER>"),
+    (r"<OTHER>(\s+<OTHER>)+", "<OTHER>"),
     (r"\s+", " "),
 ]
 
 
 def message_template(message) -> "F.Column":
-    """The message with variable parts (match runs, addresses, ids, quoted values, numbers) masked."""
+    """The message with variable parts masked: match runs, addresses, ids, quoted
+    values, numbers, and runs of anything else that is not a plain word."""
     col = F.col(message) if isinstance(message, str) else message
     for pattern, repl in TEMPLATE_MASKS:
         col = F.regexp_replace(col, pattern, repl)

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import columns as C
-from logsift.functions.patterns import (DETECT_PATTERN, LAST_BRACKET_PATTERN, LINE_PATTERN, LINE_TERMINATOR,
-                                        LONG_LINE, MARKER_PATTERN, anchored_line_pattern)
+from logsift.functions.patterns import DETECT_PATTERN, ESCAPE, LINE_PATTERN, SEPARATOR, anchored_line_pattern
 
 # Columns of a raw shipped line that travel with each record.
 LINE_COLUMNS = ("host", "file_path", "line_no", "shipped_at")
@@ -41,51 +40,36 @@ def parse_records(lines: DataFrame, line_pattern: str = LINE_PATTERN, keep=None,
     keeps the raw line as `value`.
     """
     keep = [c for c in (LINE_COLUMNS if keep is None else keep) if c in lines.columns and c != "value"]
-    pattern = anchored_line_pattern(line_pattern)
-    v = F.col("value")
-    groups = record_groups(v, line_pattern)
-    if line_pattern == LINE_PATTERN:
-        # The level group is never empty in a match, so an empty level means no match.
-        out = _generate(lines.select(*keep, "value"), **groups).where(F.col("level") != "")
-    else:
-        out = _generate(lines.select(*keep, "value"), is_record=v.rlike(pattern), **groups)
-        out = out.where(F.col("is_record")).drop("is_record")
+    out = lines.select(*keep, "value", F.inline(record_groups("value", line_pattern)))
+    out = out.where(F.col("is_record")).drop("is_record")
     return out if keep_value else out.drop("value")
 
 
-def record_groups(value: Column, line_pattern: str = LINE_PATTERN) -> dict[str, Column]:
-    """Clock, level and message of a raw line: groups 1 to 3 of `line_pattern`, "" without a match."""
-    pattern = anchored_line_pattern(line_pattern)
-    groups = {name: F.regexp_extract(value, pattern, i) for i, name in ((1, "clock"), (2, "level"), (3, "message"))}
-    if line_pattern == LINE_PATTERN:
-        groups = _with_linear_long_lines(value, groups)
-    return groups
+def record_groups(value: str, line_pattern: str = LINE_PATTERN) -> Column:
+    """Groups 1 to 3 of the line pattern, found in a single search; for use with `inline`.
 
+    An array with one struct: `is_record`, and `clock`, `level` and `message`,
+    which are "" without a match. The search replaces the match by its groups
+    between separators, and a split takes them apart. A separator or escape
+    character in the value itself is escaped before and restored afterwards;
+    both are control characters, which the pattern treats like any letter.
+    """
+    escaped = F.replace(F.replace(F.col(value), F.lit(ESCAPE), F.lit(ESCAPE + "0")), F.lit(SEPARATOR), F.lit(ESCAPE + "1"))
+    parted = F.regexp_replace(escaped, anchored_line_pattern(line_pattern), SEPARATOR.join(["", "$1", "$2", "$3", ""]))
 
-def _with_linear_long_lines(v: Column, groups: dict) -> dict:
-    """The default pattern's groups, computed in linear time on long single-line values.
+    def group(parts: Column, i: int) -> Column:
+        part = F.replace(F.get(parts, F.lit(i)), F.lit(ESCAPE + "1"), F.lit(SEPARATOR))
+        return F.coalesce(F.replace(part, F.lit(ESCAPE + "0"), F.lit(ESCAPE)), F.lit(""))
 
-    On a value with many `[` and `]` the pattern backtracks from every `[` to
-    every later `]`, quadratic in the length. Without line terminators its
-    match has a direct form: the level is at the rightmost `]` followed by
-    white space, a level, white space and `-` (the marker); the clock is all
-    text before the last `[` left of that marker; the message is what follows
-    the `-` and its white space; and there is a record only when such a `[`
-    exists. Two greedy searches find these in linear time and give the same
-    groups. Short values, and values holding a line terminator, keep the
-    pattern itself.
-    """
-    long_single = (F.length(v) > LONG_LINE) & ~v.rlike(LINE_TERMINATOR)
-    before, level, message = (F.regexp_extract(v, MARKER_PATTERN, i) for i in (1, 2, 3))
-    found = (level != "") & (F.instr(before, "[") > 0)
-    linear = dict(clock=F.regexp_extract(before, LAST_BRACKET_PATTERN, 1), level=level, message=message)
-    return {name: F.when(long_single, F.when(found, linear[name]).otherwise(F.lit(""))).otherwise(col)
-            for name, col in groups.items()}
+    return F.transform(F.array(F.split(parted, SEPARATOR)), lambda parts: F.struct(
+        (F.size(parts) > 1).alias("is_record"), group(parts, 1).alias("clock"), group(parts, 2).alias("level"),
+        group(parts, 3).alias("message")))
 
 
 def unparsed_lines(lines: DataFrame, line_pattern: str = LINE_PATTERN) -> DataFrame:
     """Raw lines that are not records, columns unchanged (the complement of parse_records)."""
-    return lines.where(~F.col("value").rlike(anchored_line_pattern(line_pattern)))
+    parsed = lines.select("*", F.inline(record_groups("value", line_pattern)).alias("_is_record", "_c", "_l", "_m"))
+    return parsed.where(~F.col("_is_record")).select(*lines.columns)
 
 
 def with_second_of_day(records: DataFrame) -> DataFrame:
@@ -112,9 +96,15 @@ def with_match(records: DataFrame, detect_pattern: str = DETECT_PATTERN) -> Data
     return raw.withColumn("matched", F.when(found, F.col("_match"))).drop("_match")
 
 
-def timed(records: DataFrame) -> DataFrame:
-    """Records whose clock is readable."""
-    return with_second_of_day(records).where(F.col("second_of_day").isNotNull())
+def timed(records: DataFrame, on_bad_clock: str = "skip") -> DataFrame:
+    """Records whose clock is readable; with `on_bad_clock="error"`, an unreadable one fails the job."""
+    if on_bad_clock not in ("skip", "error"):
+        raise ValueError(f"on_bad_clock must be 'skip' or 'error', got {on_bad_clock!r}")
+    df = with_second_of_day(records)
+    if on_bad_clock == "error":
+        bad = F.raise_error(F.concat(F.lit("unreadable clock: "), F.col("clock"))).cast("bigint")
+        return df.withColumn("second_of_day", F.coalesce("second_of_day", bad))
+    return df.where(F.col("second_of_day").isNotNull())
 
 
 def matching(records: DataFrame, detect_pattern: str = DETECT_PATTERN) -> DataFrame:
@@ -122,9 +112,10 @@ def matching(records: DataFrame, detect_pattern: str = DETECT_PATTERN) -> DataFr
     return with_match(records, detect_pattern).where(F.col("matched").isNotNull())
 
 
-def matching_timed(records: DataFrame, detect_pattern: str = DETECT_PATTERN) -> DataFrame:
+def matching_timed(records: DataFrame, detect_pattern: str = DETECT_PATTERN,
+                   on_bad_clock: str = "skip") -> DataFrame:
     """Matching records with a readable clock: the input of every timed histogram."""
-    return timed(matching(records, detect_pattern))
+    return timed(matching(records, detect_pattern), on_bad_clock)
 
 
 def filter_levels(records: DataFrame, levels=("ERROR",)) -> DataFrame:

@@ -56,13 +56,18 @@ def staged_bin_counts(records: DataFrame, interval: int = 60,
     return counts.select((F.col("bin_start") / interval).cast("bigint").alias("bin"), "message_count")
 
 
+def _bin_second(interval):
+    """Second of the day at which a saved bin starts; reduced first, so that a huge bin does not overflow."""
+    return F.pmod(F.pmod(F.col("bin"), F.lit(C.SECONDS_PER_DAY)) * interval, F.lit(C.SECONDS_PER_DAY))
+
+
 def rank_staged_counts(pairs: DataFrame, interval: int) -> DataFrame:
     """Rank saved `(bin, message_count)` pairs with the bin's start time as label.
 
     Every pair is a row; the label is (bin * interval) mod 86400 seconds.
     """
     C.check_interval(interval)
-    start = F.pmod(F.col("bin") * interval, F.lit(C.SECONDS_PER_DAY))
+    start = _bin_second(F.lit(interval))
     return pairs.orderBy(F.col("message_count").desc(), F.col("bin").asc()).select(
         "message_count", C.clock_label(start).alias("interval_start"))
 
@@ -76,7 +81,7 @@ def rank_staged_runs(staged: DataFrame) -> DataFrame:
     from logsift.sources.staged import staged_pairs
 
     pairs = staged_pairs(staged.select("run_id", "interval_s", "value"))
-    start = F.pmod(F.col("bin") * F.col("interval_s"), F.lit(C.SECONDS_PER_DAY))
+    start = _bin_second(F.col("interval_s"))
     return pairs.select("run_id", "bin", "message_count",
                         C.clock_label(start).alias("interval_start"))
 

@@ -86,7 +86,7 @@ def _inventory(hosts: DataFrame, *cols: str) -> DataFrame:
 def level_counts_by_env(records: DataFrame, hosts: DataFrame) -> DataFrame:
     """Records per (environment, level); labels are trimmed and lower-cased, unknown hosts give null."""
     per_host = records.groupBy("host", "level").agg(_count("n"))
-    inv = _inventory(hosts, "env").withColumn("env", F.lower(F.trim(F.col("env"))))
+    inv = _inventory(hosts, "env").withColumn("env", F.lower(F.regexp_replace("env", r"^\s+|\s+$", "")))
     joined = per_host.join(inv, "host", "left")
     return joined.groupBy("env", "level").agg(F.sum("n").alias("message_count"))
 

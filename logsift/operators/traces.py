@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.patterns import LINE_PATTERN, anchored_line_pattern
+from logsift.functions.patterns import LINE_PATTERN
 from logsift.operators.parse import record_groups
 
 KEY = ["file_path", "line_no"]
@@ -14,41 +14,43 @@ KEY = ["file_path", "line_no"]
 BUCKET_LINES = 1 << 16
 
 
-def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_lines: int = BUCKET_LINES) -> DataFrame:
+def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_lines: int = BUCKET_LINES,
+                 checkpoint=None) -> DataFrame:
     """One row per ERROR record: its message, the number of continuation lines and their text.
 
     A continuation is the run of lines r+1, r+2, ... of the same file that
     exist and are not records; it stops at the first missing line number or
-    record. Lines are taken once per (file_path, line_no).
-
-    A line *breaks* a run when it is a record or line_no - 1 does not exist
-    (found by joining each line to its successor's key). A non-record line
-    belongs to the nearest break at or before it when that break is an ERROR
-    record. The nearest break is a running maximum in two passes, so one huge
-    file never lands in a single task: within buckets of `bucket_lines` line
-    numbers, then across buckets from one row per (file, bucket).
+    record. Lines are taken once per (file_path, line_no). The text of one
+    trace is a single value, so it must fit into a task's memory.
+
+    A line *breaks* a run when it is a record or line_no - 1 does not exist.
+    A non-record line belongs to the nearest break at or before it when that
+    break is an ERROR record. Both are found within buckets of `bucket_lines`
+    line numbers, so one huge file never lands in a single task; a bucket
+    takes over the last line and the last break before it from one row per
+    (file, bucket). `checkpoint` saves the parsed lines, which are read for
+    both steps; without it they are parsed again.
     """
-    pattern = anchored_line_pattern(line_pattern)
     distinct = lines.groupBy(*KEY).agg(F.min("value").alias("value"))
-    groups = record_groups(F.col("value"), line_pattern)
-    parsed = distinct.select(*KEY, "value", F.inline(F.array(F.struct(
-        groups["level"].alias("level"), groups["message"].alias("message")))))
-    if line_pattern != LINE_PATTERN:
-        parsed = parsed.withColumn("level", F.when(F.col("value").rlike(pattern), F.col("level")).otherwise(""))
-    successors = distinct.select("file_path", (F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("_has_prev"))
-    df = parsed.join(successors, KEY, "left")
-    is_record = F.col("level") != ""
-    is_break = is_record | F.col("_has_prev").isNull()
+    df = distinct.select(*KEY, "value", F.inline(record_groups("value", line_pattern))).drop("clock")
+    df = df.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines)))
+    df = checkpoint(df) if checkpoint else df
+
+    in_bucket, is_record = Window.partitionBy("file_path", "_bucket").orderBy("line_no"), F.col("is_record")
+    earlier = Window.partitionBy("file_path").orderBy("_bucket")
+    last_line = df.groupBy("file_path", "_bucket").agg(F.max("line_no").alias("_last")).select(
+        "file_path", "_bucket", F.lag("_last").over(earlier).alias("_last_before"))
+    df = df.join(last_line, ["file_path", "_bucket"])
+    previous = F.coalesce(F.lag("line_no").over(in_bucket), F.col("_last_before"))
+    is_break = is_record | F.coalesce(previous != F.col("line_no") - 1, F.lit(True))
     # The break as (line_no, is an ERROR record); null on lines that do not break.
     mark = F.when(is_break, F.struct(F.col("line_no").alias("line"), (F.col("level") == "ERROR").alias("error")))
-    df = df.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines))).withColumn("_mark", mark)
-
-    local_w = (Window.partitionBy("file_path", "_bucket").orderBy("line_no")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn("_local", F.max("_mark").over(local_w))
+    df = df.withColumn("_mark", mark)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_local", F.max("_mark").over(so_far))
     per_bucket = df.groupBy("file_path", "_bucket").agg(F.max("_mark").alias("_bucket_mark"))
-    before_w = Window.partitionBy("file_path").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("file_path", "_bucket", F.max("_bucket_mark").over(before_w).alias("_carried"))
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("file_path", "_bucket", F.max("_bucket_mark").over(before).alias("_carried"))
     df = df.join(carried, ["file_path", "_bucket"]).withColumn("_owner", F.coalesce("_local", "_carried"))
 
     # An ERROR record owns itself, so one grouping by owner gives its message and its continuation.

@@ -1,117 +1,74 @@
 """Tables kept current by merging batches of newly shipped lines.
 
-Each merge reads the committed state, combines it with the batch, writes the
-result to a new folder and then appends one row to the table's commit log;
-readers follow the log, so a merge that stops half way leaves the previous
-state in force and can simply be run again. Merges are idempotent: running
-a batch twice leaves the same content.
+Tables are parquet folders partitioned by the date in the file path
+(`path_day`, `none` where the path has no date). A merge reads and overwrites
+only the days that its batch holds. Merging a batch again changes nothing, so
+a merge that was stopped can simply be run again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.columns import path_day
 from logsift.operators.parse import parse_records, with_day
+from logsift.plans.workspace import cut_lineage
 
 KEY = ["file_path", "line_no"]
+RECORD = ["host", "clock", "level", "message"]
+RECORDS_SCHEMA = ("file_path string, line_no bigint, host string, clock string, level string, message string, "
+                  "last_shipped_at timestamp, path_day string")
+COUNTS_SCHEMA = "day date, host string, level string, message_count bigint, path_day string"
+
+
+def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at `path`; an empty one is made where there is none."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("path_day").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def overwrite_days(df: DataFrame, path: str) -> None:
+    """Replace the days that `df` holds and leave all others untouched."""
+    (df.repartition("path_day", F.pmod(F.xxhash64(*df.columns), F.lit(8))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("path_day").parquet(path))
+
 
+def _latest(records: DataFrame) -> DataFrame:
+    """One row per line: the copy that was shipped last, whole. Ties go to the greater values, nulls last."""
+    copy = F.max(F.struct("last_shipped_at", *RECORD)).alias("copy")
+    return records.groupBy(*KEY, "path_day").agg(copy).select(*KEY, *[f"copy.{c}" for c in RECORD],
+                                                              "copy.last_shipped_at", "path_day")
 
-class CommittedTable:
-    """A folder of table states plus a commit log naming the current one."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.log = f"{self.root}/_commits"
-
-    def _latest(self):
-        try:
-            row = self.spark.read.parquet(self.log).orderBy(F.col("version").desc()).limit(1).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        return row[0] if row else None
-
-    def read(self, part: str) -> DataFrame | None:
-        latest = self._latest()
-        return None if latest is None else self.spark.read.parquet(f"{latest['path']}/{part}")
-
-    def commit(self, parts: dict[str, DataFrame]) -> str:
-        latest = self._latest()
-        version = 0 if latest is None else latest["version"] + 1
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{path}/{name}")
-        self.spark.createDataFrame([(version, path)], "version bigint, path string").write.mode("append").parquet(self.log)
-        return path
-
-
-def merge_parsed_batch(spark: SparkSession, table: CommittedTable, batch: DataFrame) -> DataFrame:
-    """Merge a batch of shipped lines into the parsed-record table keyed by (file_path, line_no).
-
-    New keys are inserted; a known key is rewritten only when the batch
-    changes it. Copies of a line carry the same text, so each column keeps the
-    least non-null value over every copy seen (filling a column that a
-    defective copy left null) and `last_shipped_at` the latest arrival. Both
-    are order-free, so replaying a batch changes nothing and any batch order
-    ends in the same table. Lines that are not records never enter the table.
+
+def merge_parsed_batch(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of shipped lines into the table of parsed records at `path`; return the table.
+
+    The table holds one row per (file_path, line_no): the copy with the latest
+    `shipped_at`. Batches may come in any order. Lines that are not records
+    never enter the table.
     """
-    cols = ["host", "clock", "level", "message"]
-    incoming = parse_records(batch).groupBy(*KEY).agg(
-        *[F.min(c).alias(c) for c in cols], F.max("shipped_at").alias("last_shipped_at"))
-    current = table.read("records")
-    if current is None:
-        merged = incoming
-    else:
-        c, n = current.alias("c"), incoming.alias("n")
-        joined = c.join(n, KEY, "full_outer")
-        merged = joined.select(*KEY, *[F.least(F.col(f"c.{x}"), F.col(f"n.{x}")).alias(x) for x in cols],
-                               F.greatest("c.last_shipped_at", "n.last_shipped_at").alias("last_shipped_at"))
-    path = table.commit({"records": merged})
-    return spark.read.parquet(f"{path}/records")
-
-
-def merge_daily_counts(spark: SparkSession, table: CommittedTable, batch: DataFrame) -> DataFrame:
-    """Add a batch to daily record counts per (day, host, level), counting each line once ever.
-
-    The table keeps every counted line with the group it is counted in. A
-    line's group is the least day, host and level over all its copies seen so
-    far (nulls only where every copy is null), so when a later batch brings a
-    copy with a lesser value the line moves: minus one in its old group, plus
-    one in the new. Redeliveries and replays change nothing, and any batch
-    order ends in the same table. Null days and hosts are groups of their own.
+    day = F.coalesce(path_day("file_path").cast("string"), F.lit("none"))
+    incoming = parse_records(batch).withColumnRenamed("shipped_at", "last_shipped_at").withColumn("path_day", day)
+    incoming = cut_lineage(_latest(incoming.select(*KEY, *RECORD, "last_shipped_at", "path_day")))
+    touched = incoming.select("path_day").distinct()
+    current = read_days(spark, path, RECORDS_SCHEMA).join(touched, "path_day", "left_semi")
+    overwrite_days(cut_lineage(_latest(current.unionByName(incoming))), path)
+    return spark.read.schema(RECORDS_SCHEMA).parquet(path)
+
+
+def merge_daily_counts(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch into the records below `root` and recount its days; return the counts per day, host and level.
+
+    Counts come from the stored records, so each line counts once, however
+    often it is delivered or its batch is merged. Null days and hosts are
+    groups of their own.
     """
-    groups = ["day", "host", "level"]
-    per_line = with_day(parse_records(batch)).groupBy(*KEY).agg(*[F.min(c).alias(c) for c in groups])
-    seen, counts = table.read("seen"), table.read("counts")
-    if seen is None:
-        moves = per_line.select(*groups, F.lit(1).cast("bigint").alias("n"))
-        new_seen = per_line
-    else:
-        b, s = per_line.alias("b"), seen.alias("s")
-        joined = b.join(s, KEY, "left")
-        known = F.col("s.level").isNotNull()
-        target = [F.least(F.col(f"b.{c}"), F.col(f"s.{c}")).alias(c) for c in groups]
-        resolved = joined.select(*KEY, known.alias("known"), *target, *[F.col(f"s.{c}").alias(f"old_{c}") for c in groups])
-        moved = ~F.col("known") | ~F.expr(" AND ".join(f"{c} <=> old_{c}" for c in groups))
-        updates = resolved.where(moved)
-        plus = updates.select(*groups, F.lit(1).cast("bigint").alias("n"))
-        minus = updates.where("known").select(*[F.col(f"old_{c}").alias(c) for c in groups],
-                                              F.lit(-1).cast("bigint").alias("n"))
-        moves = plus.unionByName(minus)
-        new_seen = seen.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates.select(*KEY, *groups))
-    delta = moves.groupBy(*groups).agg(F.sum("n").alias("n"))
-    if counts is None:
-        new_counts = delta.withColumnRenamed("n", "message_count")
-    else:
-        cond = [counts[c].eqNullSafe(delta[c]) for c in groups]
-        joined = counts.join(delta, cond, "full_outer")
-        new_counts = joined.select(
-            *[F.coalesce(counts[c], delta[c]).alias(c) for c in groups],
-            (F.coalesce(counts["message_count"], F.lit(0)) + F.coalesce(delta["n"], F.lit(0))).alias("message_count"))
-    new_counts = new_counts.where(F.col("message_count") != 0)
-    path = table.commit({"counts": new_counts, "seen": new_seen})
-    return spark.read.parquet(f"{path}/counts")
+    records = merge_parsed_batch(spark, f"{root}/records", batch)
+    day = F.coalesce(path_day("file_path").cast("string"), F.lit("none"))
+    touched = batch.select(day.alias("path_day")).distinct()
+    counts = (with_day(records.join(touched, "path_day", "left_semi")).groupBy("day", "host", "level", "path_day")
+              .agg(F.count(F.lit(1)).alias("message_count")))
+    read_days(spark, f"{root}/counts", COUNTS_SCHEMA)
+    overwrite_days(counts, f"{root}/counts")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/counts")

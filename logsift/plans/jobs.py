@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from logsift.operators import (approximate, delivery, histogram, incidents, matches, parse, ranking, rules,
                                summaries, traces)
 from logsift.plans import workspace
+from logsift.plans.reports import write_keyed_report, write_standard_reports
 from logsift.sources import sinks, staged
-from logsift.sources.tables import read_table, spread_over_slots
+from logsift.sources.tables import read_log_text, read_table, spread_over_slots
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,33 +34,61 @@ def log_records(spark: SparkSession, data_dir: str, keep_value: bool = False) ->
     return parse.parse_records(lines_to_parse(spark, data_dir), keep_value=keep_value)
 
 
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a result list to a fresh folder and return the written table."""
+    path = workspace.new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_hosts")
 
 
+def _report_records(spark: SparkSession, data_dir: str, log_text: str | None) -> DataFrame:
+    """Records of the folder of plain or gzip log files `log_text`, or of the `log_lines` table without one."""
+    return parse.parse_records(read_log_text(spark, log_text)) if log_text else log_records(spark, data_dir)
+
+
 # ---- the four standard reports and their variants -------------------------------------------
+# Each writes its report to `report_path`, by default a fresh folder, refuses an existing one, and returns
+# what it wrote. `log_text` reads a folder of log files instead of the stored table.
 
-def minute_level_match_counts(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
-    """Matching timed records per (interval_start, level)."""
-    return histogram.interval_level_counts(log_records(spark, data_dir), interval)
+def minute_level_match_counts(spark: SparkSession, data_dir: str, interval: int = 60, log_text: str | None = None,
+                              report_path: str | None = None, on_bad_clock: str = "skip",
+                              millis: bool = True) -> DataFrame:
+    """Matching timed records per (interval_start, level), as a written report."""
+    counts = histogram.interval_level_counts(_report_records(spark, data_dir, log_text), interval,
+                                             on_bad_clock=on_bad_clock, millis=millis)
+    return write_keyed_report(counts, report_path or workspace.new_folder(spark, "interval-level-counts"))
 
 
-def busiest_intervals(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
+def busiest_intervals(spark: SparkSession, data_dir: str, interval: int = 60, log_text: str | None = None,
+                      root: str | None = None) -> DataFrame:
     """The ranking job: stage per-bin counts, rank from them, write one ordered file, return it."""
-    return ranking_job(spark, lines_to_parse(spark, data_dir), interval)["ranking"]
+    lines = read_log_text(spark, log_text) if log_text else lines_to_parse(spark, data_dir)
+    return ranking_job(spark, lines, interval, root=root)["ranking"]
 
 
-def busiest_error_intervals(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
-    """Bins ranked by matching ERROR records, busiest first."""
-    return ranking.rank_intervals(log_records(spark, data_dir), interval, levels=["ERROR"])
+def busiest_error_intervals(spark: SparkSession, data_dir: str, interval: int = 60, log_text: str | None = None,
+                            root: str | None = None) -> DataFrame:
+    """The ranking job over ERROR records only."""
+    lines = read_log_text(spark, log_text) if log_text else lines_to_parse(spark, data_dir)
+    return ranking_job(spark, lines, interval, levels=["ERROR"], root=root)["ranking"]
 
 
-def level_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.level_counts(log_records(spark, data_dir))
+def level_message_counts(spark: SparkSession, data_dir: str, log_text: str | None = None,
+                         report_path: str | None = None) -> DataFrame:
+    """Records per level, as a written report."""
+    counts = summaries.level_counts(_report_records(spark, data_dir, log_text))
+    return write_keyed_report(counts, report_path or workspace.new_folder(spark, "level-counts"))
 
 
-def longest_match_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.longest_match(log_records(spark, data_dir), measure="match")
+def longest_match_per_level(spark: SparkSession, data_dir: str, log_text: str | None = None,
+                            report_path: str | None = None) -> DataFrame:
+    """The longest match of the detect pattern per level, as a written report."""
+    longest = summaries.longest_match(_report_records(spark, data_dir, log_text), measure="match")
+    return write_keyed_report(longest, report_path or workspace.new_folder(spark, "longest-matches"))
 
 
 def longest_matching_message_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +179,10 @@ def time_binned_records(spark: SparkSession, data_dir: str, interval: int = 60)
 
 
 def bad_clock_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records with an unreadable clock to a folder of their own and return them."""
     recs = parse.with_match(parse.with_second_of_day(log_records(spark, data_dir)))
-    return recs.where(F.col("second_of_day").isNull()).select(
-        "file_path", "line_no", "clock", "level", F.col("matched").isNotNull().alias("has_match"))
+    return _saved(recs.where(F.col("second_of_day").isNull()).select(
+        "file_path", "line_no", "clock", "level", F.col("matched").isNotNull().alias("has_match")), "bad-clocks")
 
 
 def parse_log_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,12 +286,13 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.duplicate_delivery(log_lines(spark, data_dir))
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str, threshold_s: float = 3600) -> DataFrame:
-    return delivery.late_arrivals(log_records(spark, data_dir), threshold_s)
+def late_arrival_report(spark: SparkSession, data_dir: str, threshold: float = 3600) -> DataFrame:
+    return delivery.late_arrivals(log_records(spark, data_dir), threshold)
 
 
 def file_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.file_line_gaps(log_lines(spark, data_dir))
+    """Write the list of files with missing lines, for collecting them again, and return it."""
+    return _saved(delivery.file_line_gaps(log_lines(spark, data_dir)), "incomplete-files")
 
 
 def file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,20 +354,23 @@ def resume_ranking_from_staged_counts(spark: SparkSession, data_dir: str) -> Dat
     (ordered.select("run_id", F.col("message_count").alias("Number of messages"),
                     F.col("interval_start").alias("Interval start time"))
      .write.partitionBy("run_id").csv(path, header=True))
-    return ranked.select("run_id", "message_count", "interval_start")
+    return ranked.orderBy("run_id", F.col("message_count").desc(), F.col("bin").asc()).select(
+        "run_id", "message_count", "interval_start")
 
 
-def validate_staged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine staged lines without two integers; return them (counts per run via groupBy)."""
-    bad = staged.bad_staged_lines(read_table(spark, data_dir, "staged_counts"))
-    path = workspace.new_folder(spark, "staged-quarantine")
-    bad.write.parquet(path)
-    return spark.read.parquet(path).select("run_id", "interval_s", "file_name", "value")
+def validate_staged_counts(spark: SparkSession, data_dir: str, counts_path: str | None = None) -> DataFrame:
+    """Quarantine staged lines without two integers and return them.
+
+    The number of such lines in each run is written to `counts_path`, by default a fresh folder.
+    """
+    bad = _saved(staged.bad_staged_lines(read_table(spark, data_dir, "staged_counts")), "staged-quarantine")
+    per_run = bad.groupBy("run_id").agg(F.count(F.lit(1)).alias("bad_lines")).orderBy("run_id")
+    sinks.write_single_file(per_run, counts_path or workspace.new_folder(spark, "staged-bad-lines"))
+    return bad.select("run_id", "interval_s", "file_name", "value")
 
 
 def run_all_reports(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
     """Parse once, write the four standard reports, return (report, row_count)."""
-    from logsift.plans.reports import write_standard_reports
     lines = lines_to_parse(spark, data_dir)
     return write_standard_reports(spark, lines, workspace.new_folder(spark, "reports"), interval)
 
@@ -344,7 +378,7 @@ def run_all_reports(spark: SparkSession, data_dir: str, interval: int = 60) -> D
 # ---- traces, incidents and rules ------------------------------------------------------------
 
 def error_with_stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traces.error_traces(lines_to_parse(spark, data_dir))
+    return traces.error_traces(log_lines(spark, data_dir), checkpoint=workspace.cut_lineage)
 
 
 def merged_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,44 +414,61 @@ def _stream_folders(spark: SparkSession, name: str):
     return StreamFolders(workspace.new_folder(spark, name))
 
 
-def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     from logsift.streaming.sources import table_stream
-    return table_stream(spark, data_dir, "log_lines")
+    return table_stream(spark, data_dir, "log_lines", max_files_per_trigger)
+
 
+# Files are taken in one batch, or `max_files_per_trigger` at a time if they land in arrival order.
 
-def stream_minute_level_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_level_match_counts(spark: SparkSession, data_dir: str,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the stored lines; matching on-time records per minute window and level."""
     from logsift.streaming import jobs as sj
-    return sj.run_append(spark, sj.minute_match_counts, _line_stream(spark, data_dir),
+    return sj.run_append(spark, sj.minute_match_counts, _line_stream(spark, data_dir, max_files_per_trigger),
                          _stream_folders(spark, "stream-minute-counts"))
 
 
-def stream_sliding_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_window_match_counts(spark: SparkSession, data_dir: str,
+                                       max_files_per_trigger: int | None = None) -> DataFrame:
     from logsift.streaming import jobs as sj
-    return sj.run_append(spark, sj.sliding_match_counts, _line_stream(spark, data_dir),
+    return sj.run_append(spark, sj.sliding_match_counts, _line_stream(spark, data_dir, max_files_per_trigger),
                          _stream_folders(spark, "stream-sliding-counts"))
 
 
-def stream_error_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
+def stream_error_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     from logsift.streaming import jobs as sj
-    return sj.run_append(spark, lambda r, end: sj.error_bursts(r, end, threshold), _line_stream(spark, data_dir),
+    return sj.run_append(spark, lambda r, end: sj.error_bursts(r, end, threshold),
+                         _line_stream(spark, data_dir, max_files_per_trigger),
                          _stream_folders(spark, "stream-error-bursts"))
 
 
-def stream_thread_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30) -> DataFrame:
+def stream_thread_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30, lateness: str = "4 days",
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Activity sessions per host and thread.
+
+    A session is emitted once `lateness` has passed since its end. A shorter wait gives sessions sooner, but
+    lines that arrive later than that are lost to them.
+    """
     from logsift.streaming import jobs as sj
-    return sj.run_append(spark, lambda r, end: sj.thread_sessions(r, end, gap_s), _line_stream(spark, data_dir),
+    return sj.run_append(spark, lambda r, end: sj.thread_sessions(r, end, gap_s, lateness),
+                         _line_stream(spark, data_dir, max_files_per_trigger),
                          _stream_folders(spark, "stream-thread-sessions"), lateness=None, keep_value=True)
 
 
-def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_level_counts(spark: SparkSession, data_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     from logsift.streaming import jobs as sj
-    return sj.run_level_totals(spark, _line_stream(spark, data_dir), _stream_folders(spark, "stream-level-counts"))
+    return sj.run_level_totals(spark, _line_stream(spark, data_dir, max_files_per_trigger),
+                               _stream_folders(spark, "stream-level-counts"))
 
 
-def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_lines(spark: SparkSession, data_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     from logsift.streaming import jobs as sj
-    return sj.run_line_dedupe(spark, _line_stream(spark, data_dir), _stream_folders(spark, "stream-dedupe"))
+    return sj.run_line_dedupe(spark, _line_stream(spark, data_dir, max_files_per_trigger),
+                              _stream_folders(spark, "stream-dedupe"))
 
 
 # ---- learned jobs ---------------------------------------------------------------------------
@@ -425,7 +476,7 @@ def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_minute_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on host-minutes before 2026-10-21, score the later ones; saves the model and its test AUC."""
     from logsift.operators import learned
-    counts = learned.host_minute_counts(log_records(spark, data_dir))
+    counts = workspace.cut_lineage(learned.host_minute_counts(log_records(spark, data_dir)))
     labeled = learned.minute_features(learned.label_minutes(counts, read_table(spark, data_dir, "incidents")),
                                       learned.TRAIN_BEFORE)
     labeled = workspace.cut_lineage(labeled)

@@ -10,6 +10,17 @@ from logsift.sources import sinks
 STANDARD_REPORTS = ("minute_level_match_counts", "busiest_intervals", "level_message_counts", "longest_match_per_level")
 
 
+def write_keyed_report(df: DataFrame, path: str, sep: str = ",") -> DataFrame:
+    """Write an aggregated report without a header, each part file in key order, and return it as read back.
+
+    An existing `path` is refused.
+    """
+    keys = [c for c in ("level", "interval_start") if c in df.columns]
+    sinks.write_report(df.sortWithinPartitions(*keys), path, sep=sep)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return df.sparkSession.read.csv(path, sep=sep, schema=schema)
+
+
 def write_standard_reports(spark: SparkSession, lines: DataFrame, out_root: str, interval: int = 60,
                            sep: str = ",") -> DataFrame:
     """Parse `lines` once to parquet, then write each report to `<out_root>/<report>`.
@@ -31,14 +42,10 @@ def write_standard_reports(spark: SparkSession, lines: DataFrame, out_root: str,
     rows = []
     for name, df in reports.items():
         path = f"{out_root}/{name}"
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         if name == "busiest_intervals":
             sinks.write_single_file(df, path, ranking.RANKING_HEADER, sep=sep)
-            written = spark.read.csv(path, header=True, sep=sep, schema=schema)
+            written = spark.read.csv(path, header=True, sep=sep, schema="message_count bigint, interval_start string")
         else:
-            # Each part file in key order (level, then interval); a sort of the aggregated rows only.
-            keys = [c for c in ("level", "interval_start") if c in df.columns]
-            sinks.write_report(df.sortWithinPartitions(*keys), path, sep=sep)
-            written = spark.read.csv(path, sep=sep, schema=schema)
+            written = write_keyed_report(df, path, sep)
         rows.append((name, written.count()))
     return spark.createDataFrame(rows, "report string, row_count bigint")

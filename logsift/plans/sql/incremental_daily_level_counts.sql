@@ -1,3 +1,5 @@
 -- uses: _records
-, l AS (SELECT file_path, line_no, MIN(day) AS day, MIN(host) AS host, MIN(level) AS level FROM records GROUP BY file_path, line_no)
-SELECT day, host, level, COUNT(*) AS message_count FROM l GROUP BY day, host, level
+, latest AS (SELECT * FROM records
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY file_path, line_no ORDER BY shipped_at DESC NULLS LAST, host DESC NULLS LAST,
+                             clock DESC, level DESC, message DESC) = 1)
+SELECT day, host, level, COUNT(*) AS message_count FROM latest GROUP BY day, host, level

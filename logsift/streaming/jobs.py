@@ -79,13 +79,19 @@ def on_time(records: DataFrame, lateness: str) -> DataFrame:
     return records.where(F.col("event_at").isNotNull() & F.col("shipped_at").isNotNull() & arrived_in_time)
 
 
-def late_records(records: DataFrame, lateness: str) -> DataFrame:
-    """Records that will not be counted: no usable event time, no arrival time, or arrived too late."""
-    late = (F.col("shipped_at").isNull()
-            | (F.col("shipped_at") > F.col("event_at") + F.expr(f"INTERVAL {lateness}")))
-    reason = (F.when(F.col("event_at").isNull(), "no event time")
-              .when(F.col("shipped_at").isNull(), "no arrival time").otherwise("late"))
-    return records.where(F.col("event_at").isNull() | late).withColumn("reason", reason)
+def late_lines(records: DataFrame, end: EndOfInput | None, lateness: str, wait: str = "4 days") -> DataFrame:
+    """Lines that are not counted: no usable event time, no arrival time, or no copy that came in time.
+
+    Each line is judged by its earliest arrival, so it is reported once the
+    watermark passes its event time by `wait`, when no earlier copy can come.
+    """
+    dated = watermarked(records.where(F.col("event_at").isNotNull()), end, wait)
+    lines = dated.groupBy(*KEY, "level", "event_at").agg(F.min("host").alias("host"), F.min("shipped_at").alias("shipped_at"))
+    late = F.col("shipped_at").isNull() | (F.col("shipped_at") > F.col("event_at") + F.expr(f"INTERVAL {lateness}"))
+    columns = ["host", *KEY, "shipped_at", "level", "event_at"]
+    reason = F.when(F.col("shipped_at").isNull(), "no arrival time").otherwise("late")
+    undated = records.where(F.col("event_at").isNull()).select(*columns, F.lit("no event time").alias("reason"))
+    return lines.where(late).select(*columns, reason.alias("reason")).unionByName(undated)
 
 
 def watermarked(records: DataFrame, end: EndOfInput | None, lateness: str) -> DataFrame:
@@ -172,21 +178,19 @@ def run_append(spark: SparkSession, build, lines: DataFrame, folders: StreamFold
                 .option("path", folders.output).option("checkpointLocation", folders.checkpoint)
                 .trigger(availableNow=True).start())
 
-    side = None
-    if side_output and lateness is not None:
-        cols = ["host", "file_path", "line_no", "shipped_at", "level", "event_at"]
-        side = (late_records(records, lateness).select(*cols, "reason").writeStream.outputMode("append")
-                .format("parquet").option("path", folders.side_output)
-                .option("checkpointLocation", folders.side_checkpoint).trigger(availableNow=True).start())
+    def start_side():
+        if not side_output or lateness is None:
+            return None
+        return (late_lines(records, end, lateness).writeStream.outputMode("append").format("parquet")
+                .option("path", folders.side_output).option("checkpointLocation", folders.side_checkpoint)
+                .trigger(availableNow=True).start())
+
     # Both queries run at once and share the cluster; each has its own checkpoint.
-    query = start()
-    query.awaitTermination()
-    if side is not None:
-        side.awaitTermination()
-    if bounded:
-        end.close()
-        query = start()
-        query.awaitTermination()
+    for closing in (False, True) if bounded else (False,):
+        if closing:
+            end.close()
+        for query in [q for q in (start(), start_side()) if q is not None]:
+            query.awaitTermination()
     return spark.read.parquet(folders.output)
 
 

@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 END_OF_INPUT_TIME = _dt.datetime(9999, 12, 31, tzinfo=_dt.timezone.utc)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet table `<data_dir>/<name>.parquet` (and files added to it later)."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    """Stream the parquet table `<data_dir>/<name>.parquet`, a folder of part files or a single file.
+
+    Part files added to the folder later are read too. A file source takes
+    folders only, so a single file is picked out of the folder it lies in.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    if _is_folder(spark, path):
+        return folder_stream(spark, path, schema, max_files_per_trigger)
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

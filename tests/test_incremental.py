@@ -29,7 +29,7 @@ def test_parsed_records_any_order_and_replay(spark, small_dir, scratch_dir):
     batches = _batches(spark, small_dir)
     results = []
     for name, order in (("a", (0, 1, 2)), ("b", (2, 1, 1, 0, 2))):
-        table = incremental.CommittedTable(spark, os.path.join(scratch_dir, name))
+        table = os.path.join(scratch_dir, name)
         for i in order:
             out = incremental.merge_parsed_batch(spark, table, batches[i])
         results.append(out.select("file_path", "line_no", "host", "clock", "level", "message", "last_shipped_at"))
@@ -39,14 +39,11 @@ def test_parsed_records_any_order_and_replay(spark, small_dir, scratch_dir):
 
 def test_daily_counts_count_each_line_once(spark, small_dir, scratch_dir):
     batches = _batches(spark, small_dir)
-    table = incremental.CommittedTable(spark, os.path.join(scratch_dir, "daily"))
+    table = os.path.join(scratch_dir, "daily")
     for i in (1, 0, 1, 2, 0):
         out = incremental.merge_daily_counts(spark, table, batches[i])
     assert same_rows(out.select("day", "host", "level", "message_count"),
                      _expected(small_dir, "incremental_daily_level_counts"))
-    # A fresh reader of the same folder sees the committed state.
-    again = incremental.CommittedTable(spark, os.path.join(scratch_dir, "daily")).read("counts")
-    assert same_rows(again.select("day", "host", "level", "message_count"), out.select("day", "host", "level", "message_count"))
 
 
 def test_copies_that_disagree_give_the_same_tables_in_every_order(spark, scratch_dir):
@@ -63,8 +60,8 @@ def test_copies_that_disagree_give_the_same_tables_in_every_order(spark, scratch
     batches = [spark.createDataFrame(b, schema) for b in rows_by_batch]
     parsed, daily = [], []
     for n, order in enumerate(itertools.permutations(range(3))):
-        records = incremental.CommittedTable(spark, os.path.join(scratch_dir, f"records-{n}"))
-        counts = incremental.CommittedTable(spark, os.path.join(scratch_dir, f"counts-{n}"))
+        records = os.path.join(scratch_dir, f"records-{n}")
+        counts = os.path.join(scratch_dir, f"counts-{n}")
         for i in (*order, order[0]):
             got_records = incremental.merge_parsed_batch(spark, records, batches[i])
             got_counts = incremental.merge_daily_counts(spark, counts, batches[i])
@@ -73,3 +70,21 @@ def test_copies_that_disagree_give_the_same_tables_in_every_order(spark, scratch
     assert parsed[0] == [(1, "h1", t2), (2, "h1", t1), (3, "h0", t1)]
     assert daily[0] == [("h0", "INFO", 1), ("h1", "INFO", 2)]
     assert all(p == parsed[0] for p in parsed) and all(d == daily[0] for d in daily)
+
+
+def test_a_later_copy_replaces_the_earlier_one_whole_and_other_days_stay(spark, scratch_dir):
+    schema = "host string, file_path string, line_no bigint, shipped_at timestamp, value string"
+    day1, day2 = "/var/log/svc/h1/2026-10-01/app.1.log", "/var/log/svc/h1/2026-10-02/app.1.log"
+    t1, t2 = datetime.datetime(2026, 10, 1, 10), datetime.datetime(2026, 10, 1, 11)
+    # Made-up records whose text changes on the way.
+    first = spark.createDataFrame([("h1", day1, 1, t1, "10:00:00.000 [m] INFO - aaa"),
+                                   ("h1", day2, 1, t1, "10:00:00.000 [m] INFO - other day")], schema)
+    later = spark.createDataFrame([("h1", day1, 1, t2, "10:00:00.000 [m] ERROR - zzz")], schema)
+    table = os.path.join(scratch_dir, "records")
+    incremental.merge_parsed_batch(spark, table, first)
+    untouched = sorted(os.listdir(f"{table}/path_day=2026-10-02"))
+    for batch in (later, later, first.where("file_path like '%10-01%'")):
+        out = incremental.merge_parsed_batch(spark, table, batch)
+        assert sorted(rows(out.select("path_day", "level", "message"))) == [
+            ("2026-10-01", "ERROR", "zzz"), ("2026-10-02", "INFO", "other day")]
+    assert sorted(os.listdir(f"{table}/path_day=2026-10-02")) == untouched

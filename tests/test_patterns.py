@@ -41,26 +41,26 @@ def test_clock_rules(spark):
 
 
 def test_long_values_give_the_groups_of_the_full_pattern(spark):
-    """Random long values dense in brackets, levels and dashes: the linear form equals the pattern's groups."""
+    """Random long values dense in brackets, levels, dashes and separators: one search gives the pattern's groups."""
     import random
 
     from pyspark.sql import functions as F
 
-    from logsift.functions.patterns import LINE_PATTERN, LONG_LINE, anchored_line_pattern
+    from logsift.functions.patterns import ESCAPE, LINE_PATTERN, SEPARATOR, anchored_line_pattern
     from logsift.operators import parse
     from tests.helpers import lines_df
 
     rng = random.Random(11)
-    pieces = ["[", "]", " ", "\t", "\x0b", "INFO", "WARN", "ERROR", "DEBUG", "-", "x", "09:00:00.000", "ab", "\f"]
+    pieces = ["[", "]", " ", "\t", "\x0b", "INFO", "WARN", "ERROR", "DEBUG", "-", "x", "09:00:00.000", "ab", "\f", SEPARATOR, ESCAPE, ESCAPE + "0", ESCAPE + "1"]
     values = []
     for n in range(300):
-        parts = [rng.choice(pieces) for _ in range(rng.randint(LONG_LINE // 3, LONG_LINE))]
+        parts = [rng.choice(pieces) for _ in range(rng.randint(170, 512))]
         if n % 10 == 0:
             parts.insert(rng.randrange(len(parts)), rng.choice(["\n", "\r", " "]))
         if n % 3 == 0:
             parts += ["[t] ", rng.choice(["INFO", "ERROR"]), " - tail ", "]" * (n % 4)]
         values.append("".join(parts))
-    assert sum(len(v) > LONG_LINE for v in values) > 200
+    assert sum(len(v) > 512 for v in values) > 200
     df = lines_df(spark, values)
     got = parse.parse_records(df).select("line_no", "clock", "level", "message")
     pattern = anchored_line_pattern(LINE_PATTERN)

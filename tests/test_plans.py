@@ -3,7 +3,7 @@
 import time
 
 from logsift.operators import histogram, parse, ranking, summaries
-from logsift.functions.patterns import LAST_BRACKET_PATTERN, MARKER_PATTERN, anchored_line_pattern
+from logsift.functions.patterns import anchored_line_pattern
 from tests.helpers import lines_df
 
 
@@ -11,19 +11,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_core_reports_stay_in_the_jvm_and_run_the_line_regex_three_times(spark, small_dir):
+def test_core_reports_stay_in_the_jvm_and_run_the_line_regex_once(spark, small_dir):
     recs = parse.parse_records(spark.read.parquet(f"{small_dir}/log_lines.parquet"))
     pattern = anchored_line_pattern()
     for df in (histogram.interval_level_counts(recs), ranking.rank_intervals(recs),
                summaries.level_counts(recs), summaries.longest_match(recs)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
-        # Each group of the line pattern once, and the linear long-line form a fixed number of times.
-        assert plan.count(pattern[:20]) <= 3
-        assert plan.count(MARKER_PATTERN[:20]) <= 9
-        assert plan.count(LAST_BRACKET_PATTERN) <= 3
+        assert plan.count(pattern[:20]) == 1
         # No filter evaluates a regex of the raw line again.
-        assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract(value" in line]
+        assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace(" in line]
 
 
 def test_filters_reach_the_scan(spark, small_dir):

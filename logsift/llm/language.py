@@ -43,8 +43,8 @@ def url_host(url: str) -> Column:
 
 
 def _triples(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash buckets of letter triples, where each text's begin, and how many it has. Digits are not letters."""
-    data = WORD_BYTES[np.frombuffer(b"\n".join(texts) + b"\n\n\n", np.uint8)]
+    """Hash buckets of the triples around each letter, where each text's begin, and how many it has."""
+    data = WORD_BYTES[np.frombuffer(b"\n" + b"\n".join(texts) + b"\n\n", np.uint8)]
     data[(data >= 48) & (data < 58)] = 0
     code = data.astype(np.uint32)
     code = (code[:-2] * np.uint32(0x9E3779B1) + code[1:-1]) * np.uint32(0x85EBCA6B) + code[2:]

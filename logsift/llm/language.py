@@ -74,7 +74,7 @@ def letter_statistics(docs: DataFrame, text: str, declared: Column,
                 sums[lang] = sums.get(lang, 0) + counts
         for lang, counts in sums.items():
             used = np.nonzero(counts)[0]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used, pa.int32()),
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used, pa.int32()),
                                               pa.array(counts[used], pa.int64())], ["lang", "bucket", "n"])
 
     sample = labelled.where((F.col("draw") / 2.0**63 + 1) / 2 <= share).select("lang", "text")

@@ -182,7 +182,8 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: Column | N
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """`docs` without the documents whose language `identify_languages` rejects."""
-    rejected = identify_languages(docs).where("not accepted").select("id_key", "text_key").distinct()
+    rejected = identify_languages(docs).where("not accepted").select(
+        F.col("id_key").alias("__rejected_id"), F.col("text_key").alias("__rejected_text")).distinct()
     keyed = docs.withColumns({"__id_key": id_key(), "__text_key": text_key()})
-    return keyed.join(rejected, (F.col("__id_key") == F.col("id_key")) & (F.col("__text_key") == F.col("text_key")),
-                      "left_anti").drop("__id_key", "__text_key")
+    same = (F.col("__id_key") == F.col("__rejected_id")) & (F.col("__text_key") == F.col("__rejected_text"))
+    return keyed.join(rejected, same, "left_anti").drop("__id_key", "__text_key")

@@ -25,6 +25,8 @@ DECLARED_TRUST, SUFFIX_TRUST = 0.8, 0.6
 SMOOTHING = 20.0
 #: Prior chance that a text is in no language at all.
 NO_LANGUAGE = 0.01
+#: The language of all documents of a corpus in which none declares one.
+UNDETERMINED = "und"
 #: Languages of country suffixes.
 SUFFIX_LANGUAGES = {"at": "de", "de": "de", "es": "es", "fr": "fr", "it": "it", "mx": "es", "nl": "nl", "pl": "pl",
                     "pt": "pt", "uk": "en", "us": "en"}
@@ -60,6 +62,7 @@ def letter_statistics(docs: DataFrame, text: str, declared: Column,
     """Languages and the log likelihood of each letter triple in them (last row: no language).
 
     Taken from a random sample of the documents that declare a language, about `training_docs` of them.
+    Where none does, the only language is `und`, and any letters speak for it.
     """
     labelled = docs.select(F.lower(F.trim(declared)).alias("lang"), F.col(text).alias("text"),
                            F.xxhash64(id_key(), text_key(text)).alias("draw")).where("lang rlike '^[a-z]{2,3}$'")
@@ -80,6 +83,8 @@ def letter_statistics(docs: DataFrame, text: str, declared: Column,
     sample = labelled.where((F.col("draw") / 2.0**63 + 1) / 2 <= share).select("lang", "text")
     rows = (sample.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n"))
             .collect())
+    if not rows:
+        return [UNDETERMINED], np.full((2, BUCKETS), -np.log(BUCKETS), np.float32)
     languages = sorted({r[0] for r in rows})
     table = np.full((len(languages) + 1, BUCKETS), 0.1)
     for lang, bucket, n in rows:

@@ -14,6 +14,9 @@ SEPARATOR, ESCAPE = "\u0002", "\u0001"
 # Detect pattern: 5 to 15 three-character tokens of either shape.
 DETECT_PATTERN = r"([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"
 
+# A stack-trace line that names an exception; group 1 is its class with the package.
+EXCEPTION_PATTERN = r"^\s*(?:Caused by: |Suppressed: )?((?:[A-Za-z_$][\w$]*\.)+[A-Za-z_$][\w$]*)(?::|\s*$)"
+
 # A readable clock: hours 0-23, minutes and seconds 0-59, 1-3 fraction digits.
 CLOCK_PATTERN = r"^[ \t]*([01]?\d|2[0-3]):([0-5]?\d):([0-5]?\d)\.\d{1,3}(\D|$)"
 

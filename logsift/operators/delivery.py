@@ -6,11 +6,11 @@ are copies of one line: exact repeats, or re-sends with a later shipped_at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.patterns import LINE_PATTERN
-from logsift.operators.parse import record_groups, with_day, with_event_time, with_second_of_day
+from logsift.operators.parse import parse_records, record_groups, with_day, with_event_time, with_second_of_day
 
 KEY = ["file_path", "line_no"]
 
@@ -27,6 +27,30 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
         F.min("shipped_at").alias("first_shipped_at"), F.count(F.lit(1)).alias("copies"))
 
 
+def first_delivered(lines: DataFrame) -> DataFrame:
+    """Each (file_path, line_no) once, as first delivered: the whole row with the earliest `shipped_at`.
+
+    Copies without an arrival time come last; ties go to the lesser values.
+    """
+    copy = F.min(F.struct(F.col("shipped_at").isNull(), "shipped_at", F.col("host").isNull(), "host", "value")).alias("copy")
+    return lines.groupBy(*KEY).agg(copy).select(*KEY, "copy.shipped_at", "copy.host", "copy.value")
+
+
+def host_clock_skew(lines: DataFrame) -> DataFrame:
+    """Per host and day: records, least and median lag of arrival behind the stated time, and the median's drift.
+
+    `lag` is in seconds and negative where the host's clock runs ahead.
+    `drift_s` compares with the host's latest earlier day that has records.
+    """
+    records = with_event_time(parse_records(first_delivered(lines))).where(
+        "host is not null and shipped_at is not null and event_at is not null")
+    lag = (F.unix_micros("shipped_at") - F.unix_micros("event_at")) / F.lit(1_000_000.0)
+    days = records.withColumn("lag_s", lag).groupBy("host", "day").agg(
+        F.count(F.lit(1)).alias("records"), F.min("lag_s").alias("min_lag_s"), F.median("lag_s").alias("median_lag_s"))
+    earlier = F.lag("median_lag_s").over(Window.partitionBy("host").orderBy("day"))
+    return days.withColumn("drift_s", F.col("median_lag_s") - earlier)
+
+
 def duplicate_delivery(lines: DataFrame) -> DataFrame:
     """Per host (null hosts grouped): rows, distinct lines and extra copies.
 

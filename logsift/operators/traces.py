@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.patterns import LINE_PATTERN
+from logsift.functions.patterns import EXCEPTION_PATTERN, LINE_PATTERN
+from logsift.operators.delivery import first_delivered
 from logsift.operators.parse import record_groups
 
 KEY = ["file_path", "line_no"]
@@ -14,14 +15,13 @@ KEY = ["file_path", "line_no"]
 BUCKET_LINES = 1 << 16
 
 
-def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_lines: int = BUCKET_LINES,
-                 checkpoint=None) -> DataFrame:
-    """One row per ERROR record: its message, the number of continuation lines and their text.
+def lines_of_error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_lines: int = BUCKET_LINES,
+                          checkpoint=None) -> DataFrame:
+    """ERROR records and the lines that continue them, with `_owner.line`, the record's line number.
 
-    A continuation is the run of lines r+1, r+2, ... of the same file that
-    exist and are not records; it stops at the first missing line number or
-    record. Lines are taken once per (file_path, line_no). The text of one
-    trace is a single value, so it must fit into a task's memory.
+    `lines` holds each (file_path, line_no) once. A continuation is the run of
+    lines r+1, r+2, ... of the same file that exist and are not records; it
+    stops at the first missing line number or record.
 
     A line *breaks* a run when it is a record or line_no - 1 does not exist.
     A non-record line belongs to the nearest break at or before it when that
@@ -31,8 +31,7 @@ def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_line
     (file, bucket). `checkpoint` saves the parsed lines, which are read for
     both steps; without it they are parsed again.
     """
-    distinct = lines.groupBy(*KEY).agg(F.min("value").alias("value"))
-    df = distinct.select(*KEY, "value", F.inline(record_groups("value", line_pattern))).drop("clock")
+    df = lines.select("*", F.inline(record_groups("value", line_pattern))).drop("clock")
     df = df.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines)))
     df = checkpoint(df) if checkpoint else df
 
@@ -52,12 +51,37 @@ def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_line
     before = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("file_path", "_bucket", F.max("_bucket_mark").over(before).alias("_carried"))
     df = df.join(carried, ["file_path", "_bucket"]).withColumn("_owner", F.coalesce("_local", "_carried"))
+    return df.where(F.col("_owner.error"))
 
+
+def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_lines: int = BUCKET_LINES,
+                 checkpoint=None) -> DataFrame:
+    """One row per ERROR record: its message, the number of continuation lines and their text.
+
+    Lines are taken once per (file_path, line_no). The text of one trace is a
+    single value, so it must fit into a task's memory.
+    """
+    distinct = lines.groupBy(*KEY).agg(F.min("value").alias("value"))
+    owned = lines_of_error_traces(distinct, line_pattern, bucket_lines, checkpoint)
+    is_record = F.col("is_record")
     # An ERROR record owns itself, so one grouping by owner gives its message and its continuation.
-    owned = df.where(F.col("_owner.error"))
     out = owned.groupBy("file_path", F.col("_owner.line").alias("line_no")).agg(
         F.max(F.when(is_record, F.col("message"))).alias("message"),
         F.count(F.when(~is_record, F.lit(1))).alias("continuation_lines"),
         F.array_sort(F.collect_list(F.when(~is_record, F.struct("line_no", "value")))).alias("_parts"))
     return out.select(*KEY, "message", "continuation_lines",
                       F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("trace"))
+
+
+def exception_counts(lines: DataFrame, checkpoint=None) -> DataFrame:
+    """Per exception class named in the stack traces of ERROR records: traces that name it, and their hosts.
+
+    Each line is taken once, as first delivered. A trace counts once for every
+    class it names. Hosts are those of the ERROR records.
+    """
+    owned = lines_of_error_traces(first_delivered(lines), checkpoint=checkpoint)
+    named = F.when(~F.col("is_record"), F.nullif(F.regexp_extract("value", EXCEPTION_PATTERN, 1), F.lit("")))
+    traces = owned.groupBy("file_path", "_owner.line").agg(
+        F.max(F.when(F.col("is_record"), F.col("host"))).alias("host"), F.collect_set(named).alias("classes"))
+    return traces.select("host", F.explode("classes").alias("exception_class")).groupBy("exception_class").agg(
+        F.count(F.lit(1)).alias("trace_count"), F.count_distinct("host").alias("host_count"))

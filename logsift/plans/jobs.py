@@ -381,6 +381,16 @@ def error_with_stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.error_traces(log_lines(spark, data_dir), checkpoint=workspace.cut_lineage)
 
 
+def stack_trace_exception_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank failures by cause: traces and hosts per exception class, over the collected lines."""
+    return traces.exception_counts(read_table(spark, data_dir, "collected_lines"), checkpoint=workspace.cut_lineage)
+
+
+def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts whose clocks drift, from how far arrivals lag behind the stated times of the collected lines."""
+    return delivery.host_clock_skew(read_table(spark, data_dir, "collected_lines"))
+
+
 def merged_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.merge_incident_windows(read_table(spark, data_dir, "incidents"))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.rows import id_key, text_key, utf8_texts
+from logsift.llm.rows import id_key, stored, text_key, utf8_texts
 from logsift.llm.words import WORD_BYTES, text_groups
 
 #: Hash buckets for letter triples.
@@ -96,7 +96,8 @@ def letter_statistics(docs: DataFrame, text: str, declared: Column,
 def _host_priors(docs: DataFrame, languages: list[str], declared: Column, host: Column) -> tuple[DataFrame, list[float]]:
     """Each `host_name` with its languages' shares, and the shares overall.
 
-    A host's counts of declared languages lean on those of its site, and these on the overall shares.
+    A host's counts of declared languages lean on those of its site, and these on the overall shares. The
+    result is written, so that a join with it starts from a plain table and Spark can split a very common host.
     """
     counts = docs.select(host.alias("host_name"), F.lower(F.trim(declared)).alias("lang"))
     sums = [F.count_if(F.col("lang") == lang).cast("double").alias(f"n{i}") for i, lang in enumerate(languages)]
@@ -114,7 +115,7 @@ def _host_priors(docs: DataFrame, languages: list[str], declared: Column, host:
         return [(F.col(prefix + n) + SMOOTHING * p) / total for n, p in zip(names, parent)]
 
     prior = F.array(*share("", share("site_", [F.lit(p) for p in wide])))
-    return hosts.join(sites, "site").select("host_name", prior.alias("prior")), wide
+    return stored(hosts.join(sites, "site").select("host_name", prior.alias("prior")), "host-priors"), wide
 
 
 def identify_languages(docs: DataFrame, text: str = "text", declared: Column | None = None,

@@ -18,13 +18,13 @@ KEY = ["file_path", "line_no"]
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_path, line_no): host, value, earliest non-null shipped_at, number of copies.
 
-    Copies of a line carry the same host and value; where a copy lost its
-    host tag, the smallest non-null value is kept, so the choice never
-    depends on which copy a task saw first.
+    Host and value come from one copy: the least one that has a host tag, or
+    the least of all, so the choice never depends on which a task saw first.
     """
+    copy = F.min(F.struct(F.col("host").isNull(), "host", F.col("value").isNull(), "value")).alias("copy")
     return lines.groupBy(*KEY).agg(
-        F.min("host").alias("host"), F.min("value").alias("value"),
-        F.min("shipped_at").alias("first_shipped_at"), F.count(F.lit(1)).alias("copies"))
+        copy, F.min("shipped_at").alias("first_shipped_at"), F.count(F.lit(1)).alias("copies")).select(
+        *KEY, "copy.host", "copy.value", "first_shipped_at", "copies")
 
 
 def first_delivered(lines: DataFrame) -> DataFrame:
@@ -69,9 +69,9 @@ def late_arrivals(records: DataFrame, threshold: float = 3600) -> DataFrame:
     minus the time the line was written (file date plus clock).
     """
     df = with_event_time(records).where(F.col("event_at").isNotNull() & F.col("shipped_at").isNotNull())
-    per_line = df.groupBy(*KEY).agg(F.min("host").alias("host"), F.min("day").alias("day"),
-                                    F.min("event_at").alias("event_at"),
-                                    F.min("shipped_at").alias("shipped_at"))
+    copy = F.min(F.struct(F.col("host").isNull(), "host", "day", "event_at")).alias("copy")
+    per_line = df.groupBy(*KEY).agg(copy, F.min("shipped_at").alias("shipped_at")).select(
+        "copy.host", "copy.day", "copy.event_at", "shipped_at")
     lateness = (F.unix_micros("shipped_at") - F.unix_micros("event_at")) / F.lit(1_000_000.0)
     per_line = per_line.withColumn("lateness", lateness)
     return per_line.groupBy("host", "day").agg(

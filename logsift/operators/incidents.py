@@ -73,7 +73,7 @@ def merge_incident_windows(incidents: DataFrame, open_end=OPEN_INCIDENT_END) ->
 def incident_error_rates(records: DataFrame, incidents: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """For each closed incident: records of its host inside [opened_at, closed_at), ERROR share.
 
-    Records are taken once per (file_path, line_no) and reduced to counts per
+    Records are taken once per (file_path, line_no), the least copy whole, and reduced to counts per
     (host, second) before the join, so a bucket holds at most `bucket_s` rows
     per host however many lines were shipped. Each incident is expanded into
     the buckets it overlaps and matched within them; incidents without
@@ -81,8 +81,7 @@ def incident_error_rates(records: DataFrame, incidents: DataFrame, bucket_s: int
     """
     recs = with_event_time(records).where(F.col("event_at").isNotNull() & F.col("host").isNotNull())
     per_line = recs.groupBy("file_path", "line_no").agg(
-        F.min("host").alias("host"), F.min("event_at").alias("event_at"),
-        F.min("level").alias("level"))
+        F.min(F.struct("host", "event_at", "level")).alias("copy")).select("copy.*")
     per_second = per_line.groupBy("host", F.unix_seconds("event_at").alias("s")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("level") == "ERROR", 1)).alias("e"))
     per_second = per_second.withColumn("_bucket", F.floor(F.col("s") / bucket_s))

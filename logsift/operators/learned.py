@@ -20,11 +20,10 @@ LEVEL_COLUMNS = {"DEBUG": "debug_count", "INFO": "info_count", "WARN": "warn_cou
 def host_minute_counts(records: DataFrame) -> DataFrame:
     """Per (host, minute_start): records of each level, one per distinct (file_path, line_no).
 
-    Only records with a known host and event time count.
+    Only records with a known host and event time count. Of copies that disagree, the least is taken whole.
     """
     recs = with_event_time(records).where(F.col("event_at").isNotNull() & F.col("host").isNotNull())
-    per_line = recs.groupBy(*KEY).agg(F.min("host").alias("host"), F.min("event_at").alias("event_at"),
-                                      F.min("level").alias("level"))
+    per_line = recs.groupBy(*KEY).agg(F.min(F.struct("host", "event_at", "level")).alias("copy")).select("copy.*")
     minute = F.timestamp_seconds(F.floor(F.unix_seconds("event_at") / 60) * 60)
     counts = per_line.groupBy("host", minute.alias("minute_start")).agg(
         *[F.count(F.when(F.col("level") == lv, 1)).alias(name) for lv, name in LEVEL_COLUMNS.items()],
@@ -35,13 +34,16 @@ def host_minute_counts(records: DataFrame) -> DataFrame:
 def with_recent_activity(counts: DataFrame, minutes: int = 15) -> DataFrame:
     """Add the host's ERROR and total counts over the preceding `minutes` minutes (this one included).
 
-    The window is per host over minutes that had records, at most 1,440 rows
-    per host and day whatever the volume of lines.
+    The window is per host and day. The last minutes of a day also stand in
+    the next one, where they only add to the sums, so a task never orders more
+    than a day of minutes however long the history is.
     """
-    t = F.unix_seconds("minute_start")
-    w = Window.partitionBy("host").orderBy(t).rangeBetween(-60 * (minutes - 1), 0)
-    return (counts.withColumn("recent_errors", F.sum("error_count").over(w))
-                  .withColumn("recent_total", F.sum("total_count").over(w)))
+    t, reach, day = F.unix_seconds("minute_start"), 60 * (minutes - 1), 86400
+    spread = counts.withColumn("_day", F.explode(F.sequence(F.floor(t / day), F.floor((t + reach) / day))))
+    w = Window.partitionBy("host", "_day").orderBy(t).rangeBetween(-reach, 0)
+    return (spread.withColumn("recent_errors", F.sum("error_count").over(w))
+                  .withColumn("recent_total", F.sum("total_count").over(w))
+                  .where(F.col("_day") == F.floor(t / day)).drop("_day"))
 
 
 def label_minutes(counts: DataFrame, incidents: DataFrame) -> DataFrame:

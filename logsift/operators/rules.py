@@ -19,11 +19,6 @@ from logsift.operators.parse import timed, with_bins
 
 log = logging.getLogger(__name__)
 
-# Rules are configuration: evaluation turns each into a literal pattern, which
-# Spark compiles once per task. Beyond this many rules they are evaluated in
-# several passes of this size so generated code stays small.
-RULES_PER_PASS = 64
-
 
 def compiles(pattern: str | Column) -> Column:
     """True when the pattern is a valid Java regular expression (checked in the executors' JVM)."""
@@ -74,41 +69,30 @@ def _applies(rule: dict) -> Column:
     return hit
 
 
-def rule_hits(records: DataFrame, rules: list[dict], checkpoint=None) -> DataFrame:
+def rule_hits(records: DataFrame, rules: list[dict]) -> DataFrame:
     """One row per (record, applying rule): the record's columns plus `rule_id`.
 
-    All rules of a pass are tested in the same projection, one scan of the
-    records per pass; records no rule applies to produce no rows. With more
-    than one pass, `checkpoint` (a callable DataFrame -> DataFrame) saves the
-    records once so later passes do not parse the lines again.
+    Rules are configuration, so each becomes a literal pattern that Spark
+    compiles once per task. All are tested in one projection over one scan of
+    the records; records no rule applies to produce no rows.
     """
-    passes = [rules[i:i + RULES_PER_PASS] for i in range(0, len(rules), RULES_PER_PASS)]
-    if len(passes) > 1 and checkpoint is not None:
-        records = checkpoint(records)
-    out = None
-    for group in passes:
-        ids = F.array(*[F.when(_applies(r), F.lit(r["rule_id"]).cast("bigint")) for r in group])
-        hits = records.select("*", F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("rule_id"))
-        out = hits if out is None else out.unionByName(hits)
-    if out is None:
-        return records.select("*", F.lit(None).cast("bigint").alias("rule_id")).where(F.lit(False))
-    return out
+    ids = F.array(*[F.when(_applies(r), F.lit(r["rule_id"]).cast("bigint")) for r in rules]).cast("array<bigint>")
+    return records.select("*", F.explode(F.array_compact(ids)).alias("rule_id"))
 
 
-def rule_match_counts(records: DataFrame, rules_table: DataFrame, checkpoint=None) -> DataFrame:
+def rule_match_counts(records: DataFrame, rules_table: DataFrame) -> DataFrame:
     """Records each usable rule applies to, per (rule_id, level); every rule row is its own rule."""
     rules = usable_rules(rules_table)
-    counts = rule_hits(records.select("level", "message"), rules, checkpoint).groupBy("rule_id", "level").agg(
+    counts = rule_hits(records.select("level", "message"), rules).groupBy("rule_id", "level").agg(
         F.count(F.lit(1)).alias("message_count"))
     names = rules_table.select("rule_id", "rule_name")
     return counts.join(names, "rule_id").select("rule_id", "rule_name", "level", "message_count")
 
 
-def rule_interval_counts(records: DataFrame, rules_table: DataFrame, interval: int = 60,
-                         checkpoint=None) -> DataFrame:
+def rule_interval_counts(records: DataFrame, rules_table: DataFrame, interval: int = 60) -> DataFrame:
     """Timed records each usable rule applies to, per (rule_id, interval_start), all levels together."""
     rules = usable_rules(rules_table)
     binned = with_bins(timed(records), interval).select("level", "message", "bin_start")
-    counts = rule_hits(binned, rules, checkpoint).groupBy("rule_id", "bin_start").agg(
+    counts = rule_hits(binned, rules).groupBy("rule_id", "bin_start").agg(
         F.count(F.lit(1)).alias("message_count"))
     return counts.select("rule_id", C.clock_label("bin_start").alias("interval_start"), "message_count")

@@ -408,13 +408,12 @@ def latest_detect_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rule_match_counts(log_records(spark, data_dir), read_table(spark, data_dir, "detect_rules"),
-                                   checkpoint=workspace.cut_lineage)
+    return rules.rule_match_counts(log_records(spark, data_dir), read_table(spark, data_dir, "detect_rules"))
 
 
 def rule_interval_counts(spark: SparkSession, data_dir: str, interval: int = 60) -> DataFrame:
     return rules.rule_interval_counts(log_records(spark, data_dir), read_table(spark, data_dir, "detect_rules"),
-                                      interval, checkpoint=workspace.cut_lineage)
+                                      interval)
 
 
 # ---- streaming ------------------------------------------------------------------------------

@@ -84,17 +84,10 @@ def test_stack_traces_match_brute_force_across_small_buckets(spark):
         assert same_rows(got, expected)
 
 
-def test_many_rules_take_several_passes_over_saved_records(spark, monkeypatch):
-    monkeypatch.setattr(rules, "RULES_PER_PASS", 2)
-    saved = []
-
-    def checkpoint(df):
-        saved.append(df)
-        return df.checkpoint(eager=True)
-
-    values = ["09:00:00.000 [a] ERROR - boom " + "ae1" * 5, "09:00:01.000 [a] INFO  - fine", "09:01:00.000 [a] INFO  - boom"]
-    recs = parse.parse_records(lines_df(spark, values))
-    one_pass = rules.rule_match_counts(recs, _rules(spark))
-    monkeypatch.setattr(rules, "RULES_PER_PASS", 1)
-    several = rules.rule_match_counts(recs, _rules(spark), checkpoint=checkpoint)
-    assert len(saved) == 1 and same_rows(several, one_pass)
+def test_hundreds_of_rules_are_tested_in_one_scan(spark):
+    recs = parse.parse_records(lines_df(spark, [f"09:00:00.000 [a] INFO - item {i}." for i in range(300)]))
+    table = spark.createDataFrame([(i, f"r{i}", rf"item {i}\.", None, True) for i in range(300)],
+                                  "rule_id bigint, rule_name string, pattern string, levels array<string>, enabled boolean")
+    got = rules.rule_match_counts(recs, table)
+    assert same_rows(got, [(i, f"r{i}", "INFO", 1) for i in range(300)])
+    assert rules.rule_match_counts(recs, table.where("rule_id < 0")).count() == 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.functions.columns import SECONDS_PER_DAY, path_day
 from logsift.functions.patterns import LINE_PATTERN
 from logsift.operators.parse import parse_records, record_groups, with_day, with_event_time, with_second_of_day
 
@@ -51,6 +52,24 @@ def host_clock_skew(lines: DataFrame) -> DataFrame:
     return days.withColumn("drift_s", F.col("median_lag_s") - earlier)
 
 
+def date_undated_files(lines: DataFrame) -> DataFrame:
+    """The day of each file without a date in its path, by a vote of its records.
+
+    A record votes for the latest date on which its clock time is not after its
+    arrival. The day with the most votes wins, the earlier one on a tie; a file
+    in which nothing votes has none. Each line votes once, as first delivered.
+    """
+    undated = first_delivered(lines.where(path_day("file_path").isNull()))
+    written_by = F.unix_micros("shipped_at") - F.col("second_of_day") * 1_000_000
+    vote = F.date_from_unix_date(F.floor(written_by / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
+    days = annotate_lines(undated).groupBy("file_path", vote.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    votes = F.when(F.col("day").isNotNull(), F.col("n"))
+    best = F.max(F.when(F.col("day").isNotNull(), F.struct("n", (-F.unix_date("day")).alias("earlier"), "day")))
+    return days.groupBy("file_path").agg(best.alias("best"), F.sum(votes).alias("votes")).select(
+        "file_path", "best.day", F.coalesce("votes", F.lit(0)).alias("votes"),
+        F.coalesce("best.n", F.lit(0)).alias("agreeing_votes"))
+
+
 def duplicate_delivery(lines: DataFrame) -> DataFrame:
     """Per host (null hosts grouped): rows, distinct lines and extra copies.
 

@@ -13,7 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.operators.parse import with_event_time
+from logsift.operators.delivery import first_delivered
+from logsift.operators.parse import parse_records, with_event_time
 
 # Incidents still open are treated as running until this instant (UTC).
 OPEN_INCIDENT_END = _dt.datetime(2026, 10, 31, tzinfo=_dt.timezone.utc)
@@ -98,3 +99,42 @@ def incident_error_rates(records: DataFrame, incidents: DataFrame, bucket_s: int
     errors_n = F.coalesce(F.col("error_records"), F.lit(0)).cast("bigint")
     return out.select("incident_id", "host", records_n.alias("records"), errors_n.alias("error_records"),
                       F.when(records_n > 0, errors_n / records_n).alias("error_rate"))
+
+
+def error_share_changes(lines: DataFrame, recent: int = 10, min_records: int = 30, threshold: float = 3.0,
+                        before: int = 60) -> DataFrame:
+    """Minutes at which a host's share of ERROR records shifts against the `before` minutes preceding them.
+
+    A two-proportion z-score compares the `recent` minutes from each minute on
+    with those before it. Minutes with fewer than `min_records` on either side,
+    or with a score below `threshold` either way, are left out. Each line counts
+    once, as first delivered.
+
+    Windows run over counts per host and minute, one day at a time; the minutes
+    next to midnight are copied to the neighbouring day as well.
+    """
+    records = with_event_time(parse_records(first_delivered(lines))).where("host is not null and event_at is not null")
+    minutes = records.groupBy("host", F.floor(F.unix_seconds("event_at") / 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("level") == "ERROR", 1)).alias("errors"))
+
+    def day_of(minute):
+        return F.floor(minute / 1440)
+
+    seen_from = F.sequence(day_of(F.col("minute") - (recent - 1)), day_of(F.col("minute") + before))
+    by_day = Window.partitionBy("host", "day").orderBy("minute")
+    earlier, later = by_day.rangeBetween(-before, -1), by_day.rangeBetween(0, recent - 1)
+    compared = minutes.withColumn("day", F.explode(seen_from)).select(
+        "host", "day", "minute", F.sum("n").over(earlier).alias("records_before"), F.sum("n").over(later).alias("records_after"),
+        F.sum("errors").over(earlier).alias("errors_before"), F.sum("errors").over(later).alias("errors_after"))
+    own = compared.where((F.col("day") == day_of(F.col("minute"))) & (F.col("records_before") >= min_records)
+                         & (F.col("records_after") >= min_records))
+    errors, total = F.col("errors_before") + F.col("errors_after"), F.col("records_before") + F.col("records_after")
+    p = errors / total
+    spread = F.sqrt(p * (1 - p) * (1 / F.col("records_before") + 1 / F.col("records_after")))
+    shares = own.where((errors > 0) & (errors < total)).withColumns({
+        "share_before": F.col("errors_before") / F.col("records_before"),
+        "share_after": F.col("errors_after") / F.col("records_after"), "spread": spread})
+    scored = shares.withColumn("score", (F.col("share_after") - F.col("share_before")) / F.col("spread"))
+    return scored.where(F.abs("score") >= threshold).select(
+        "host", F.timestamp_seconds(F.col("minute") * 60).alias("minute_start"), "records_before", "records_after",
+        "share_before", "share_after", "score")

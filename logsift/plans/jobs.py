@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.operators import (approximate, delivery, histogram, incidents, matches, parse, ranking, rules,
-                               summaries, traces)
+from logsift.operators import (approximate, delivery, histogram, incidents, latency, matches, parse, ranking, rules,
+                               signatures, summaries, traces)
 from logsift.plans import workspace
 from logsift.plans.reports import write_keyed_report, write_standard_reports
 from logsift.sources import sinks, staged
@@ -391,6 +391,34 @@ def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.host_clock_skew(read_table(spark, data_dir, "collected_lines"))
 
 
+def date_undated_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of each file that has no date in its path, so that dated reports can take it in."""
+    return delivery.date_undated_files(log_lines(spark, data_dir))
+
+
+def new_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of ERROR message with the day they first appeared, to catch faults that a release brought in."""
+    return signatures.new_error_signatures(log_lines(spark, data_dir))
+
+
+def request_duration_percentiles(spark: SparkSession, data_dir: str,
+                                 pattern: str = latency.DURATION_PATTERN) -> DataFrame:
+    """Latency per service and day from the durations that messages state."""
+    return latency.duration_percentiles(log_lines(spark, data_dir), _hosts(spark, data_dir), pattern)
+
+
+def incident_suspect_messages(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """What changed during each incident: the kinds of message logged far more often than the day before."""
+    return signatures.incident_suspects(log_lines(spark, data_dir), read_table(spark, data_dir, "incidents"), k,
+                                        checkpoint=workspace.cut_lineage)
+
+
+def error_share_change_points(spark: SparkSession, data_dir: str, recent: int = 10, min_records: int = 30,
+                              threshold: float = 3.0) -> DataFrame:
+    """Minutes at which a host's share of ERROR records shifts against the preceding hour."""
+    return incidents.error_share_changes(read_table(spark, data_dir, "collected_lines"), recent, min_records, threshold)
+
+
 def merged_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.merge_incident_windows(read_table(spark, data_dir, "incidents"))
 

@@ -34,13 +34,6 @@ def log_records(spark: SparkSession, data_dir: str, keep_value: bool = False) ->
     return parse.parse_records(lines_to_parse(spark, data_dir), keep_value=keep_value)
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a result list to a fresh folder and return the written table."""
-    path = workspace.new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_hosts")
 
@@ -181,7 +174,7 @@ def time_binned_records(spark: SparkSession, data_dir: str, interval: int = 60)
 def bad_clock_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records with an unreadable clock to a folder of their own and return them."""
     recs = parse.with_match(parse.with_second_of_day(log_records(spark, data_dir)))
-    return _saved(recs.where(F.col("second_of_day").isNull()).select(
+    return workspace.saved(recs.where(F.col("second_of_day").isNull()).select(
         "file_path", "line_no", "clock", "level", F.col("matched").isNotNull().alias("has_match")), "bad-clocks")
 
 
@@ -292,7 +285,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, threshold: float = 3
 
 def file_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the list of files with missing lines, for collecting them again, and return it."""
-    return _saved(delivery.file_line_gaps(log_lines(spark, data_dir)), "incomplete-files")
+    return workspace.saved(delivery.file_line_gaps(log_lines(spark, data_dir)), "incomplete-files")
 
 
 def file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +356,7 @@ def validate_staged_counts(spark: SparkSession, data_dir: str, counts_path: str
 
     The number of such lines in each run is written to `counts_path`, by default a fresh folder.
     """
-    bad = _saved(staged.bad_staged_lines(read_table(spark, data_dir, "staged_counts")), "staged-quarantine")
+    bad = workspace.saved(staged.bad_staged_lines(read_table(spark, data_dir, "staged_counts")), "staged-quarantine")
     per_run = bad.groupBy("run_id").agg(F.count(F.lit(1)).alias("bad_lines")).orderBy("run_id")
     sinks.write_single_file(per_run, counts_path or workspace.new_folder(spark, "staged-bad-lines"))
     return bad.select("run_id", "interval_s", "file_name", "value")

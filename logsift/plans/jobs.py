@@ -17,7 +17,7 @@ from logsift.operators import (approximate, delivery, histogram, incidents, late
 from logsift.plans import workspace
 from logsift.plans.reports import write_keyed_report, write_standard_reports
 from logsift.sources import sinks, staged
-from logsift.sources.tables import read_log_text, read_table, spread_over_slots
+from logsift.sources.tables import read_log_text, read_table, spread
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `log_lines` table, spread over every task slot when it has fewer splits (see spread_over_slots)."""
-    return spread_over_slots(log_lines(spark, data_dir))
+    """The `log_lines` table, in as many partitions as the session asks for (see `tables.spread`)."""
+    return spread(log_lines(spark, data_dir))
 
 
 def log_records(spark: SparkSession, data_dir: str, keep_value: bool = False) -> DataFrame:

@@ -11,20 +11,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_over_slots(df: DataFrame) -> DataFrame:
-    """Spread the rows of an input with fewer splits than task slots over every slot.
-
-    Parsing a line with the record regex costs far more than moving it, so a
-    table stored in a few large row groups would leave most cores idle. Such an
-    input is repartitioned round-robin to the session's default parallelism
-    (Spark sorts before a round-robin shuffle, so a retried task gets the same
-    rows). An input with at least as many splits as slots, as every large table
-    has, is returned unchanged and pays no extra shuffle.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows to as many partitions as the session setting `spark.logsift.parsePartitions` says, if it is set.
+
+    Parsing a line costs far more than moving it, so a table stored in a few
+    large row groups leaves most cores idle. Spark sorts before it deals rows
+    out in turn, so a retried task gets the same rows.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    partitions = df.sparkSession.conf.get("spark.logsift.parsePartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:

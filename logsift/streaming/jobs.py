@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import thread_name
+from logsift.functions.columns import path_day, thread_name
+from logsift.operators.delivery import dedupe_lines
 from logsift.operators.parse import parse_records, with_event_time, with_match
 from logsift.streaming.sources import END_OF_INPUT_TIME, EndOfInput
 
@@ -214,30 +215,33 @@ def run_level_totals(spark: SparkSession, lines: DataFrame, folders: StreamFolde
     return out.join(latest, "batch_id").select("level", "message_count")
 
 
+FORWARDED_SCHEMA = ("file_path string, line_no bigint, host string, value string, shipped_at timestamp, "
+                    "batch_id bigint, path_day string")
+
+
 def run_line_dedupe(spark: SparkSession, lines: DataFrame, folders: StreamFolders) -> DataFrame:
     """Forward each (file_path, line_no) once, with the shipped_at of its first arrival.
 
     Lines arrive in shipped_at order, so the first batch holding a line holds
-    its earliest copy; within that batch the copies are reduced to the
-    earliest non-null shipped_at. Each batch writes only lines not forwarded
-    by earlier batches, to its own `batch_id=` folder, so a replayed batch
-    replaces its output instead of adding copies.
+    its earliest copy. Each batch writes only lines not forwarded by earlier
+    batches, to its own `batch_id=` folder, so a replayed batch replaces its
+    output instead of adding copies. The output is divided by the date in the
+    file path, and a batch is compared only with the days it holds, so its
+    cost does not grow with the history.
     """
     output = folders.output
+    day = F.coalesce(path_day("file_path").cast("string"), F.lit("none"))
+    spark.createDataFrame([], FORWARDED_SCHEMA).write.mode("ignore").partitionBy("batch_id", "path_day").parquet(output)
+    forwarded = spark.read.schema(FORWARDED_SCHEMA)
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*KEY).agg(F.min("host").alias("host"), F.min("value").alias("value"),
-                                         F.min("shipped_at").alias("shipped_at"))
-        if batch_id > 0:
-            try:
-                earlier = spark.read.parquet(output).where(F.col("batch_id") < batch_id).select(*KEY)
-                first = first.join(earlier, KEY, "left_anti")
-            except Exception as err:  # nothing forwarded yet: no output folder
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
-        first.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        earlier = forwarded.parquet(output).where((F.col("batch_id") < batch_id) & F.col("path_day").isin(days))
+        first = dedupe_lines(batch).withColumnRenamed("first_shipped_at", "shipped_at").drop("copies")
+        new = first.join(earlier.select(*KEY), KEY, "left_anti").withColumn("path_day", day)
+        new.write.mode("overwrite").partitionBy("path_day").parquet(f"{output}/batch_id={batch_id}")
 
     query = (lines.writeStream.foreachBatch(forward).option("checkpointLocation", folders.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(output).select(*KEY, "host", "value", "shipped_at")
+    return forwarded.parquet(output).select(*KEY, "host", "value", "shipped_at")

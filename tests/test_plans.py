@@ -39,12 +39,14 @@ def test_long_junk_lines_finish_promptly(spark):
     assert time.perf_counter() - start < 30
 
 
-def test_lines_are_spread_only_when_the_scan_has_fewer_splits_than_slots(spark):
-    from logsift.sources.tables import spread_over_slots
-    slots = spark.sparkContext.defaultParallelism
+def test_lines_are_spread_only_on_request(spark):
+    from logsift.sources.tables import spread
     narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_over_slots(narrow)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=slots * 2)
-    assert "Exchange" not in _plan(spread_over_slots(wide))
+    assert "Exchange" not in _plan(spread(narrow))
+    spark.conf.set("spark.logsift.parsePartitions", "5")
+    try:
+        dealt = spread(narrow)
+    finally:
+        spark.conf.unset("spark.logsift.parsePartitions")
+    assert dealt.rdd.getNumPartitions() == 5
+    assert sorted(r[0] for r in dealt.collect()) == list(range(1000))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.rows import utf8_texts
-from logsift.llm.words import hashed_words, mix, text_groups
-
-#: Words between the starts of two windows in a document. Items are indexed from every word.
-STRIDE = 6
-#: Window sizes in words. An item uses the largest that fits it at every stride.
-SIZES = (4, 8, 16, 32)
-#: Embedded symbols in one hash key.
-SAMPLED = 5
-#: Share of embedded symbols that agree between a passage and a copy that still counts as one.
-AGREEMENT = 0.75
+from logsift.llm.words import WORD_BYTES, text_groups
+
+#: Characters in a compared gram, and between the starts of two grams of a document. Items are indexed at every character.
+GRAM, STRIDE = 7, 2
+#: Characters from which an item is found with edits. A shorter one holds too few grams.
+EDITABLE = 32
 #: Items compared with all documents in one pass; more items take more passes.
-ITEMS_AT_ONCE = 50_000
+ITEMS_AT_ONCE = 5_000
+#: Characters of documents, and blocks of items, compared at a time.
+CHARACTERS_AT_ONCE, BLOCKS_AT_ONCE = 1 << 20, 4096
+_SPACE = 32
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
@@ -45,127 +45,167 @@ def edit_distance_within(pattern: str, text: str) -> int:
     return best
 
 
-def _repeats(recall: float) -> int:
-    """Hash keys per window so that at least one agrees with probability `recall`."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT ** SAMPLED)))
-
-
-def window_keys(words: np.ndarray, starts: np.ndarray, repeats: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each window size, the hash keys of the windows that start at `starts` (repeats x windows).
+def characters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the texts, with one space before, between and after words, and where each text's begin.
 
-    Every window is embedded by a random walk: each step outputs the current word, and a bit of the word's
-    own hash decides whether the walk moves on. Two walks that differ by an insertion or a deletion meet
-    again soon, so few edits leave most outputs equal. A key is a fixed random sample of the outputs.
-    `words` are word hashes with a 0 after each text, where a walk stays.
+    Spaces stand for all ASCII characters other than letters and digits; A-Z are in lower case.
     """
-    chance = np.random.default_rng(5)
-    steps = [size * 3 // 2 for size in SIZES]
-    samples = [np.stack([np.sort(chance.choice(n, SAMPLED, replace=False)) for _ in range(repeats)]) for n in steps]
-    factors = [mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(2 * len(SIZES) + i)) | np.uint64(1)
-               for i, n in enumerate(steps)]
-    keys = [np.zeros((repeats, len(starts)), np.uint64) for _ in SIZES]
-    at = starts.copy()
-    for step in range(steps[-1]):
-        out = words[at]
-        for held, sample, factor in zip(keys, samples, factors):
-            if (taken := (sample == step).any(axis=1)).any():
-                term = out * factor[step]
-                for r in np.nonzero(taken)[0]:
-                    held[r] += term
-        at += (out >> np.uint64(step) & np.uint64(1)).astype(at.dtype)
-        if step + 1 in steps:
-            yield SIZES[i := steps.index(step + 1)], mix(keys[i] + np.arange(repeats, dtype=np.uint64)[:, None])
-
-
-def _with_ends(hashes: np.ndarray, numbers: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with a 0 after each text, and where each text starts there."""
-    counts = np.bincount(numbers, minlength=texts)
-    firsts = np.concatenate([[0], np.cumsum(counts + 1)])
-    words = np.zeros(firsts[-1], np.uint64)
-    words[np.arange(len(hashes)) + numbers] = hashes | np.uint64(1) << np.uint64(63)
-    return words, firsts
+    decoded = [t.decode("utf-8", "replace") for t in texts]
+    codes = np.frombuffer("\n".join(["", *decoded, ""]).encode("utf-32-le"), np.uint32)
+    plain = np.where(WORD_BYTES[:128] == 0, _SPACE, WORD_BYTES[:128]).astype(np.uint32)
+    codes = np.where(codes < 128, plain[codes & 127], codes)
+    held = np.nonzero(np.concatenate([[True], (codes[1:] != _SPACE) | (codes[:-1] != _SPACE)]))[0]
+    limits = np.cumsum([0, *(len(t) + 1 for t in decoded)])
+    return codes[held], np.searchsorted(held, limits)
+
+
+def _grams(codes: np.ndarray, size: int, stride: int, bits: int) -> np.ndarray:
+    """Hashes of `bits` bits of the stretches of `size` characters, one every `stride`."""
+    n = max(0, len(codes) - size + 1)
+    found = np.zeros(len(range(0, n, stride)), np.uint64)
+    for i in range(size if n else 0):
+        found *= np.uint64(0x9E3779B97F4A7C15)
+        found += codes[i: i + n: stride]
+    return (found * np.uint64(0xFF51AFD7ED558CCD) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+class _GramIndex:
+    """Places of grams, looked up by hash."""
+
+    def __init__(self, size: int, grams: list[np.ndarray], owners: list[int], bits: int):
+        self.size, self.bits = size, bits
+        keys = np.concatenate(grams)
+        order = np.argsort(keys, kind="stable")
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=1 << bits))]).astype(np.int32)
+        self.item = np.repeat(np.array(owners), [len(g) for g in grams])[order].astype(np.int32)
+        self.offset = np.concatenate([np.arange(len(g)) for g in grams])[order].astype(np.int32)
+
+    def matches(self, codes: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions in `codes`, items, and positions in these, of equal grams."""
+        keys = _grams(codes, self.size, stride, self.bits)
+        low = self.first[keys]
+        counts = self.first[keys + 1] - low
+        hit = np.nonzero(counts)[0]
+        low, counts = low[hit], counts[hit]
+        entry = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        return np.repeat(hit * stride, counts), self.item[entry], self.offset[entry]
+
+
+def least_matches(length: int, max_edits: float, recall: float) -> int:
+    """Equal grams that a copy of an item with `max_edits` edits per character has with chance `recall` or more."""
+    kept, taken = 1 - max_edits, max(0, length - GRAM + 1) / STRIDE
+    mean = kept ** GRAM
+    spread = mean * (1 - mean) + 2 * sum(kept ** (GRAM + i) - mean * mean for i in range(STRIDE, GRAM, STRIDE))
+    return max(1, math.floor(taken * mean + NormalDist().inv_cdf(1 - recall) * math.sqrt(taken * spread)))
 
 
 class LeakFinder:
     """Finds the given items in texts, up to a share of edited characters."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float, recall: float, min_words: int):
-        self.max_edits, self.repeats, self.items = max_edits, _repeats(recall), []
-        data, hashes, starts, ends, numbers = hashed_words([t.encode() for _, t in items] or [b""])
-        words, firsts = _with_ends(hashes, numbers, max(1, len(items)))
-        wanted: dict[int, list[np.ndarray]] = {size: [] for size in SIZES}
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(items)))])
-        for n, (item_id, _) in enumerate(items):
-            i, j = offsets[n], offsets[n + 1]
-            if j - i < max(min_words, SIZES[0]):
-                continue
-            size = max([s for s in SIZES if s + STRIDE - 1 <= j - i], default=SIZES[0])
-            at = np.arange(firsts[n], firsts[n] + j - i - size + 1)
-            wanted[size].append(np.stack([at, np.full(len(at), len(self.items)), at - firsts[n]]))
-            clean = b" ".join(data[a:b].tobytes() for a, b in zip(starts[i:j], ends[i:j])).decode()
-            self.items.append((item_id, clean, int(j - i)))
-        self.index = {}
-        for size, parts in wanted.items():
-            if parts:
-                at, item, offset = np.concatenate(parts, axis=1)
-                keys = dict(window_keys(words, at, self.repeats))[size].ravel()
-                order = np.argsort(keys, kind="stable")
-                seen = np.zeros(1 << 22, bool)
-                seen[keys & np.uint64(len(seen) - 1)] = True
-                self.index[size] = (seen, keys[order], np.tile(item, self.repeats)[order],
-                                    np.tile(offset, self.repeats)[order])
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, recall: float):
+        self.items, held = [], []
+        for item_id, text in items:
+            codes = characters([text.encode("utf-8", "replace")])[0].tobytes().decode("utf-32-le").strip(" ")
+            if codes:
+                self.items.append((item_id, codes))
+                held.append(np.frombuffer(codes.encode("utf-32-le"), np.uint32))
+        self.lengths = np.array([len(c) for c in held], np.int64)
+        self.limits = (self.lengths * max_edits).astype(np.int64)
+        self.needed = np.array([least_matches(n, max_edits, recall) for n in self.lengths.tolist()], np.int64)
+        bits = min(24, max(16, int(self.lengths.sum()).bit_length() + 4))
+        edited = np.nonzero(self.lengths >= EDITABLE)[0].tolist()
+        self.edited = _GramIndex(GRAM, [_grams(held[k], GRAM, 1, bits) for k in edited], edited, bits) if edited else None
+        # For each 64 characters of an item, the places of each character. Some characters share one of 64 rows.
+        blocks = -(-self.lengths // 64)
+        self.first_block = np.cumsum(blocks) - blocks
+        self.places = np.zeros((blocks.sum(), 64), np.uint64)
+        for k, codes in enumerate(held):
+            at = np.arange(len(codes))
+            np.bitwise_or.at(self.places, (self.first_block[k] + at // 64, codes & 63),
+                             np.uint64(1) << (at % 64).astype(np.uint64))
+
+    def _block_distances(self, rows: np.ndarray, item: np.ndarray, start: np.ndarray, number: int) -> np.ndarray:
+        """At most the edit distance between the items' blocks of this number and the passages from `start`."""
+        size = np.minimum(64, self.lengths[item] - 64 * number)
+        place, at, last = (self.first_block[item] + number) * 64, start + 64 * number, (size - 1).astype(np.uint64)
+        up, down, one = np.full(len(item), ~np.uint64(0)), np.zeros(len(item), np.uint64), np.uint64(1)
+        score, best, flat = size.copy(), size.copy(), self.places.ravel()
+        for step in range(int((size + 2 * self.limits[item]).max()) + 2):
+            match = flat[place + rows.take(at + step, mode="clip")]
+            diagonal = (((match & up) + up) ^ up) | match | down
+            plus, minus = down | ~(diagonal | up), up & diagonal
+            score += (plus >> last & one).view(np.int64) - (minus >> last & one).view(np.int64)
+            np.minimum(best, score, out=best)
+            plus, minus = plus << one, minus << one
+            up, down = minus | ~(diagonal | plus), plus & diagonal
+        return best
+
+    def _near(self, codes: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Numbers of the passages whose distances to the blocks of their item add up to no more than its limit."""
+        rows, left = (codes & 63).astype(np.int64), np.argsort(self.limits[item], kind="stable")
+        total, near, number = np.zeros(len(item), np.int64), [], 0
+        while len(left):
+            for i in range(0, len(left), BLOCKS_AT_ONCE):
+                part = left[i: i + BLOCKS_AT_ONCE]
+                total[part] += self._block_distances(rows, item[part], start[part], number)
+            left, number = left[total[left] <= self.limits[item[left]]], number + 1
+            done = self.lengths[item[left]] <= 64 * number
+            near.append(left[done])
+            left = left[~done]
+        return np.concatenate([np.zeros(0, np.int64), *near])
+
+    def _passages(self, codes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text numbers, items, and starts of passages that may hold the item with edits.
+
+        Offsets between a copy and its item differ by no more than the edits, so two neighbouring bands of
+        offsets, each one wider than that, hold all equal grams of a copy.
+        """
+        overlap = int((self.lengths + 2 * self.limits).max()) + 2
+        for at in range(0, len(codes), CHARACTERS_AT_ONCE):
+            position, item, offset = self.edited.matches(codes[at: at + CHARACTERS_AT_ONCE + overlap], STRIDE)
+            position += at
+            text = np.searchsorted(firsts, position, "right") - 1
+            band = (position - firsts[text] - offset + self.lengths[item]) // (self.limits[item] + 1)
+            keys, counts = np.unique((text * len(self.items) + item) << 32 | band, return_counts=True)
+            follows = np.append(keys[1:] == keys[:-1] + 1, False)[: len(keys)]
+            counts = counts + np.where(follows, np.roll(counts, -1), 0)
+            keys = keys[counts >= self.needed[(keys >> 32) % len(self.items)]]
+            text, item = np.divmod(keys >> 32, len(self.items))
+            start = firsts[text] + (keys & 0xFFFFFFFF) * (self.limits[item] + 1) - self.lengths[item]
+            near = self._near(codes, item, start)
+            yield from zip(text[near].tolist(), item[near].tolist(), start[near].tolist())
 
     def find(self, texts: list[bytes]) -> dict[tuple[int, int], int]:
         """Edit distances by (text number, item number) for every item found."""
-        data, hashes, starts, ends, numbers = hashed_words(texts)
-        if not self.index or not len(hashes):
-            return {}
-        words, firsts = _with_ends(hashes, numbers, len(texts))
-        counts = np.diff(firsts) - 1
-        word_at = np.cumsum(counts) - counts
-        windows = np.nonzero((np.arange(len(hashes)) - word_at[numbers]) % STRIDE == 0)[0]
-        places: set[tuple[int, int, int]] = set()
-        for size, keys in window_keys(words, windows + numbers[windows], self.repeats):
-            if size not in self.index:
-                continue
-            seen, known, item, offset = self.index[size]
-            for row in keys:
-                hit = np.nonzero(seen[row & np.uint64(len(seen) - 1)])[0]
-                low, high = np.searchsorted(known, row[hit], "left"), np.searchsorted(known, row[hit], "right")
-                for w, i, j in zip(windows[hit[high > low]], low[high > low], high[high > low]):
-                    places.update((int(numbers[w]), int(k), int(w - o)) for k, o in zip(item[i:j], offset[i:j]))
+        codes, firsts = characters(texts)
         found: dict[tuple[int, int], int] = {}
-        for text, k, word in sorted(places):
-            _, pattern, length = self.items[k]
-            limit = int(self.max_edits * len(pattern))
+        for text, k, start in self._passages(codes, firsts) if self.edited else ():
             if found.get((text, k)) == 0:
                 continue
-            slack = 2 + length // 8
-            first, end = word_at[text], word_at[text] + counts[text]
-            i, j = max(first, word - slack), min(end, word + length + slack)
-            passage = b" ".join(data[a:b].tobytes() for a, b in zip(starts[i:j], ends[i:j])).decode(errors="replace")
-            if (distance := edit_distance_within(pattern, passage)) <= limit:
+            limit = int(self.limits[k])
+            i, j = max(firsts[text], start), min(firsts[text + 1], start + int(self.lengths[k]) + 2 * limit + 2)
+            passage = codes[i:j].tobytes().decode("utf-32-le")
+            if (distance := edit_distance_within(self.items[k][1], passage)) <= limit:
                 found[text, k] = min(distance, found.get((text, k), distance))
         return found
 
 
-def _finders(benchmark: DataFrame, max_edits: float, recall: float, min_words: int) -> Iterator[LeakFinder]:
+def _finders(benchmark: DataFrame, max_edits: float, recall: float) -> Iterator[LeakFinder]:
     """A finder for each block of items. Blocks are dealt by hash, so each has a bounded expected size."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = math.ceil(items.count() / ITEMS_AT_ONCE)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield LeakFinder([tuple(r) for r in part.collect()], max_edits, recall, min_words)
+        yield LeakFinder([tuple(r) for r in part.collect()], max_edits, recall)
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, recall: float = 0.95,
-                    min_words: int = 8) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, recall: float = 0.95) -> DataFrame:
     """Documents that hold a benchmark item, in full and up to `max_edits` edits per character of it.
 
-    Letter case, punctuation and spacing are ignored. Windows of whole documents are compared with windows
-    of the items by hashes of an embedding that keeps few edits few; every match is then checked by exact
-    edit distance. `recall` is the chance that a single pair of aligned windows meets; most passages have
-    several. Items under `min_words` words are too short to tell a leak from chance and are passed over.
+    Letter case, ASCII punctuation and spacing are ignored. Passages that share enough grams of characters with
+    an item are checked by exact edit distance. `recall` is the chance that a copy with `max_edits` edits at
+    random places shares enough of them; fewer edits leave more. Items under `EDITABLE`
+    characters are passed over.
 
     Returns `doc_id`, `item_id`, `edits` and `similarity`, one row per row of `docs` and item found in it.
     Null texts hold nothing. Empty tables give an empty result. Extra columns are not read.
@@ -173,7 +213,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.
     schema = "doc_id long, item_id long, edits int, similarity double"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     result = docs.sparkSession.createDataFrame([], schema)
-    for finder in _finders(benchmark, max_edits, recall, min_words):
+    for finder in _finders(benchmark, max_edits, recall):
         shared = docs.sparkSession.sparkContext.broadcast(finder)
 
         def batches(parts: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -192,10 +232,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.
     return result
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, recall: float = 0.95,
-                  min_words: int = 8) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, recall: float = 0.95) -> DataFrame:
     """`docs` without the documents that `benchmark_leaks` reports."""
-    for finder in _finders(benchmark, max_edits, recall, min_words):
+    for finder in _finders(benchmark, max_edits, recall):
         shared = docs.sparkSession.sparkContext.broadcast(finder)
 
         def clean(parts: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

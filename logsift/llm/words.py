@@ -54,13 +54,3 @@ def text_groups(texts: Iterator[bytes]) -> Iterator[tuple[int, list[bytes]]]:
         size += len(text)
     if held:
         yield first, held
-
-
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of the texts joined by line feeds: `data`, and each word's `hash`, `start`, `end` and text number."""
-    data = WORD_BYTES[np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)]
-    inside = np.concatenate([[False], data != 0])
-    edges = np.nonzero(inside[1:] != inside[:-1])[0]
-    starts, ends = edges[::2], edges[1::2]
-    limits = np.cumsum([len(t) + 1 for t in texts])
-    return data, stretch_hashes(prefix_sums(data), starts, ends), starts, ends, np.searchsorted(limits, starts, "right")

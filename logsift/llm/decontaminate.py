@@ -16,13 +16,15 @@ from logsift.llm.words import WORD_BYTES, text_groups
 
 #: Characters in a compared gram, and between the starts of two grams of a document. Items are indexed at every character.
 GRAM, STRIDE = 7, 2
-#: Characters from which an item is found with edits. A shorter one holds too few grams.
+#: Characters from which an item is found with edits. A shorter one holds too few grams and is found verbatim.
 EDITABLE = 32
 #: Items compared with all documents in one pass; more items take more passes.
 ITEMS_AT_ONCE = 5_000
 #: Characters of documents, and blocks of items, compared at a time.
 CHARACTERS_AT_ONCE, BLOCKS_AT_ONCE = 1 << 20, 4096
 _SPACE = 32
+#: Scripts from this code point on, beginning with Thai, mostly write words without spaces.
+_UNSPACED = 0x0E00
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
@@ -113,13 +115,20 @@ class LeakFinder:
         self.limits = (self.lengths * max_edits).astype(np.int64)
         self.needed = np.array([least_matches(n, max_edits, recall) for n in self.lengths.tolist()], np.int64)
         bits = min(24, max(16, int(self.lengths.sum()).bit_length() + 4))
-        edited = np.nonzero(self.lengths >= EDITABLE)[0].tolist()
+        sizes: dict[int, list[int]] = {}
+        for k, n in enumerate(self.lengths.tolist()):
+            sizes.setdefault(0 if n >= EDITABLE else min(n, GRAM), []).append(k)
+        edited = sizes.pop(0, [])
         self.edited = _GramIndex(GRAM, [_grams(held[k], GRAM, 1, bits) for k in edited], edited, bits) if edited else None
+        self.verbatim = [_GramIndex(size, [_grams(held[k], size, 1, bits)[:1] for k in short], short, bits)
+                         for size, short in sizes.items()]
+        self.short = np.zeros((len(held), EDITABLE), np.uint32)
         # For each 64 characters of an item, the places of each character. Some characters share one of 64 rows.
         blocks = -(-self.lengths // 64)
         self.first_block = np.cumsum(blocks) - blocks
         self.places = np.zeros((blocks.sum(), 64), np.uint64)
         for k, codes in enumerate(held):
+            self.short[k, : len(codes)] = codes[:EDITABLE]
             at = np.arange(len(codes))
             np.bitwise_or.at(self.places, (self.first_block[k] + at // 64, codes & 63),
                              np.uint64(1) << (at % 64).astype(np.uint64))
@@ -175,10 +184,24 @@ class LeakFinder:
             near = self._near(codes, item, start)
             yield from zip(text[near].tolist(), item[near].tolist(), start[near].tolist())
 
+    def _copies(self, codes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Text numbers and items of the short items that stand in the texts verbatim and as whole words."""
+        for index in self.verbatim:
+            position, item, _ = index.matches(codes, 1)
+            text = np.searchsorted(firsts, position, "right") - 1
+            end = position + self.lengths[item]
+            same = end <= firsts[text + 1]
+            for i in range(EDITABLE):
+                same &= (self.lengths[item] <= i) | (codes.take(position + i, mode="clip") == self.short[item, i])
+            inside = (codes != _SPACE) & (codes < _UNSPACED)
+            for edge in (position, end):
+                same &= ~(inside.take(edge - 1, mode="clip") & inside.take(edge, mode="clip"))
+            yield from zip(text[same].tolist(), item[same].tolist())
+
     def find(self, texts: list[bytes]) -> dict[tuple[int, int], int]:
         """Edit distances by (text number, item number) for every item found."""
         codes, firsts = characters(texts)
-        found: dict[tuple[int, int], int] = {}
+        found = dict.fromkeys(self._copies(codes, firsts), 0)
         for text, k, start in self._passages(codes, firsts) if self.edited else ():
             if found.get((text, k)) == 0:
                 continue
@@ -204,8 +227,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.
 
     Letter case, ASCII punctuation and spacing are ignored. Passages that share enough grams of characters with
     an item are checked by exact edit distance. `recall` is the chance that a copy with `max_edits` edits at
-    random places shares enough of them; fewer edits leave more. Items under `EDITABLE`
-    characters are passed over.
+    random places shares enough of them; fewer edits leave more. An item under `EDITABLE` characters is found
+    verbatim only, as whole words; however short it is, none is passed over.
 
     Returns `doc_id`, `item_id`, `edits` and `similarity`, one row per row of `docs` and item found in it.
     Null texts hold nothing. Empty tables give an empty result. Extra columns are not read.

@@ -15,7 +15,8 @@ from logsift.llm.words import WORD_BYTES, text_groups
 
 #: Hash buckets for letter triples.
 BUCKETS = 1 << 15
-#: Labelled documents that the letter statistics are taken from, as an expected number.
+#: Documents of each declared language that its letter statistics are taken from, as an expected number. A language
+#: with fewer gives all of them.
 TRAINING_DOCS = 8000
 #: Triples of a text count as at most this many independent observations, since neighbours repeat evidence.
 EVIDENCE = 60.0
@@ -61,13 +62,13 @@ def letter_statistics(docs: DataFrame, text: str, declared: Column,
                       training_docs: int = TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages and the log likelihood of each letter triple in them (last row: no language).
 
-    Taken from a random sample of the documents that declare a language, about `training_docs` of them.
-    Where none does, the only language is `und`, and any letters speak for it.
+    Every language that a document with letters declares is known, however rare. Its statistics are taken from
+    all its documents, or from a random sample of about `training_docs` if it has more. Where no document
+    declares one, the only language is `und`, and any letters speak for it.
     """
     labelled = docs.select(F.lower(F.trim(declared)).alias("lang"), F.col(text).alias("text"),
-                           F.xxhash64(id_key(), text_key(text)).alias("draw")).where("lang rlike '^[a-z]{2,3}$'")
-    known = labelled.select("lang").count()
-    share = min(1.0, training_docs / max(1, known))
+                           F.xxhash64(id_key(), text_key(text)).alias("draw")).where("lang rlike '^[a-z]{2,3}$' and text != ''")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -80,7 +81,8 @@ def letter_statistics(docs: DataFrame, text: str, declared: Column,
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used, pa.int32()),
                                               pa.array(counts[used], pa.int64())], ["lang", "bucket", "n"])
 
-    sample = labelled.where((F.col("draw") / 2.0**63 + 1) / 2 <= share).select("lang", "text")
+    sample = (labelled.join(F.broadcast(sizes), "lang")
+              .where((F.col("draw") / 2.0**63 + 1) / 2 <= F.lit(training_docs) / F.col("docs")).select("lang", "text"))
     rows = (sample.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n"))
             .collect())
     if not rows:

@@ -18,8 +18,10 @@ LIST_SIZE, MAX_LISTS = 512, 1 << 14
 SAMPLED_PER_LIST = 32
 #: A vector joins every list whose centroid is at most this many times as far as its nearest one.
 BOUNDARY_RATIO, MAX_COPIES = 1.10, 4
-#: A query reads every list whose centroid is at most this many times as far as its nearest one.
-SEARCH_RATIO, MAX_READ = 1.35, 48
+#: Share of the true neighbours of sampled queries that the lists read must hold, and the fewest lists read.
+RECALL, LEAST_READ = 0.95, 48
+#: Queries compared with all vectors to find how many lists to read.
+TRIALS = 200
 #: Vectors and queries that meet in one task at a time; longer lists are dealt to several.
 PIECE = 8192
 
@@ -91,14 +93,25 @@ class CentroidGraph:
         return held[:, :wanted], np.sqrt(np.maximum(0.0, 2 - 2 * cosines[:, :wanted].astype(np.float64)))
 
 
-def _lists_of(vectors: DataFrame, graph, ratio: float, most: int) -> DataFrame:
-    """`id`, `vector` and `list`, one row for each list whose centroid is near enough."""
+def _joined(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that unit vectors join, and which of these places are taken."""
+    lists, far = graph.search(vectors, MAX_COPIES)
+    return lists, np.isfinite(far) & (far <= far[:, :1] * BOUNDARY_RATIO + 1e-6)
+
+
+def _read(graph: CentroidGraph, vectors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `wanted` nearest lists of unit vectors, nearest first, found among all."""
+    lists = np.argsort(-(vectors.astype(np.float32) @ graph.centroids.T), axis=1, kind="stable")[:, :wanted]
+    return lists, np.ones(lists.shape, bool)
+
+
+def _lists_of(vectors: DataFrame, graph, choose) -> DataFrame:
+    """`id`, `vector` and `list`, one row for each list that `choose` gives."""
     def assign(parts):
         for part in parts:
             for at in range(0, len(part), 512):
                 rows = part.iloc[at: at + 512]
-                lists, far = graph.value.search(_unit(np.stack(rows["vector"]).astype(np.float64)), most)
-                near = np.isfinite(far) & (far <= far[:, :1] * ratio + 1e-6)
+                lists, near = choose(graph.value, _unit(np.stack(rows["vector"]).astype(np.float64)))
                 i, j = np.nonzero(near)
                 yield pd.DataFrame({"id": rows["id"].to_numpy()[i], "vector": rows["vector"].to_numpy()[i],
                                     "list": lists[i, j]})
@@ -106,12 +119,46 @@ def _lists_of(vectors: DataFrame, graph, ratio: float, most: int) -> DataFrame:
     return vectors.mapInPandas(assign, "id long, vector array<double>, list int")
 
 
+def lists_to_read(base: DataFrame, asked: DataFrame, graph: CentroidGraph, k: int) -> int:
+    """How many lists hold `RECALL` of the `k` true neighbours of sampled queries, which all vectors are compared with."""
+    if len(graph.centroids) <= LEAST_READ:
+        return LEAST_READ
+    trials = asked.orderBy(F.xxhash64("id", F.lit(2)), "id").limit(TRIALS).collect()
+    if not trials:
+        return LEAST_READ
+    own, queries = np.array([r.id for r in trials]), _unit(np.array([r.vector for r in trials]))
+
+    def nearest(parts):
+        for part in parts:
+            part = part.drop_duplicates("id")
+            if len(part):
+                scores = queries @ _unit(np.stack(part["vector"]).astype(np.float64)).T
+                scores[own[:, None] == part["id"].to_numpy()] = -np.inf
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                top = np.take_along_axis(scores, best, 1)
+                i, j = np.nonzero(np.isfinite(top))
+                yield pd.DataFrame({"trial": i, "id": part["id"].to_numpy()[best[i, j]], "score": top[i, j],
+                                    "vector": part["vector"].to_numpy()[best[i, j]]})
+
+    order = Window.partitionBy("trial").orderBy(F.desc("score"), "id")
+    found = (base.mapInPandas(nearest, "trial int, id long, score double, vector array<double>")
+             .dropDuplicates(["trial", "id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+             .select("trial", "vector").collect())
+    if not found:
+        return LEAST_READ
+    places = np.argsort(_read(graph, queries, len(graph.centroids))[0], axis=1)
+    lists, taken = _joined(graph, _unit(np.array([r.vector for r in found])))
+    needed = np.where(taken, places[np.array([r.trial for r in found])[:, None], lists], len(graph.centroids)).min(axis=1)
+    return max(LEAST_READ, int(np.quantile(needed, RECALL, method="higher")) + 1)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id",
                        embedding: str = "embedding") -> DataFrame:
     """The `k` nearest vectors of each query by cosine, found in the posting lists around it.
 
     All vectors are indexed. Lists come from a random sample cut into equal parts; vectors near a boundary
-    stand in several lists. A query reads the lists whose centroids are nearly as close as the closest one.
+    stand in several lists. A query reads as many of its nearest lists as hold `RECALL` of the true neighbours of
+    a sample of queries, so recall does not fall as the table grows.
     Long lists, such as those of very common vectors, are dealt to several tasks. Cosines are exact, in
     double precision on the vectors as given.
 
@@ -135,10 +182,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     # One of each set of equal vectors, so that a very common one doesn't take over the sample.
     sample = (base.where((F.xxhash64("vector", F.lit(1)) / 2.0**63 + 1) / 2 <= share).select("vector").distinct().collect())
     sample = np.array([r[0] for r in sample]) if sample else np.array([base.select("vector").first()[0]])
-    graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(_unit(sample), lists)))
+    centroids = CentroidGraph(balanced_centroids(_unit(sample), lists))
+    graph, wide = spark.sparkContext.broadcast(centroids), lists_to_read(base, asked, centroids, k)
 
-    postings = stored(_lists_of(base, graph, BOUNDARY_RATIO, MAX_COPIES), "postings")
-    reads = stored(_lists_of(asked, graph, SEARCH_RATIO, MAX_READ), "reads")
+    postings = stored(_lists_of(base, graph, _joined), "postings")
+    reads = stored(_lists_of(asked, graph, lambda held, rows: _read(held, rows, wide)), "reads")
 
     def pieces(df: DataFrame) -> Column:
         """How many tasks each list is dealt to; at most `MAX_LISTS` counts."""

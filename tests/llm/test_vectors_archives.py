@@ -41,6 +41,19 @@ def test_neighbours_against_all_pairs(spark):
     assert [v for v, _ in found[40]] == [0, 5, 10, 15, 20]  # equal vectors: the smallest ids
 
 
+def test_recall_where_lists_far_outnumber_those_read_at_least(spark, monkeypatch):
+    monkeypatch.setattr("logsift.llm.neighbours.LIST_SIZE", 32)
+    data = np.random.default_rng(5).normal(size=(20_000, 32))  # made up, without clusters
+    df = spark.createDataFrame(list(enumerate(data.tolist())), "vec_id bigint, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest_neighbours(df, df.where("vec_id % 100 = 0")).collect():
+        found[r.query_id].add(r.vec_id)
+    unit, hits = data / np.linalg.norm(data, axis=1, keepdims=True), 0
+    for query in range(0, len(data), 100):
+        hits += len(found[query] & set(np.argsort(-(unit @ unit[query]))[1:6].tolist()))
+    assert hits >= 0.9 * 5 * 200, hits
+
+
 def test_few_or_no_vectors(spark):
     _, df = _vectors(spark, n=5)
     assert nearest_neighbours(df.where("vec_id < 3"), df.where("vec_id = 1")).count() == 2

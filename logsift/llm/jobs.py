@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import (decontaminate, language, licenses, lines, mixing, neighbours, repeats, shards, simhash,
-                          warc)
+from logsift.llm import (decontaminate, language, licenses, lines, minhash, mixing, neighbours, repeats, shards,
+                          simhash, warc)
 from logsift.sources.tables import read_table
 
 
@@ -69,3 +69,8 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored web pages, written to web archives and read back."""
     return warc.archived_pages(read_table(spark, data_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document whose word shingles are at least 85 % those of another one."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))

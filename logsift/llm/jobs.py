@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import (decontaminate, language, licenses, lines, minhash, mixing, neighbours, repeats, shards,
-                          simhash, warc)
+from logsift.llm import (decontaminate, language, licenses, lines, minhash, mixing, neighbours, repeats, search,
+                          shards, simhash, warc)
 from logsift.sources.tables import read_table
 
 
@@ -74,3 +74,8 @@ def archived_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document whose word shingles are at least 85 % those of another one."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item, by shared words."""
+    return search.ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

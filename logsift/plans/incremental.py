@@ -28,6 +28,11 @@ def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def only_days(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of `table` for the days that `batch` holds. The scan reads no other partition."""
+    return table.where(F.col("path_day").isin([r[0] for r in batch.select("path_day").distinct().collect()]))
+
+
 def overwrite_days(df: DataFrame, path: str) -> None:
     """Replace the days that `df` holds and leave all others untouched."""
     (df.repartition("path_day", F.pmod(F.xxhash64(*df.columns), F.lit(8))).write.mode("overwrite")
@@ -51,8 +56,7 @@ def merge_parsed_batch(spark: SparkSession, path: str, batch: DataFrame) -> Data
     day = F.coalesce(path_day("file_path").cast("string"), F.lit("none"))
     incoming = parse_records(batch).withColumnRenamed("shipped_at", "last_shipped_at").withColumn("path_day", day)
     incoming = cut_lineage(_latest(incoming.select(*KEY, *RECORD, "last_shipped_at", "path_day")))
-    touched = incoming.select("path_day").distinct()
-    current = read_days(spark, path, RECORDS_SCHEMA).join(touched, "path_day", "left_semi")
+    current = only_days(read_days(spark, path, RECORDS_SCHEMA), incoming)
     overwrite_days(cut_lineage(_latest(current.unionByName(incoming))), path)
     return spark.read.schema(RECORDS_SCHEMA).parquet(path)
 
@@ -66,8 +70,8 @@ def merge_daily_counts(spark: SparkSession, root: str, batch: DataFrame) -> Data
     """
     records = merge_parsed_batch(spark, f"{root}/records", batch)
     day = F.coalesce(path_day("file_path").cast("string"), F.lit("none"))
-    touched = batch.select(day.alias("path_day")).distinct()
-    counts = (with_day(records.join(touched, "path_day", "left_semi")).groupBy("day", "host", "level", "path_day")
+    touched = only_days(records, batch.select(day.alias("path_day")))
+    counts = (with_day(touched).groupBy("day", "host", "level", "path_day")
               .agg(F.count(F.lit(1)).alias("message_count")))
     read_days(spark, f"{root}/counts", COUNTS_SCHEMA)
     overwrite_days(counts, f"{root}/counts")

@@ -469,22 +469,17 @@ def stream_sliding_window_match_counts(spark: SparkSession, data_dir: str,
 def stream_error_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     from logsift.streaming import jobs as sj
-    return sj.run_append(spark, lambda r, end: sj.error_bursts(r, end, threshold),
+    return sj.run_append(spark, lambda records, ticks: sj.error_bursts(records, ticks, threshold),
                          _line_stream(spark, data_dir, max_files_per_trigger),
                          _stream_folders(spark, "stream-error-bursts"))
 
 
-def stream_thread_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30, lateness: str = "4 days",
+def stream_thread_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Activity sessions per host and thread.
-
-    A session is emitted once `lateness` has passed since its end. A shorter wait gives sessions sooner, but
-    lines that arrive later than that are lost to them.
-    """
+    """Activity sessions per host and thread, revised when late lines come."""
     from logsift.streaming import jobs as sj
-    return sj.run_append(spark, lambda r, end: sj.thread_sessions(r, end, gap_s, lateness),
-                         _line_stream(spark, data_dir, max_files_per_trigger),
-                         _stream_folders(spark, "stream-thread-sessions"), lateness=None, keep_value=True)
+    return sj.run_thread_sessions(spark, _line_stream(spark, data_dir, max_files_per_trigger),
+                                  _stream_folders(spark, "stream-thread-sessions"), gap_s)
 
 
 def stream_level_counts(spark: SparkSession, data_dir: str,

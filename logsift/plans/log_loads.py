@@ -29,10 +29,10 @@ def load_log_text(spark: SparkSession, log_text: str, tables: str, max_files_per
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("ignore").partitionBy("load").parquet(ledger)
     files = saved(log_files(spark, log_text), "log-files")
 
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    options = {"maxFileAge": "36500d"}
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    (text_blocks(reader, log_text).writeStream.option("checkpointLocation", f"{tables}/progress")
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    (text_blocks(spark, log_text, options).writeStream.option("checkpointLocation", f"{tables}/progress")
      .foreachBatch(lambda lines, load: _write_load(lines, load, tables)).trigger(availableNow=True).start()
      .awaitTermination())
 
@@ -72,7 +72,7 @@ def reconcile_collected(spark: SparkSession, log_text: str, delivered: DataFrame
     without being in the file. The missing and altered lines are written to
     `recollect_path` with their place and the file's text.
     """
-    source = with_line_numbers(saved(in_reading_order(text_blocks(spark.read, log_text)), "log-text"))
+    source = with_line_numbers(saved(in_reading_order(text_blocks(spark, log_text)), "log-text"))
     key, in_file, arrived = ["file_path", "line_no"], F.col("in_file"), F.col("arrived")
     both = source.select(*key, "value", F.lit(True).alias("in_file"), F.lit(False).alias("arrived")).unionByName(
         delivered.select(*key, "value", F.lit(False).alias("in_file"), F.lit(True).alias("arrived")))

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsift.sources.tables import is_log_file, literal_path, log_folders
+
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -26,17 +28,34 @@ def log_files(spark: SparkSession, root: str) -> DataFrame:
     Scans pass over empty files, so the names come from the file listing that
     Spark's driver makes for any scan of the folder.
     """
-    listed = spark.read.option("recursiveFileLookup", "true").text(root).inputFiles()
-    return spark.createDataFrame([(f,) for f in listed], "address string").select(path_below(root, "address").alias("file_path"))
+    listed = spark.read.option("recursiveFileLookup", "true").text(log_folders(spark, root)).inputFiles()
+    files = spark.createDataFrame([(f,) for f in listed], "address string").where(is_log_file("address"))
+    return files.select(path_below(root, "address").alias("file_path"))
+
+
+def _one_pattern(spark: SparkSession, root: str, folders: list[str]) -> str:
+    """A single path pattern for `root` and hidden folders below it, since a stream takes no list."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    top = literal_path(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path))
+    below = [folder[len(top):] for folder in folders]
+    if any("\\" in folder for folder in below):
+        raise ValueError(f"streams can't read hidden folders with pattern characters in their names: {below}")
+    return f"{top}{{,{','.join(below)}}}" if below else root
 
 
-def text_blocks(reader, root: str) -> DataFrame:
+def text_blocks(spark: SparkSession, root: str, stream: dict | None = None) -> DataFrame:
     """Lines below `root` with their file and the start of the block they were read in.
 
-    `reader` is `spark.read` or `spark.readStream`. Takes plain and gzip text and
-    all line ends; skips files whose names start with `_` or `.`.
+    With `stream`, the options of a file stream, they are streamed. Takes plain and
+    gzip text and all line ends; skips the files whose own names start with `_` or `.`.
     """
-    lines = reader.option("recursiveFileLookup", "true").text(root)
+    folders = log_folders(spark, root)
+    if stream is None:
+        lines = spark.read.option("recursiveFileLookup", "true").text(folders)
+    else:
+        reader = spark.readStream.options(recursiveFileLookup="true", **stream)
+        lines = reader.text(_one_pattern(spark, root, folders[1:]))
+    lines = lines.where(is_log_file())
     return lines.select(path_below(root).alias("file_path"), F.col("_metadata.file_block_start").alias("block"), "value")
 
 

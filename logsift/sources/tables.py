@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,12 +24,35 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(partitions)) if partitions else df
 
 
+def literal_path(path) -> str:
+    """A Hadoop path as a pattern that stands for nothing else."""
+    return re.sub(r"([\\\[\]{}*?,])", r"\\\1", path.toString())
+
+
+def log_folders(spark: SparkSession, path: str) -> list[str]:
+    """`path` and the folders below it whose names start with `_` or `.`, which scans of `path` pass over."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    found, level = [path], path.rstrip("/")
+    while True:
+        hidden = files.globStatus(hadoop.Path(f"{level}/[._]*")) or []
+        found += [literal_path(f.getPath()) for f in hidden if f.isDirectory()]
+        level += "/*"
+        if not len(files.globStatus(hadoop.Path(level)) or []):
+            return found
+
+
+def is_log_file(address: str = "_metadata.file_path") -> Column:
+    """Whether a file's own name starts with neither `_` nor `.`. What its folders are called makes no difference."""
+    return ~F.col(address).rlike("/[._][^/]*$")
+
+
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every log file under `path`: columns `file_path`, `value`.
 
     Reads plain and gzip text (gzip files are not split, one task each), takes
-    LF, CRLF and CR line ends, descends into sub-folders and skips files whose
-    names start with `_` or `.`, as Hadoop input formats do.
+    LF, CRLF and CR line ends, descends into sub-folders and skips the files
+    whose own names start with `_` or `.`.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path)
+    df = spark.read.option("recursiveFileLookup", "true").text(log_folders(spark, path)).where(is_log_file())
     return df.select(F.col("_metadata.file_path").alias("file_path"), "value")

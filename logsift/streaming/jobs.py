@@ -13,9 +13,10 @@ replayed after a failure replaces its own output.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import path_day, thread_name
@@ -53,26 +54,14 @@ class StreamFolders:
         return f"{self.root}/control"
 
 
-def event_records(lines: DataFrame, keep_value: bool = False) -> DataFrame:
+def event_records(lines: DataFrame) -> DataFrame:
     """Records of a line stream with `day`, `event_at` and `matched`."""
-    return with_event_time(with_match(parse_records(lines, keep_value=keep_value)))
+    return with_event_time(with_match(parse_records(lines)))
 
 
-def with_end_marker(records: DataFrame, end: EndOfInput | None) -> DataFrame:
-    """Add the end-of-input control stream; its rows carry only `event_at`."""
-    if end is None:
-        return records
-    return records.unionByName(end.stream(), allowMissingColumns=True)
-
-
-def real_events(watermarked: DataFrame) -> DataFrame:
-    """Drop end-of-input markers after the watermark has seen them.
-
-    The condition is on the event-time column on purpose: Catalyst pushes
-    other filters below the watermark operator, which would hide the marker
-    from it.
-    """
-    return watermarked.where(F.col("event_at") < F.lit(END_OF_INPUT_TIME))
+def arrivals(lines: DataFrame, end: EndOfInput) -> DataFrame:
+    """The arrival times of a line stream as `event_at`, and the end-of-input marker after them."""
+    return lines.select(F.col("shipped_at").alias("event_at")).unionByName(end.stream())
 
 
 def on_time(records: DataFrame, lateness: str) -> DataFrame:
@@ -80,13 +69,13 @@ def on_time(records: DataFrame, lateness: str) -> DataFrame:
     return records.where(F.col("event_at").isNotNull() & F.col("shipped_at").isNotNull() & arrived_in_time)
 
 
-def late_lines(records: DataFrame, end: EndOfInput | None, lateness: str, wait: str = "4 days") -> DataFrame:
+def late_lines(records: DataFrame, ticks: DataFrame, lateness: str, wait: str = "4 days") -> DataFrame:
     """Lines that are not counted: no usable event time, no arrival time, or no copy that came in time.
 
-    Each line is judged by its earliest arrival, so it is reported once the
-    watermark passes its event time by `wait`, when no earlier copy can come.
+    Each line is judged by its earliest arrival, so it is reported once lines
+    arrive `wait` after its event time, when no earlier copy can come.
     """
-    dated = watermarked(records.where(F.col("event_at").isNotNull()), end, wait)
+    dated = watermarked(records.where(F.col("event_at").isNotNull()), ticks, wait)
     lines = dated.groupBy(*KEY, "level", "event_at").agg(F.min("host").alias("host"), F.min("shipped_at").alias("shipped_at"))
     late = F.col("shipped_at").isNull() | (F.col("shipped_at") > F.col("event_at") + F.expr(f"INTERVAL {lateness}"))
     columns = ["host", *KEY, "shipped_at", "level", "event_at"]
@@ -95,102 +84,91 @@ def late_lines(records: DataFrame, end: EndOfInput | None, lateness: str, wait:
     return lines.where(late).select(*columns, reason.alias("reason")).unionByName(undated)
 
 
-def watermarked(records: DataFrame, end: EndOfInput | None, lateness: str) -> DataFrame:
-    """Apply the event-time watermark, with the end-of-input marker merged in first.
+def watermarked(records: DataFrame, ticks: DataFrame, lateness: str) -> DataFrame:
+    """Let arrival times, not the clocks inside the lines, say how far the stream has come.
 
-    Row filters belong before this step: after it, only the event-time
-    condition of `real_events` remains, so nothing can hide the marker.
+    Event times pass for complete once lines arrive more than `lateness` after
+    them. A host whose clock runs ahead would otherwise close the windows of all
+    others. So the records' own watermark lags by a century, and that of the
+    `ticks` (see `arrivals`), none of which are kept, takes its place. The
+    condition on the event time keeps them visible to the watermark: Catalyst
+    pushes other filters below it.
     """
-    return real_events(with_end_marker(records, end).withWatermark("event_at", lateness))
+    clock = ticks.withWatermark("event_at", f"{lateness} 1 second").where(F.col("event_at") > F.lit(END_OF_INPUT_TIME))
+    return clock.unionByName(records.withWatermark("event_at", "36500 days"), allowMissingColumns=True)
 
 
-def counted_records(records: DataFrame, end: EndOfInput | None, lateness: str) -> DataFrame:
-    """On-time records, one per line, under an event-time watermark of `lateness`."""
-    return watermarked(on_time(records, lateness), end, lateness).dropDuplicatesWithinWatermark(KEY)
+def counted_records(records: DataFrame, ticks: DataFrame, lateness: str) -> DataFrame:
+    """On-time records, one per line. State is kept for twice `lateness`."""
+    return watermarked(on_time(records, lateness), ticks, lateness).dropDuplicatesWithinWatermark(KEY)
 
 
-def minute_match_counts(records: DataFrame, end: EndOfInput | None = None, lateness: str = "2 hours") -> DataFrame:
+def minute_match_counts(records: DataFrame, ticks: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Matching on-time records per (minute window, level), emitted once each window closes."""
-    counted = counted_records(records.where(F.col("matched").isNotNull()), end, lateness)
+    counted = counted_records(records.where(F.col("matched").isNotNull()), ticks, lateness)
     out = counted.groupBy(F.window("event_at", "1 minute"), "level").agg(F.count(F.lit(1)).alias("message_count"))
     return out.select(F.col("window.start").alias("window_start"), "level", "message_count")
 
 
-def sliding_match_counts(records: DataFrame, end: EndOfInput | None = None, length: str = "5 minutes",
+def sliding_match_counts(records: DataFrame, ticks: DataFrame, length: str = "5 minutes",
                          step: str = "1 minute", lateness: str = "2 hours") -> DataFrame:
     """Matching on-time records per level over sliding event-time windows."""
-    counted = counted_records(records.where(F.col("matched").isNotNull()), end, lateness)
+    counted = counted_records(records.where(F.col("matched").isNotNull()), ticks, lateness)
     out = counted.groupBy(F.window("event_at", length, step), "level").agg(F.count(F.lit(1)).alias("message_count"))
     return out.select(F.col("window.start").alias("window_start"), "level", "message_count")
 
 
-def error_bursts(records: DataFrame, end: EndOfInput | None = None, threshold: int = 5,
+def error_bursts(records: DataFrame, ticks: DataFrame, threshold: int = 5,
                  lateness: str = "2 hours") -> DataFrame:
     """Host-minutes with at least `threshold` on-time ERROR records; each alert is emitted once."""
     errors = records.where((F.col("level") == "ERROR") & F.col("host").isNotNull())
-    counted = counted_records(errors, end, lateness)
+    counted = counted_records(errors, ticks, lateness)
     out = counted.groupBy("host", F.window("event_at", "1 minute")).agg(F.count(F.lit(1)).alias("error_count"))
     return out.where(F.col("error_count") >= threshold).select(
         "host", F.col("window.start").alias("window_start"), "error_count")
 
 
-def thread_sessions(records: DataFrame, end: EndOfInput | None = None, gap_s: int = 30,
-                    lateness: str = "4 days") -> DataFrame:
-    """Activity sessions per (host, thread): a gap of more than `gap_s` seconds starts a new one.
-
-    A session window of `gap_s` seconds plus one microsecond joins records
-    exactly `gap_s` apart and splits anything further apart. Sessions are
-    emitted once the watermark passes their end; `lateness` must cover the
-    latest arrivals for the sessions to be final.
-    """
-    df = records.where(F.col("host").isNotNull() & F.col("thread").isNotNull() & F.col("event_at").isNotNull())
-    df = watermarked(df, end, lateness).dropDuplicatesWithinWatermark(KEY)
-    sess = df.groupBy("host", "thread", F.session_window("event_at", f"{gap_s} seconds 1 microsecond")).agg(
-        F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
-        F.count(F.lit(1)).alias("record_count"))
-    return sess.select("host", "thread", "session_start", "session_end", "record_count")
-
-
-def with_thread(records: DataFrame) -> DataFrame:
-    return records.withColumn("thread", thread_name("value")).drop("value")
+# ---- running the jobs -----------------------------------------------------------------------
 
+@contextmanager
+def _latest_watermark_counts(spark: SparkSession):
+    """Queries started inside go by the furthest of their watermarks; a query keeps this for its restarts."""
+    name = "spark.sql.streaming.multipleWatermarkPolicy"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "max")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-# ---- running the jobs -----------------------------------------------------------------------
 
-def run_append(spark: SparkSession, build, lines: DataFrame, folders: StreamFolders,
-               lateness: str | None = "2 hours", keep_value: bool = False, bounded: bool = True,
-               side_output: bool = True) -> DataFrame:
+def run_append(spark: SparkSession, build, lines: DataFrame, folders: StreamFolders, lateness: str = "2 hours",
+               bounded: bool = True) -> DataFrame:
     """Run an event-time job into a parquet sink in append mode, plus the late-record side output.
 
-    `build(records, end) -> DataFrame` defines the aggregation. With `bounded`, the
+    `build(records, ticks) -> DataFrame` defines the aggregation. With `bounded`, the
     input is consumed to its end, then the end-of-input marker closes every
     window, and the emitted rows are returned. Restarting with the same
     folders resumes from the checkpoint without losing or repeating rows.
+    Lines should come in the order of their arrival times.
     """
     # The control source is always part of the plan, so a restarted query
     # sees the same sources as the run that wrote its checkpoint.
     end = EndOfInput(spark, folders.control)
-    records = event_records(lines, keep_value=keep_value)
-    if keep_value:
-        records = with_thread(records)
-
-    def start():
-        return (build(records, end).writeStream.outputMode("append").format("parquet")
-                .option("path", folders.output).option("checkpointLocation", folders.checkpoint)
-                .trigger(availableNow=True).start())
-
-    def start_side():
-        if not side_output or lateness is None:
-            return None
-        return (late_lines(records, end, lateness).writeStream.outputMode("append").format("parquet")
-                .option("path", folders.side_output).option("checkpointLocation", folders.side_checkpoint)
-                .trigger(availableNow=True).start())
+    records, ticks = event_records(lines), arrivals(lines, end)
+
+    def start(df: DataFrame, output: str, checkpoint: str):
+        return (df.writeStream.outputMode("append").format("parquet").option("path", output)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     # Both queries run at once and share the cluster; each has its own checkpoint.
     for closing in (False, True) if bounded else (False,):
         if closing:
             end.close()
-        for query in [q for q in (start(), start_side()) if q is not None]:
+        with _latest_watermark_counts(spark):
+            running = [start(build(records, ticks), folders.output, folders.checkpoint),
+                       start(late_lines(records, ticks, lateness), folders.side_output, folders.side_checkpoint)]
+        for query in running:
             query.awaitTermination()
     return spark.read.parquet(folders.output)
 
@@ -245,3 +223,53 @@ def run_line_dedupe(spark: SparkSession, lines: DataFrame, folders: StreamFolder
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return forwarded.parquet(output).select(*KEY, "host", "value", "shipped_at")
+
+
+SESSION_LINES = ("file_path string, line_no bigint, host string, thread string, event_at timestamp, batch_id bigint, "
+                 "hour string")
+SESSION_PARTS = "host string, thread string, first timestamp, last timestamp, record_count bigint, hour string"
+
+
+def _joined_sessions(parts: DataFrame, gap_s: int, *within: str) -> DataFrame:
+    """Join stretches of activity (`first`, `last`, `record_count`) of a thread that are at most `gap_s` seconds apart."""
+    order = Window.partitionBy("host", "thread", *within).orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first") > reached + F.expr(f"INTERVAL {gap_s} SECONDS"), F.lit(True))
+    return (parts.withColumn("opens", opens.cast("int")).withColumn("number", F.sum("opens").over(order))
+            .groupBy("host", "thread", *within, "number")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.sum("record_count").alias("record_count")).drop("number"))
+
+
+def run_thread_sessions(spark: SparkSession, lines: DataFrame, folders: StreamFolders, gap_s: int = 30) -> DataFrame:
+    """Activity sessions per host and thread: a gap of more than `gap_s` seconds starts a new one.
+
+    A session is in the result as soon as the batch with its last line is
+    through, and is revised when late lines come, however late. The lines of
+    each batch are kept by hour of their event time; a batch reads and replaces
+    only the hours it holds, and a replayed batch replaces its own lines.
+    Sessions that cross an hour are joined when the result is read.
+    """
+    kept, parts = f"{folders.output}/lines", f"{folders.output}/parts"
+    spark.createDataFrame([], SESSION_LINES).write.mode("ignore").partitionBy("batch_id", "hour").parquet(kept)
+    spark.createDataFrame([], SESSION_PARTS).write.mode("ignore").partitionBy("hour").parquet(parts)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        records = with_event_time(parse_records(batch, keep_value=True)).withColumn("thread", thread_name("value"))
+        (records.where("host is not null and thread is not null and event_at is not null")
+         .select(*KEY, "host", "thread", "event_at", F.date_format("event_at", "yyyy-MM-dd-HH").alias("hour"))
+         .dropDuplicates(KEY).hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour")
+         .parquet(f"{kept}/batch_id={batch_id}"))
+        stored = spark.read.schema(SESSION_LINES).parquet(kept).where(F.col("batch_id") <= batch_id)
+        hours = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("hour").distinct().collect()]
+        once = stored.where(F.col("hour").isin(hours)).dropDuplicates(KEY)
+        points = once.select("host", "thread", "hour", F.col("event_at").alias("first"), F.col("event_at").alias("last"),
+                             F.lit(1).cast("bigint").alias("record_count"))
+        (_joined_sessions(points, gap_s, "hour").hint("rebalance", "hour").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(parts))
+
+    (lines.writeStream.foreachBatch(update).option("checkpointLocation", folders.checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    sessions = _joined_sessions(spark.read.schema(SESSION_PARTS).parquet(parts), gap_s)
+    return sessions.select("host", "thread", F.col("first").alias("session_start"), F.col("last").alias("session_end"),
+                           "record_count")

@@ -7,9 +7,10 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
+from logsift.functions.columns import path_day
 from logsift.plans import incremental
 from logsift.plans.reference_sql import reference_sql
-from tests.helpers import rows, same_rows
+from tests.helpers import lines_df, rows, same_rows
 
 
 def _batches(spark, data_dir, n=3):
@@ -88,3 +89,15 @@ def test_a_later_copy_replaces_the_earlier_one_whole_and_other_days_stay(spark,
         assert sorted(rows(out.select("path_day", "level", "message"))) == [
             ("2026-10-01", "ERROR", "zzz"), ("2026-10-02", "INFO", "other day")]
     assert sorted(os.listdir(f"{table}/path_day=2026-10-02")) == untouched
+
+
+def test_a_batch_of_one_day_reads_one_day(spark, scratch_dir):
+    table = f"{scratch_dir}/records"
+    days = [lines_df(spark, ["10:00:00.000 [a] INFO - x"] * 2, path=f"/var/log/s/h/2026-10-0{d}/app.log") for d in (1, 2, 3)]
+    for batch in days:
+        incremental.merge_parsed_batch(spark, table, batch)
+    stored = incremental.read_days(spark, table, incremental.RECORDS_SCHEMA)
+    batch = days[1].select(path_day("file_path").cast("string").alias("path_day"))
+    plan = incremental.only_days(stored, batch)._jdf.queryExecution().executedPlan().toString()
+    assert "path_day" in plan.split("PartitionFilters: [")[1].split("]")[0] and "2026-10-02" in plan
+    assert "2026-10-01" not in plan

@@ -3,11 +3,13 @@
 import datetime
 import gzip
 import os
+import tempfile
 
 import pytest
 
 from logsift.plans import log_loads
 from logsift.sources.log_folders import in_reading_order, log_files, path_below, text_blocks, with_line_numbers
+from logsift.sources.tables import read_log_text
 from tests.helpers import lines_df, rows
 
 DAY = datetime.date(2026, 10, 1)
@@ -38,7 +40,7 @@ def test_line_numbers_over_many_blocks(spark, scratch_dir):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:
-        blocks = in_reading_order(text_blocks(spark.read, f"file:{scratch_dir}/")).cache()
+        blocks = in_reading_order(text_blocks(spark, f"file:{scratch_dir}/")).cache()
         assert blocks.select("file_path", "block").distinct().count() > 10
         got = {(r.file_path, r.line_no): r.value for r in with_line_numbers(blocks).collect()}
     finally:
@@ -75,6 +77,22 @@ def test_loads_take_each_file_once_and_survive_a_stop(spark, scratch_dir, monkey
     assert tables(spark, out) == ([(a, 1), (a, 3), (a, 4), (b, 2)], [(a, 2), (b, 1)])
 
 
+def test_only_a_files_own_name_hides_it(spark, scratch_dir):
+    shown = ["/.cache/y.log", "/_old/z.log", "/a/_b c/.d{1}/x.log", "/a/x.log", "/x.log"]
+    for path in [*shown, "/_metadata.log", "/_part=1.log", "/a/.x.swp", "/_old/_z.done"]:
+        put(scratch_dir, path, RECORD)
+    assert sorted(rows(log_files(spark, scratch_dir))) == [(p,) for p in shown]
+    assert sorted(r.file_path for r in text_blocks(spark, scratch_dir).collect()) == shown
+    assert read_log_text(spark, scratch_dir).count() == len(shown)
+    with pytest.raises(ValueError):
+        text_blocks(spark, scratch_dir, {})
+    shown.remove("/a/_b c/.d{1}/x.log")
+    os.rename(f"{scratch_dir}/a/_b c/.d{{1}}", f"{scratch_dir}/a/_b c/.d")
+    shown = sorted([*shown, "/a/_b c/.d/x.log"])
+    loaded = log_loads.load_log_text(spark, scratch_dir, f"{tempfile.mkdtemp()}/out")
+    assert sorted((r.file_path, r.line_count) for r in loaded.collect()) == [(p, 1) for p in shown]
+
+
 def test_missing_altered_and_surplus_lines(spark, scratch_dir):
     logs, out = f"{scratch_dir}/in", f"{scratch_dir}/recollect"
     put(logs, "/a.log", b"same\nlost\nchanged\nresent\n")

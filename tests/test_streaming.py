@@ -1,5 +1,6 @@
 """Streaming jobs fed slice by slice through a landing folder, restarted between slices."""
 
+import datetime
 import os
 
 import duckdb
@@ -7,11 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import path_day
 from logsift.plans.reference_sql import reference_sql
 from logsift.streaming import jobs as sj
 from logsift.streaming.sources import folder_stream
-from tests.helpers import same_rows
+from tests.helpers import lines_df, same_rows
 
 
 def _slices(spark, data_dir, n=3):
@@ -22,26 +22,6 @@ def _slices(spark, data_dir, n=3):
                           .drop("_r") for i in range(n)]
 
 
-def _day_slices(spark, data_dir, n=3):
-    """The lines in `n` slices of whole days of their file's date, as a shipper delivers finished files.
-
-    Lines whose path carries no date arrive with the first slice.
-    """
-    lines = spark.read.parquet(f"{data_dir}/log_lines.parquet")
-    day = path_day("file_path")
-    days = sorted(r[0] for r in lines.select(day.alias("d")).where("d IS NOT NULL").distinct().collect())
-    bounds = [days[len(days) * i // n] for i in range(1, n)]
-    parts = []
-    for i in range(n):
-        cond = F.lit(True)
-        if i > 0:
-            cond = cond & (day >= F.lit(bounds[i - 1]))
-        if i < n - 1:
-            cond = cond & ((day < F.lit(bounds[i])) | day.isNull())
-        parts.append(lines.where(cond).coalesce(1))
-    return lines.schema, parts
-
-
 def _expected(data_dir, name):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -49,27 +29,55 @@ def _expected(data_dir, name):
     return con.execute(reference_sql(name)).fetchall()
 
 
-@pytest.mark.parametrize("name,build", [
-    ("stream_minute_level_match_counts", sj.minute_match_counts),
-    ("stream_thread_sessions", sj.thread_sessions),
-])
-def test_append_jobs_survive_restarts(spark, mid_dir, scratch_dir, name, build):
-    sessions = name == "stream_thread_sessions"
-    # Counts judge lateness per record, so any arrival order works; sessions
-    # need arrival disorder within the watermark, as whole files of a day give.
-    schema, slices = (_day_slices if sessions else _slices)(spark, mid_dir)
+def _minute_counts(spark, lines, folders, bounded):
+    return sj.run_append(spark, sj.minute_match_counts, lines, folders, bounded=bounded)
+
+
+def _sessions(spark, lines, folders, bounded):
+    return sj.run_thread_sessions(spark, lines, folders)
+
+
+@pytest.mark.parametrize("name,run", [("stream_minute_level_match_counts", _minute_counts),
+                                      ("stream_thread_sessions", _sessions)])
+def test_jobs_survive_restarts(spark, mid_dir, scratch_dir, name, run):
+    schema, slices = _slices(spark, mid_dir)
     landing = os.path.join(scratch_dir, "landing")
     folders = sj.StreamFolders(os.path.join(scratch_dir, "job"))
     for i, part in enumerate(slices):
         part.write.mode("append").parquet(landing)
-        out = sj.run_append(spark, build, folder_stream(spark, landing, schema, max_files_per_trigger=1), folders,
-                            lateness=None if sessions else "2 hours", keep_value=sessions,
-                            bounded=(i == len(slices) - 1))
+        out = run(spark, folder_stream(spark, landing, schema, max_files_per_trigger=1), folders, i == len(slices) - 1)
     assert same_rows(out, _expected(mid_dir, name))
     # Running again over the same folders adds nothing.
-    again = sj.run_append(spark, build, folder_stream(spark, landing, schema), folders,
-                          lateness=None if sessions else "2 hours", keep_value=sessions)
-    assert same_rows(again, _expected(mid_dir, name))
+    assert same_rows(run(spark, folder_stream(spark, landing, schema), folders, True), _expected(mid_dir, name))
+
+
+@pytest.mark.parametrize("build", [sj.minute_match_counts, sj.sliding_match_counts, sj.error_bursts])
+def test_a_fast_clock_costs_no_other_host_its_lines(spark, scratch_dir, build):
+    """One host's clock is six hours ahead; its lines come first. All lines are on time."""
+    start = datetime.datetime(2026, 10, 1, 8)
+    landing, schema = os.path.join(scratch_dir, "landing"), None
+    for minute in range(2):
+        arrived = start + datetime.timedelta(minutes=minute)
+        for host, ahead in (("fast", 6), ("right", 0)):
+            text = f"{arrived + datetime.timedelta(hours=ahead):%H:%M:%S}.000 [a] ERROR - a{'ae1' * 5}"
+            part = lines_df(spark, [text] * 6, host, f"/var/log/s/{host}/2026-10-01/app.{minute}.log", arrived)
+            schema = part.schema
+            part.coalesce(1).write.mode("append").parquet(landing)
+    once, by_file = (sj.run_append(spark, build, folder_stream(spark, landing, schema, n), sj.StreamFolders(
+        os.path.join(scratch_dir, f"job-{n}"))) for n in (None, 1))
+    assert same_rows(once, by_file) and once.count() >= 4
+    assert spark.read.parquet(os.path.join(scratch_dir, "job-1", "late")).count() == 0
+
+
+def test_sessions_come_out_at_once_and_are_revised(spark, scratch_dir):
+    landing, folders = os.path.join(scratch_dir, "landing"), sj.StreamFolders(os.path.join(scratch_dir, "job"))
+    found = []
+    for number, clocks in enumerate([["09:59:50", "10:00:50"], ["12:00:00"], ["10:00:20", "10:00:20"]]):
+        part = lines_df(spark, [f"{c}.000 [a] INFO - x" for c in clocks], path=f"/var/log/s/h/2026-10-01/{number}.log")
+        part.coalesce(1).write.mode("append").parquet(landing)
+        found.append(sorted((r.session_start.hour, r.session_end.hour, r.record_count) for r in sj.run_thread_sessions(
+            spark, folder_stream(spark, landing, part.schema), folders).collect()))
+    assert found == [[(9, 9, 1), (10, 10, 1)], [(9, 9, 1), (10, 10, 1), (12, 12, 1)], [(9, 10, 4), (12, 12, 1)]]
 
 
 def test_dedupe_forwards_each_line_once_across_restarts(spark, mid_dir, scratch_dir):

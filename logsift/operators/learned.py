@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.patterns import DETECT_PATTERN
 from logsift.operators.parse import with_event_time
 
 log = logging.getLogger(__name__)
@@ -140,34 +139,4 @@ def host_minute_anomaly_scores(counts: DataFrame, threshold: float = 3.0) -> Dat
     return out.withColumn("is_anomalous", F.col("anomaly_score") > threshold)
 
 
-# Variable parts of a message, replaced in this order by a placeholder.
-TEMPLATE_MASKS = [
-    (DETECT_PATTERN, "<TOKENS>"),
-    (r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b", "<IP>"),
-    (r"\b[0-9a-f]{8,}\b", "<HEX>"),
-    (r"'[^']*'", "'<STR>'"),
-    (r"\b[A-Za-z]*\d[A-Za-z0-9]*\b", "<NUM>"),
-    (r"(?<!\S)(?![A-Za-z]*[.,:;]?(?!\S)|'?<[A-Z]+>'?[.,:;]?(?!\S))\S+", "<OTHER>"),
-    (r"<OTHER>(\s+<OTHER>)+", "<OTHER>"),
-    (r"\s+", " "),
-]
-
-
-def message_template(message) -> "F.Column":
-    """The message with variable parts masked: match runs, addresses, ids, quoted
-    values, numbers, and runs of anything else that is not a plain word."""
-    col = F.col(message) if isinstance(message, str) else message
-    for pattern, repl in TEMPLATE_MASKS:
-        col = F.regexp_replace(col, pattern, repl)
-    return F.trim(col)
-
-
-def template_counts(records: DataFrame) -> DataFrame:
-    """Records per (template, level), with a stable template id and one example message."""
-    df = records.select("level", "message", message_template("message").alias("template"))
-    out = df.groupBy("template", "level").agg(F.count(F.lit(1)).alias("record_count"),
-                                              F.min("message").alias("example"))
-    return out.select(F.xxhash64("template").alias("template_id"), "template", "level", "record_count", "example")
-
-
 TRAIN_BEFORE = _dt.datetime(2026, 10, 21, tzinfo=_dt.timezone.utc)

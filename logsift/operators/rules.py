@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import columns as C
@@ -96,3 +96,30 @@ def rule_interval_counts(records: DataFrame, rules_table: DataFrame, interval: i
     counts = rule_hits(binned, rules).groupBy("rule_id", "bin_start").agg(
         F.count(F.lit(1)).alias("message_count"))
     return counts.select("rule_id", C.clock_label("bin_start").alias("interval_start"), "message_count")
+
+
+def hits_in_force(records: DataFrame, rules_table: DataFrame) -> DataFrame:
+    """Per revision of each rule: when it was in force, and the records it applied to then.
+
+    A revision is in force from its `updated_at` until that of the next one of the same name, even if it is disabled
+    or doesn't compile and so has no hits. `records` have `event_at`. Each record meets only the revisions in force
+    when it was written, all in one scan.
+    """
+    following = F.lead("updated_at").over(Window.partitionBy("rule_name").orderBy("updated_at", "rule_id"))
+    revisions = rules_table.select("rule_id", "rule_name", F.col("updated_at").alias("in_force_from"),
+                                   following.alias("in_force_to"))
+    times = {r["rule_id"]: r for r in revisions.collect()}
+    hits = []
+    for rule in usable_rules(rules_table):
+        since, until = times[rule["rule_id"]]["in_force_from"], times[rule["rule_id"]]["in_force_to"]
+        in_force = F.col("event_at") >= F.lit(since)
+        if until is not None:
+            in_force = in_force & (F.col("event_at") < F.lit(until))
+        hits.append(F.when(in_force & _applies(rule), F.lit(rule["rule_id"]).cast("bigint")))
+    ids = F.array_compact(F.array(*hits).cast("array<bigint>"))
+    counts = records.select("event_at", F.explode(ids).alias("rule_id")).groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("record_count"), F.min("event_at").alias("first_hit_at"),
+        F.max("event_at").alias("last_hit_at"))
+    return revisions.join(counts, "rule_id", "left").select(
+        *revisions.columns, F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"), "first_hit_at",
+        "last_hit_at")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.patterns import EXCEPTION_PATTERN, LINE_PATTERN
 from logsift.operators.delivery import first_delivered
-from logsift.operators.parse import record_groups
+from logsift.operators.parse import record_groups, with_event_time
 
 KEY = ["file_path", "line_no"]
 
@@ -31,7 +31,7 @@ def lines_of_error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bu
     (file, bucket). `checkpoint` saves the parsed lines, which are read for
     both steps; without it they are parsed again.
     """
-    df = lines.select("*", F.inline(record_groups("value", line_pattern))).drop("clock")
+    df = lines.select("*", F.inline(record_groups("value", line_pattern)))
     df = df.withColumn("_bucket", F.floor(F.col("line_no") / F.lit(bucket_lines)))
     df = checkpoint(df) if checkpoint else df
 
@@ -73,6 +73,28 @@ def error_traces(lines: DataFrame, line_pattern: str = LINE_PATTERN, bucket_line
                       F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("trace"))
 
 
+def _named_class() -> Column:
+    return F.nullif(F.regexp_extract("value", EXCEPTION_PATTERN, 1), F.lit(""))
+
+
+def exceptions_first_seen(lines: DataFrame, checkpoint=None) -> DataFrame:
+    """Per exception class: time, host and place of the first ERROR record whose stack trace names it.
+
+    Each line is taken once, as first delivered. Traces without a time come after all others; ties go to the lesser
+    file and line.
+    """
+    owned = with_event_time(lines_of_error_traces(first_delivered(lines), checkpoint=checkpoint))
+    is_record = F.col("is_record")
+    traces = owned.groupBy("file_path", F.col("_owner.line").alias("line_no")).agg(
+        F.max(F.when(is_record, F.col("host"))).alias("host"),
+        F.max(F.when(is_record, F.col("event_at"))).alias("first_seen_at"),
+        F.collect_set(F.when(~is_record, _named_class())).alias("classes"))
+    place = ["first_seen_at", "file_path", "line_no", "host"]
+    first = F.min(F.struct(F.col("first_seen_at").isNull().alias("undated"), *place)).alias("first")
+    return traces.select(*place, F.explode("classes").alias("exception_class")).groupBy("exception_class").agg(
+        first).select("exception_class", "first.first_seen_at", "first.host", "first.file_path", "first.line_no")
+
+
 def exception_counts(lines: DataFrame, checkpoint=None) -> DataFrame:
     """Per exception class named in the stack traces of ERROR records: traces that name it, and their hosts.
 
@@ -80,7 +102,7 @@ def exception_counts(lines: DataFrame, checkpoint=None) -> DataFrame:
     class it names. Hosts are those of the ERROR records.
     """
     owned = lines_of_error_traces(first_delivered(lines), checkpoint=checkpoint)
-    named = F.when(~F.col("is_record"), F.nullif(F.regexp_extract("value", EXCEPTION_PATTERN, 1), F.lit("")))
+    named = F.when(~F.col("is_record"), _named_class())
     traces = owned.groupBy("file_path", "_owner.line").agg(
         F.max(F.when(F.col("is_record"), F.col("host"))).alias("host"), F.collect_set(named).alias("classes"))
     return traces.select("host", F.explode("classes").alias("exception_class")).groupBy("exception_class").agg(

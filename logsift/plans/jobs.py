@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators import (approximate, delivery, histogram, incidents, latency, matches, parse, ranking, rules,
-                               signatures, summaries, traces)
-from logsift.plans import workspace
+                               signatures, summaries, templates, traces, trends)
+from logsift.plans import archive, workspace
 from logsift.plans.reports import write_keyed_report, write_standard_reports
 from logsift.sources import sinks, staged
 from logsift.sources.tables import read_log_text, read_table, spread
@@ -379,6 +379,11 @@ def stack_trace_exception_counts(spark: SparkSession, data_dir: str) -> DataFram
     return traces.exception_counts(read_table(spark, data_dir, "collected_lines"), checkpoint=workspace.cut_lineage)
 
 
+def exception_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where each exception class first appeared in the collected lines, to date the start of a fault."""
+    return traces.exceptions_first_seen(read_table(spark, data_dir, "collected_lines"), checkpoint=workspace.cut_lineage)
+
+
 def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts whose clocks drift, from how far arrivals lag behind the stated times of the collected lines."""
     return delivery.host_clock_skew(read_table(spark, data_dir, "collected_lines"))
@@ -437,6 +442,26 @@ def rule_interval_counts(spark: SparkSession, data_dir: str, interval: int = 60)
                                       interval)
 
 
+def rule_hits_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit past alerts: what each revision of a detect rule hit while it was in force."""
+    records = parse.with_event_time(parse.parse_records(delivery.first_delivered(log_lines(spark, data_dir))))
+    return rules.hits_in_force(records, read_table(spark, data_dir, "detect_rules"))
+
+
+def rolling_week_match_trends(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Distinct matches and message lengths per level over the last `days` days, from one saved summary per day."""
+    path = workspace.new_folder(spark, "daily-summaries")
+    trends.save_summaries(path, log_lines(spark, data_dir))
+    return trends.rolling_trends(spark.read.schema(trends.SUMMARY).parquet(path), days)
+
+
+def search_log_archive(spark: SparkSession, data_dir: str, words=("caused", "StoreUnavailable")) -> DataFrame:
+    """Archive the lines with a word index, then find those that hold all words."""
+    path = workspace.new_folder(spark, "log-archive")
+    archive.add_lines(spark, path, log_lines(spark, data_dir), load=0)
+    return archive.search(spark, path, list(words))
+
+
 # ---- streaming ------------------------------------------------------------------------------
 
 def _stream_folders(spark: SparkSession, name: str):
@@ -518,4 +543,4 @@ def interval_count_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFra
 
 def message_template_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     from logsift.operators import learned
-    return learned.template_counts(log_records(spark, data_dir))
+    return templates.template_counts(log_records(spark, data_dir), checkpoint=workspace.cut_lineage)

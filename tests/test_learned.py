@@ -55,15 +55,3 @@ def test_an_injected_burst_is_the_only_anomaly(spark):
     found = learned.host_minute_anomaly_scores(counts).where("is_anomalous").collect()
     assert [r.minute_start.astimezone(UTC) if r.minute_start.tzinfo else r.minute_start.replace(tzinfo=UTC)
             for r in found] == [START + datetime.timedelta(minutes=60)]
-
-
-def test_messages_share_templates(spark, mid_dir):
-    templates = jobs.message_template_clustering(spark, mid_dir)
-    records = jobs.level_message_counts(spark, mid_dir)
-    assert templates.agg({"record_count": "sum"}).first()[0] == records.agg({"message_count": "sum"}).first()[0]
-    assert templates.count() * 4 < records.agg({"message_count": "sum"}).first()[0]
-
-
-def test_template_masks_leave_plain_words(spark):
-    df = spark.createDataFrame([("user bob logged in, id 42.",), ("junk ]{a;; %%x= (( end",)], "m string")
-    assert rows(df.select(learned.message_template("m"))) == [("user bob logged in, id <NUM>.",), ("junk <OTHER> end",)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 from statistics import NormalDist
 
 import numpy as np
@@ -16,12 +17,15 @@ from logsift.llm.words import WORD_BYTES, text_groups
 
 #: Characters in a compared gram, and between the starts of two grams of a document. Items are indexed at every character.
 GRAM, STRIDE = 7, 2
-#: Characters from which an item is found with edits. A shorter one holds too few grams and is found verbatim.
+#: Characters from which an item holds enough grams to count those that agree. A shorter one is cut into pieces, one
+#: more than it may have edits, so that some piece is left whole.
 EDITABLE = 32
 #: Items compared with all documents in one pass; more items take more passes.
-ITEMS_AT_ONCE = 5_000
+ITEMS_AT_ONCE = 20_000
 #: Characters of documents, and blocks of items, compared at a time.
 CHARACTERS_AT_ONCE, BLOCKS_AT_ONCE = 1 << 20, 4096
+#: The same for short items, whose pieces stand in many places.
+CHARACTERS_FOR_PIECES = 1 << 16
 _SPACE = 32
 #: Scripts from this code point on, beginning with Thai, mostly write words without spaces.
 _UNSPACED = 0x0E00
@@ -122,6 +126,13 @@ class LeakFinder:
         self.edited = _GramIndex(GRAM, [_grams(held[k], GRAM, 1, bits) for k in edited], edited, bits) if edited else None
         self.verbatim = [_GramIndex(size, [_grams(held[k], size, 1, bits)[:1] for k in short], short, bits)
                          for size, short in sizes.items()]
+        pieces: dict[int, list[int]] = {}
+        for short in sizes.values():
+            for k in short:
+                if self.limits[k]:
+                    pieces.setdefault(int(self.lengths[k] // (self.limits[k] + 1)), []).append(k)
+        self.pieces = [_GramIndex(size, [_grams(held[k], size, 1, bits)[::size][: self.limits[k] + 1] for k in short],
+                                  short, bits) for size, short in pieces.items()]
         self.short = np.zeros((len(held), EDITABLE), np.uint32)
         # For each 64 characters of an item, the places of each character. Some characters share one of 64 rows.
         blocks = -(-self.lengths // 64)
@@ -184,6 +195,24 @@ class LeakFinder:
             near = self._near(codes, item, start)
             yield from zip(text[near].tolist(), item[near].tolist(), start[near].tolist())
 
+    def _short_passages(self, codes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text numbers, short items, and starts of passages that hold a piece of the item and maybe the rest, edited."""
+        for index in self.pieces:
+            for at in range(0, len(codes), CHARACTERS_FOR_PIECES):
+                position, item, piece = index.matches(codes[at: at + CHARACTERS_FOR_PIECES + index.size - 1], 1)
+                text = np.searchsorted(firsts, position + at, "right") - 1
+                start = np.maximum(position + at - piece * index.size - self.limits[item], firsts[text])
+                text, item, start = np.unique(np.stack([text, item, start]), axis=1)
+                near = self._near(codes, item, start)
+                yield from zip(text[near].tolist(), item[near].tolist(), start[near].tolist())
+
+    def _pattern(self, k: int) -> str:
+        """The item's characters. A short one has to stand as whole words, so the spaces around it count too."""
+        text = self.items[k][1]
+        if len(text) >= EDITABLE:
+            return text
+        return " " * (ord(text[0]) < _UNSPACED) + text + " " * (ord(text[-1]) < _UNSPACED)
+
     def _copies(self, codes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int]]:
         """Text numbers and items of the short items that stand in the texts verbatim and as whole words."""
         for index in self.verbatim:
@@ -202,13 +231,14 @@ class LeakFinder:
         """Edit distances by (text number, item number) for every item found."""
         codes, firsts = characters(texts)
         found = dict.fromkeys(self._copies(codes, firsts), 0)
-        for text, k, start in self._passages(codes, firsts) if self.edited else ():
+        for text, k, start in chain(self._passages(codes, firsts) if self.edited else (),
+                                    self._short_passages(codes, firsts)):
             if found.get((text, k)) == 0:
                 continue
             limit = int(self.limits[k])
-            i, j = max(firsts[text], start), min(firsts[text + 1], start + int(self.lengths[k]) + 2 * limit + 2)
+            i, j = max(firsts[text], start - 1), min(firsts[text + 1] + 1, start + int(self.lengths[k]) + 2 * limit + 2)
             passage = codes[i:j].tobytes().decode("utf-32-le")
-            if (distance := edit_distance_within(self.items[k][1], passage)) <= limit:
+            if (distance := edit_distance_within(self._pattern(k), passage)) <= limit:
                 found[text, k] = min(distance, found.get((text, k), distance))
         return found
 

@@ -9,11 +9,11 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.rows import id_key, stored, text_key, utf8_texts
-from logsift.llm.words import prefix_sums, stretch_hashes
+from logsift.llm.rows import id_key, text_key, utf8_texts
 
 #: Sizes of difference covers to choose from; the cover of a prime q has q + 1 of q * q + q + 1 positions.
 PRIMES = (2, 3, 5, 7, 11, 13, 17, 19, 23)
@@ -36,23 +36,70 @@ def difference_cover(q: int) -> tuple[int, np.ndarray]:
     raise ValueError(f"{q} isn't a prime")
 
 
-def _names(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Names of the strings of `length` bytes at `starts`: equal strings share one."""
-    return stretch_hashes(prefix_sums(data), starts, starts + length).view(np.int64)
+def _names(text: bytes, starts: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
+    """128-bit hashes of the strings of `length` bytes at `starts`, in halves."""
+    digest = xxhash.xxh3_128_digest
+    halves = np.frombuffer(b"".join([digest(text[i: i + length]) for i in starts.tolist()]), np.int64).reshape(-1, 2)
+    return pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())
 
 
 def _repeated(named: DataFrame) -> DataFrame:
-    """The `id_key`, `text_key` and `position` of names that stand more than once."""
-    again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    return named.join(again, "name", "left_semi").select("id_key", "text_key", "position")
+    """The `id_key`, `text_key` and `position` of names that stand more than once.
 
-
-def _covered(positions: np.ndarray, before: int, after: int, end: int) -> list[tuple[int, int]]:
-    """The union of the stretches from `before` bytes ahead of each position to `after` bytes behind it."""
-    positions = np.unique(positions)
-    starts, ends = np.maximum(positions - before, 0), np.minimum(positions + after, end)
-    opens = np.concatenate(([True], starts[1:] > ends[:-1]))
-    return list(zip(starts[opens].tolist(), ends[np.append(opens[1:], True)].tolist()))
+    Names are sorted, not collected, so a task holds one batch and the row before it.
+    """
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, last = None, None  # the row before this batch, if it isn't out yet, and its name
+        for part in parts:
+            if not len(part):
+                continue
+            names = np.stack([part.column(0).to_numpy(), part.column(1).to_numpy()], axis=1)
+            same = np.concatenate([[last is not None and bool((names[0] == last).all())],
+                                   (names[1:] == names[:-1]).all(axis=1)])
+            if same[0] and waiting is not None:
+                yield waiting
+            again = same | np.append(same[1:], False)
+            places = part.select(["id_key", "text_key", "position"])
+            if again.any():
+                yield places.filter(pa.array(again))
+            waiting, last = None if again[-1] else places.slice(len(part) - 1), names[-1]
+
+    ordered = named.repartition("name", "check").sortWithinPartitions("name", "check")
+    return ordered.select("name", "check", "id_key", "text_key", "position").mapInArrow(
+        batches, "id_key long, text_key long, position int")
+
+
+def _spans(positions: DataFrame, before: int, after: int) -> DataFrame:
+    """The union of the stretches from `before` bytes ahead of each position to `after` bytes behind it, by document.
+
+    Positions are sorted and joined as they pass, so a document's list holds stretches only.
+    """
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id_key", "text_key", "start", "end"]
+        held = np.zeros((0, 4), np.int64)
+        for part in parts:
+            ids, texts, at = (c.to_numpy().astype(np.int64) for c in part.columns)
+            rows = np.concatenate([held, np.stack([ids, texts, np.maximum(at - before, 0), at + after], axis=1)])
+            if not len(rows):
+                continue
+            # Within a document, ends rise with starts.
+            opens = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1) | (rows[1:, 2] > rows[:-1, 3]))
+            first = np.nonzero(opens)[0]
+            joined = rows[first]
+            joined[:, 3] = rows[np.append(first[1:], len(rows)) - 1, 3]
+            held = joined[-1:]
+            yield pa.RecordBatch.from_arrays([pa.array(c.copy()) for c in joined[:-1].T], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c.copy()) for c in held.T], names)
+
+    key = ["id_key", "text_key"]
+    ordered = positions.repartition(*key).sortWithinPartitions(*key, "position").select(*key, "position")
+    spans = ordered.mapInArrow(batches, "id_key long, text_key long, start long, end long")
+    return spans.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("s")).select(
+        *key, F.col("s.start").alias("starts"), F.col("s.end").alias("ends"))
+
+
+def _lists(column: pa.Array) -> Iterator[list[int]]:
+    return (value.as_py() or [] for value in column)
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -73,12 +120,15 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     if part < 1:
         raise ValueError("strings must have at least 7 bytes")
     rows = docs.select(id_key().alias("id_key"), text_key().alias("text_key"), "text")
-    schema = "id_key long, text_key long, position int, name long"
+    schema = "id_key long, text_key long, position int, name long, check long"
 
-    def name_rows(ids, texts, number: int, positions: np.ndarray, names: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(names), ids[number])), pa.array(np.full(len(names), texts[number])),
-             pa.array(positions.astype(np.int32)), pa.array(names)], ["id_key", "text_key", "position", "name"])
+    def name_rows(ids, texts, number: int, text: bytes, at: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(at), 1 << 16):
+            some = at[i: i + (1 << 16)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(some), ids[number])), pa.array(np.full(len(some), texts[number])),
+                 pa.array(some.astype(np.int32)), *_names(text, some, size)],
+                ["id_key", "text_key", "position", "name", "check"])
 
     def sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
@@ -87,28 +137,26 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 if len(text) >= length:
                     at = (np.arange(0, len(text), period)[:, None] + cover).ravel()
                     at = at[at + part <= len(text)]
-                    yield name_rows(ids, texts, number, at, _names(np.frombuffer(text, np.uint8), at, part))
+                    yield from name_rows(ids, texts, number, text, at, part)
 
     def remaining(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
             ids, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for number, (text, picked) in enumerate(zip(utf8_texts(batch.column(2)), batch.column(3))):
-                near = _covered(picked.values.to_numpy(), period - 1, 1, len(text) - length + 1)
-                at = np.concatenate([np.arange(i, j) for i, j in near])
-                yield name_rows(ids, texts, number, at, _names(np.frombuffer(text, np.uint8), at, length))
-
-    def by_document(positions: DataFrame) -> DataFrame:
-        return positions.groupBy("id_key", "text_key").agg(F.collect_set("position").alias("positions"))
+            lists = map(_lists, batch.columns[3:])
+            for number, (text, starts, ends) in enumerate(zip(utf8_texts(batch.column(2)), *lists)):
+                last = len(text) - length + 1
+                at = np.concatenate([np.arange(i, min(j, last)) for i, j in zip(starts, ends)])
+                yield from name_rows(ids, texts, number, text, at, length)
 
-    picked = by_document(_repeated(stored(rows.mapInArrow(sample, schema), "sampled-strings")))
-    suspects = rows.join(picked, ["id_key", "text_key"]).select("id_key", "text_key", "text", "positions")
-    repeated = by_document(_repeated(stored(suspects.mapInArrow(remaining, schema), "strings")))
+    picked = _spans(_repeated(rows.mapInArrow(sample, schema)), period - 1, 1)
+    suspects = rows.join(picked, ["id_key", "text_key"]).select("id_key", "text_key", "text", "starts", "ends")
+    repeated = _spans(_repeated(suspects.mapInArrow(remaining, schema)), 0, length)
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
             out = []
-            for text, found in zip(utf8_texts(batch.column(1)), batch.column(2)):
-                spans = _covered(found.values.to_numpy(), 0, length, len(text)) if found.is_valid else []
+            for text, *spans in zip(utf8_texts(batch.column(1)), *map(_lists, batch.columns[2:])):
+                spans = list(zip(*spans))
                 ends = [0, *[at for span in spans for at in span], len(text)]
                 kept = b"".join(text[i:j] for i, j in zip(ends[::2], ends[1::2]))
                 out.append((len(text), len(text) - len(kept), len(spans), kept, hashlib.sha256(kept).hexdigest()))
@@ -119,5 +167,5 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", id_key().alias("id_key"),
                         text_key().alias("text_key"))
-    return keyed.join(repeated, ["id_key", "text_key"], "left").select("doc_id", "text", "positions").mapInArrow(
+    return keyed.join(repeated, ["id_key", "text_key"], "left").select("doc_id", "text", "starts", "ends").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

@@ -218,7 +218,7 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     table gives an empty result. Extra columns are not read.
     """
     spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "archives")
-    names = write_archives(pages, folder).distinct()
+    names = write_archives(pages, folder)
     written = new_folder(spark, "archive-names")
     names.write.parquet(written)
     _store(folder)  # exists even if there are no pages

@@ -140,7 +140,13 @@ def _compared(contexts: DataFrame, length: int) -> DataFrame:
         places, named = strings(held)
         order = np.lexsort(named.T)
         same = (named[order[1:]] == named[order[:-1]]).all(axis=1)
-        return rows(places[order[np.append(same, False) | np.append(False, same)]])
+        found = np.sort(order[np.append(same, False) | np.append(False, same)])
+        # Strings that start side by side give one span.
+        runs = places[found]
+        first = np.nonzero(np.append(True, (runs[1:, :2] != runs[:-1, :2]).any(axis=1) | (np.diff(runs[:, 2]) != 1)))[0]
+        spans = runs[first] if len(runs) else runs
+        spans[:, 3] = runs[np.append(first[1:], len(runs)) - 1, 3] if len(runs) else 0
+        return rows(spans)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, name, common, previous = [], 0, None, False, None

@@ -507,6 +507,15 @@ def stream_thread_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30,
                                   _stream_folders(spark, "stream-thread-sessions"), gap_s)
 
 
+def stream_quiet_host_alerts(spark: SparkSession, data_dir: str, quiet_s: int = 600,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Dead hosts and broken collectors: silences of more than `quiet_s` seconds in the arrivals of each host."""
+    from logsift.streaming import jobs as sj
+    from logsift.streaming.sources import table_stream
+    return sj.run_quiet_hosts(spark, table_stream(spark, data_dir, "collected_lines", max_files_per_trigger),
+                              _stream_folders(spark, "stream-quiet-hosts"), quiet_s)
+
+
 def stream_level_counts(spark: SparkSession, data_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     from logsift.streaming import jobs as sj

@@ -273,3 +273,31 @@ def run_thread_sessions(spark: SparkSession, lines: DataFrame, folders: StreamFo
     sessions = _joined_sessions(spark.read.schema(SESSION_PARTS).parquet(parts), gap_s)
     return sessions.select("host", "thread", F.col("first").alias("session_start"), F.col("last").alias("session_end"),
                            "record_count")
+
+
+def run_quiet_hosts(spark: SparkSession, lines: DataFrame, folders: StreamFolders, quiet_s: int = 600) -> DataFrame:
+    """Alerts for hosts from which nothing arrived for more than `quiet_s` seconds.
+
+    Any line with a host and an arrival time is a sign of life. An alert is in the result as soon as lines of other
+    hosts show that its host is silent, with an empty `resumed_at` until lines return. Each batch keeps only the
+    stretches in which a host was alive, under its own number, so a replayed batch changes nothing.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # No two lines of one bucket are further apart than a silence.
+        bucket = F.floor(F.unix_micros("shipped_at") / F.lit(quiet_s * 1_000_000))
+        alive = batch.where("host is not null and shipped_at is not null").groupBy("host", bucket).agg(
+            F.min("shipped_at").alias("first"), F.max("shipped_at").alias("last"),
+            F.count(F.lit(1)).alias("record_count")).withColumn("thread", F.lit(""))
+        _joined_sessions(alive, quiet_s).write.mode("overwrite").parquet(f"{folders.output}/batch_id={batch_id}")
+
+    schema = "host string, thread string, first timestamp, last timestamp, record_count bigint, batch_id bigint"
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("batch_id").parquet(folders.output)
+    (lines.writeStream.foreachBatch(update).option("checkpointLocation", folders.checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+    stretches = _joined_sessions(spark.read.schema(schema).parquet(folders.output), quiet_s)
+    latest = stretches.agg(F.max("last").alias("latest"))
+    alerts = stretches.select("host", F.col("last").alias("quiet_since"), F.lead("first").over(
+        Window.partitionBy("host").orderBy("first")).alias("resumed_at")).join(F.broadcast(latest))
+    silent = F.col("latest") > F.col("quiet_since") + F.expr(f"INTERVAL {quiet_s} SECONDS")
+    return alerts.where(F.col("resumed_at").isNotNull() | silent).drop("latest")

@@ -100,3 +100,28 @@ def test_level_totals_across_restarts(spark, mid_dir, scratch_dir):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW log_lines AS SELECT * FROM '{mid_dir}/log_lines.parquet'")
     assert same_rows(out, con.execute(reference_sql("level_counts")).fetchall())
+
+
+def _silences(lines, quiet=datetime.timedelta(minutes=10)):
+    """Alerts by a walk through each host's arrivals."""
+    seen = {}
+    for r in lines:
+        if r.host is not None and r.shipped_at is not None:
+            seen.setdefault(r.host, set()).add(r.shipped_at)
+    latest, out = max(t for times in seen.values() for t in times), []
+    for host, times in seen.items():
+        times = sorted(times)
+        out += [(host, a, b) for a, b in zip(times, times[1:]) if b - a > quiet]
+        out += [(host, times[-1], None)] * (latest - times[-1] > quiet)
+    return out
+
+
+def test_quiet_hosts_over_restarts(spark, mid_dir, scratch_dir):
+    lines = spark.read.parquet(f"{mid_dir}/collected_lines.parquet")
+    landing, folders = os.path.join(scratch_dir, "landing"), sj.StreamFolders(os.path.join(scratch_dir, "job"))
+    half = lines.where("line_no % 2 = 0")
+    for part, expected in ((half, half), (lines.where("line_no % 2 = 1"), lines), (lines.limit(100), lines)):
+        part.write.mode("append").parquet(landing)
+        got = sj.run_quiet_hosts(spark, folder_stream(spark, landing, lines.schema, 2), folders)
+        assert same_rows(got, _silences(expected.collect()))
+    assert got.where("resumed_at is null").count() > 0

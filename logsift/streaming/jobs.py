@@ -226,8 +226,8 @@ def run_line_dedupe(spark: SparkSession, lines: DataFrame, folders: StreamFolder
 
 
 SESSION_LINES = ("file_path string, line_no bigint, host string, thread string, event_at timestamp, batch_id bigint, "
-                 "hour string")
-SESSION_PARTS = "host string, thread string, first timestamp, last timestamp, record_count bigint, hour string"
+                 "period string")
+SESSION_PARTS = "host string, thread string, first timestamp, last timestamp, record_count bigint, period string"
 
 
 def _joined_sessions(parts: DataFrame, gap_s: int, *within: str) -> DataFrame:
@@ -241,32 +241,34 @@ def _joined_sessions(parts: DataFrame, gap_s: int, *within: str) -> DataFrame:
                  F.sum("record_count").alias("record_count")).drop("number"))
 
 
-def run_thread_sessions(spark: SparkSession, lines: DataFrame, folders: StreamFolders, gap_s: int = 30) -> DataFrame:
+def run_thread_sessions(spark: SparkSession, lines: DataFrame, folders: StreamFolders, gap_s: int = 30,
+                        period: str = "yyyy-MM-dd") -> DataFrame:
     """Activity sessions per host and thread: a gap of more than `gap_s` seconds starts a new one.
 
     A session is in the result as soon as the batch with its last line is
     through, and is revised when late lines come, however late. The lines of
-    each batch are kept by hour of their event time; a batch reads and replaces
-    only the hours it holds, and a replayed batch replaces its own lines.
-    Sessions that cross an hour are joined when the result is read.
+    each batch are kept by period of their event time; a batch reads and replaces
+    only the periods it holds, and a replayed batch replaces its own lines.
+    Sessions that cross periods are joined when the result is read. `period` is
+    a date format: days suit large batches, hours (`yyyy-MM-dd-HH`) small ones.
     """
     kept, parts = f"{folders.output}/lines", f"{folders.output}/parts"
-    spark.createDataFrame([], SESSION_LINES).write.mode("ignore").partitionBy("batch_id", "hour").parquet(kept)
-    spark.createDataFrame([], SESSION_PARTS).write.mode("ignore").partitionBy("hour").parquet(parts)
+    spark.createDataFrame([], SESSION_LINES).write.mode("ignore").partitionBy("batch_id", "period").parquet(kept)
+    spark.createDataFrame([], SESSION_PARTS).write.mode("ignore").partitionBy("period").parquet(parts)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         records = with_event_time(parse_records(batch, keep_value=True)).withColumn("thread", thread_name("value"))
         (records.where("host is not null and thread is not null and event_at is not null")
-         .select(*KEY, "host", "thread", "event_at", F.date_format("event_at", "yyyy-MM-dd-HH").alias("hour"))
-         .dropDuplicates(KEY).hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour")
+         .select(*KEY, "host", "thread", "event_at", F.date_format("event_at", period).alias("period"))
+         .dropDuplicates(KEY).hint("rebalance", "period").write.mode("overwrite").partitionBy("period")
          .parquet(f"{kept}/batch_id={batch_id}"))
         stored = spark.read.schema(SESSION_LINES).parquet(kept).where(F.col("batch_id") <= batch_id)
-        hours = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("hour").distinct().collect()]
-        once = stored.where(F.col("hour").isin(hours)).dropDuplicates(KEY)
-        points = once.select("host", "thread", "hour", F.col("event_at").alias("first"), F.col("event_at").alias("last"),
+        periods = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("period").distinct().collect()]
+        once = stored.where(F.col("period").isin(periods)).dropDuplicates(KEY)
+        points = once.select("host", "thread", "period", F.col("event_at").alias("first"), F.col("event_at").alias("last"),
                              F.lit(1).cast("bigint").alias("record_count"))
-        (_joined_sessions(points, gap_s, "hour").hint("rebalance", "hour").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(parts))
+        (_joined_sessions(points, gap_s, "period").hint("rebalance", "period").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(parts))
 
     (lines.writeStream.foreachBatch(update).option("checkpointLocation", folders.checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

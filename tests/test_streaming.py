@@ -76,7 +76,7 @@ def test_sessions_come_out_at_once_and_are_revised(spark, scratch_dir):
         part = lines_df(spark, [f"{c}.000 [a] INFO - x" for c in clocks], path=f"/var/log/s/h/2026-10-01/{number}.log")
         part.coalesce(1).write.mode("append").parquet(landing)
         found.append(sorted((r.session_start.hour, r.session_end.hour, r.record_count) for r in sj.run_thread_sessions(
-            spark, folder_stream(spark, landing, part.schema), folders).collect()))
+            spark, folder_stream(spark, landing, part.schema), folders, period="yyyy-MM-dd-HH").collect()))
     assert found == [[(9, 9, 1), (10, 10, 1)], [(9, 9, 1), (10, 10, 1), (12, 12, 1)], [(9, 10, 4), (12, 12, 1)]]
 
 

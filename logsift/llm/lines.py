@@ -52,17 +52,75 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _runs(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key hashes of a sorted partition, the start of each run of equal ones, and the documents in each run."""
+    """Key hashes of sorted rows, the start of each run of equal ones, and the documents in each run."""
     keys = np.stack([part["high"].to_numpy(), part["low"].to_numpy()], axis=1)
     starts = np.concatenate(([0], np.nonzero((keys[1:] != keys[:-1]).any(axis=1))[0] + 1))
     return keys, starts, np.add.reduceat(part["first"].to_numpy().astype(np.int64), starts)
 
 
+def _end_counts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first and the last key of a sorted partition and how many of its documents hold them."""
+    ends: list[list] = []
+    for part in parts:
+        if not len(part):
+            continue
+        keys, starts, counts = _runs(part)
+        for at in sorted({0, len(starts) - 1}):
+            key = keys[starts[at]].tolist()
+            if ends and ends[-1][1] == key:
+                ends[-1][2] += int(counts[at])
+            else:
+                ends[1:] = [[part["part_no"][0].as_py(), key, int(counts[at])]]
+    if ends:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([e[0] for e in ends], pa.int32()), pa.array([e[1][0] for e in ends], pa.int64()),
+             pa.array([e[1][1] for e in ends], pa.int64()), pa.array([e[2] for e in ends], pa.int64())],
+            ["part_no", "high", "low", "docs"])
+
+
+def _common_rows(parts: Iterator[pa.RecordBatch], min_docs: int, keep_first: bool, total: dict[tuple, int],
+                 first_part: dict[tuple, int]) -> Iterator[pa.RecordBatch]:
+    """The rows of a sorted partition whose keys are common, less each key's first occurrence if that stays.
+
+    Batches are read one after the other. Of the key still open at the end of one, only its count and first
+    place are carried over, and its rows as long as fewer than `min_docs` documents hold it. `total` and
+    `first_part` tell of the keys that other partitions may hold too.
+    """
+    place_of = ["id_key", "text_key", "position"]
+    held, open_key, open_docs, open_place = None, None, 0, None
+    for part in parts:
+        if not len(part):
+            continue
+        rows = pa.Table.from_batches([part])
+        if held is not None:
+            rows = pa.concat_tables([held, rows])
+        keys, starts, counts = _runs(rows)
+        places = np.stack([rows[c].to_numpy().astype(np.int64) for c in place_of])
+        firsts, spares = places[:, starts], np.full(len(starts), keep_first)
+        if tuple(keys[0].tolist()) == open_key:  # its earlier rows are decided
+            counts[0] += open_docs
+            firsts[:, 0] = open_place
+        open_key, open_docs, open_place = tuple(keys[-1].tolist()), int(counts[-1]), firsts[:, -1].copy()
+        for i in {0, len(starts) - 1}:
+            key = tuple(keys[starts[i]].tolist())
+            if key in total:
+                counts[i] = total[key]
+                spares[i] &= first_part[key] == part["part_no"][0].as_py()
+        run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+        drop = counts[run] >= min_docs
+        if keep_first:  # equal rows share the first occurrence
+            drop &= ~(spares[run] & (places == firsts[:, run]).all(axis=0))
+        yield from rows.select(place_of).filter(pa.array(drop)).combine_chunks().to_batches()
+        held = None
+        if counts[-1] < min_docs:
+            held, open_key = rows.slice(int(starts[-1])).combine_chunks(), None
+
+
 def keep_bitmaps(docs: DataFrame, min_docs: int = 2, keep_first: bool = True, min_chars: int = 1) -> DataFrame:
     """Which lines of each document stay when a line found in `min_docs` documents or more is removed.
 
     Line hashes are range-partitioned with document and position as secondary order, so a very common line
-    spreads over several partitions. Each partition is then read in order. Only its first and last key can
+    spreads over several partitions. Each partition is then read in order, one batch at a time. Only its first and last key can
     continue elsewhere; their counts, two for each partition, are added up on the driver and sent back.
     `keep_first` leaves each line's first occurrence in that order in place.
 
@@ -74,34 +132,13 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 2, keep_first: bool = True, mi
     ordered = cut_lineage(lines.repartitionByRange(*order).sortWithinPartitions(*order))
     ordered = ordered.withColumn("part_no", F.spark_partition_id())
 
-    def ends(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := [p for p in parts if len(p)]:
-            keys, starts, counts = _runs(part := pa.Table.from_batches(batches))
-            at = sorted({0, len(starts) - 1})
-            yield pa.RecordBatch.from_arrays(
-                [part["part_no"].combine_chunks()[: len(at)].cast(pa.int32()),
-                 pa.array(keys[starts[at], 0]), pa.array(keys[starts[at], 1]), pa.array(counts[at])],
-                ["part_no", "high", "low", "docs"])
-
     total, first_part = {}, {}
-    for part_no, high, low, n in sorted(ordered.mapInArrow(ends, "part_no int, high long, low long, docs long").collect()):
+    for part_no, high, low, n in sorted(ordered.mapInArrow(_end_counts, "part_no int, high long, low long, docs long").collect()):
         total[high, low] = total.get((high, low), 0) + n
         first_part.setdefault((high, low), part_no)
 
     def dropped(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := [p for p in parts if len(p)]:
-            keys, starts, counts = _runs(part := pa.Table.from_batches(batches))
-            part_no, spares = part["part_no"][0].as_py(), np.full(len(starts), keep_first)
-            for i in {0, len(starts) - 1}:
-                key = tuple(keys[starts[i]].tolist())
-                counts[i] = total[key]
-                spares[i] &= first_part[key] == part_no
-            run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
-            drop = counts[run] >= min_docs
-            if keep_first:  # equal rows share the first occurrence
-                place = np.stack([part[c].to_numpy().astype(np.int64) for c in order[2:]])
-                drop &= ~(spares[run] & (place == place[:, starts[run]]).all(axis=0))
-            yield from part.select(["id_key", "text_key", "position"]).filter(pa.array(drop)).to_batches()
+        return _common_rows(parts, min_docs, keep_first, total, first_part)
 
     positions = ordered.mapInArrow(dropped, "id_key long, text_key long, position int")
 

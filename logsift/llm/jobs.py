@@ -17,9 +17,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and where each document is read in a mixture that lifts small sources."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mixing.mixed(docs).select("doc_id", "source", mixing.token_count().alias("tokens"), "weight", "pass_no",
-                                     "place")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", mixing.token_count().alias("tokens"))
+    return mixing.mixed(docs).select("doc_id", "source", "tokens", "weight", "pass_no", "place")
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.rows import id_key, stored, text_key
+from logsift.llm.rows import stored, text_key
 
 #: Blocks per source. A budget is met to within half a block, and a source of any size is spread over them.
 BLOCKS = 1 << 10
@@ -23,9 +23,12 @@ def _source(source: str) -> Column:
     return F.coalesce(F.col(source).cast("string"), F.lit(""))
 
 
+def _named() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), text_key())
+
+
 def _block() -> Column:
-    named = F.coalesce(F.col("doc_id").cast("long"), text_key())
-    return F.pmod(F.xxhash64(named), F.lit(BLOCKS)).cast("int")
+    return F.pmod(F.xxhash64(_named()), F.lit(BLOCKS)).cast("int")
 
 
 def temperature(totals: DataFrame, target_entropy: float | None, max_repeats: float) -> float:
@@ -59,11 +62,12 @@ def temperature(totals: DataFrame, target_entropy: float | None, max_repeats: fl
 
 def mixing_plan(docs: DataFrame, source: str = "source", target_entropy: float | None = None,
                 max_repeats: float = 2.0, budget: int | None = None, seed: int = 17) -> DataFrame:
-    """Which blocks of each source are read in which pass: `mix_source`, `block`, `weight`, `pass_no`, `place`.
+    """Which blocks of each source are read in which pass: `mix_source`, `block`, `weight`, `pass_no`, `place`, `width`.
 
     The budget in tokens defaults to the least at which every source is read in full once. A source's share
     of it is spent on passes over its blocks, each in a new order, until it is used up. `place` in 0..1 is
-    where the block stands in the mixture, so that any stretch of it holds all sources at their weights.
+    where the block begins in the mixture and `width` how much of it the block takes, so that any stretch of
+    it holds all sources at their weights.
     """
     rows = docs.select(_source(source).alias("mix_source"), _block().alias("block"), token_count().alias("tokens"))
     blocks = stored(rows.groupBy("mix_source", "block").agg(F.sum("tokens").alias("tokens")), "blocks")
@@ -83,19 +87,33 @@ def mixing_plan(docs: DataFrame, source: str = "source", target_entropy: float |
                   "rows between unbounded preceding and 1 preceding), 0)")
     start = F.col("pass_no") * F.col("total") + read
     return (dealt.withColumn("start", start).where(F.col("start") + F.col("tokens") / 2 <= F.col("tokens_due") + 1e-6)
-            .select("mix_source", "block", "weight", "pass_no", (F.col("start") / F.col("tokens_due")).alias("place")))
+            .select("mix_source", "block", "weight", "pass_no", (F.col("start") / F.col("tokens_due")).alias("place"),
+                    (F.least("tokens", F.col("tokens_due") - F.col("start")) / F.col("tokens_due")).alias("width")))
 
 
 def mixed(docs: DataFrame, source: str = "source", **plan_options) -> DataFrame:
     """`docs` as often as the mixture reads each, with `weight`, `pass_no` and `place` (see `mixing_plan`).
 
-    Sorting by `place` gives the order of the mixture. Null and empty sources are one source. Documents
-    without text count one token. Repeated rows are read as often as they stand there. An empty table gives
-    an empty result. The three new columns replace any of the same name.
+    Sorting by `place` gives the order of the mixture; the documents of a block are spread over its width by a
+    hash. Null and empty sources are one source. Documents without text count one token. Repeated rows are read
+    as often as they stand there. An empty table gives an empty result. The three new columns replace any of
+    the same name.
     """
     new = ("weight", "pass_no", "place")
-    plan = mixing_plan(docs, source, **plan_options).select(
-        F.col("mix_source").alias("__mix_source"), F.col("block").alias("__mix_block"), *new)
-    keyed = docs.drop(*new).withColumns({"__source": _source(source), "__block": _block()})
-    return (keyed.join(plan, (F.col("__source") == F.col("__mix_source")) & (F.col("__block") == F.col("__mix_block")))
-            .drop("__source", "__block", "__mix_source", "__mix_block"))
+    read = _reads(docs, source, **plan_options)
+    spread = F.pmod(F.xxhash64("__named", "__pass_no"), F.lit(1 << 30)) / float(1 << 30)
+    return read.withColumns({"weight": F.col("__weight"), "pass_no": F.col("__pass_no"),
+                             "place": F.col("__place") + F.col("__width") * spread}).select(
+        *(c for c in docs.columns if c not in new), *new)
+
+
+def repeated(docs: DataFrame, source: str = "source", **plan_options) -> DataFrame:
+    """`docs` as often as the mixture reads each (see `mixed`), with its own columns only, whatever their names."""
+    return _reads(docs, source, **plan_options).select(*docs.columns)
+
+
+def _reads(docs: DataFrame, source: str, **plan_options) -> DataFrame:
+    plan = mixing_plan(docs, source, **plan_options)
+    plan = plan.select(*(F.col(c).alias(f"__{c}") for c in plan.columns))
+    keyed = docs.withColumns({"__source": _source(source), "__in_block": _block(), "__named": _named()})
+    return keyed.join(plan, (F.col("__source") == F.col("__mix_source")) & (F.col("__in_block") == F.col("__block")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.llm.decontaminate import without_leaks
 from logsift.llm.language import in_known_language
-from logsift.llm.mixing import mixed
+from logsift.llm.mixing import repeated
 from logsift.llm.rows import stored
 from logsift.llm.shards import balanced_shards
 from logsift.llm.simhash import one_per_group
@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Read small sources up to twice, so that the largest weighs less. Every document stays."""
-    return mixed(docs).select(*docs.columns)
+    return repeated(docs)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

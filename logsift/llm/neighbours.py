@@ -18,9 +18,11 @@ LIST_SIZE, MAX_LISTS = 512, 1 << 14
 SAMPLED_PER_LIST = 32
 #: A vector joins every list whose centroid is at most this many times as far as its nearest one.
 BOUNDARY_RATIO, MAX_COPIES = 1.10, 4
-#: Share of the true neighbours of sampled queries that the lists read must hold, and the fewest lists read.
-RECALL, LEAST_READ = 0.95, 48
-#: Queries compared with all vectors to find how many lists to read.
+#: Share of the true neighbours of sampled queries that the lists read must hold.
+RECALL = 0.97
+#: The ratio of distances at which the search for a fitting one ends. Vectors far apart in every direction need less.
+WIDEST = 16.0
+#: Queries compared with all vectors to find how far around a query lists are read.
 TRIALS = 200
 #: Vectors and queries that meet in one task at a time; longer lists are dealt to several.
 PIECE = 8192
@@ -69,63 +71,78 @@ class CentroidGraph:
         self.entries = chance.choice(n, min(n, 32), replace=False)
 
     def search(self, vectors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to `wanted` nearest centroids of each unit vector, nearest first, and their distances.
+        """The `wanted` nearest centroids found for each unit vector, nearest first, and their distances.
 
-        Keeps the best centroids seen and looks at all their links until none gets better. Missing places
-        have an infinite distance.
+        Keeps the best centroids seen and follows the links of the nearest ones not yet followed, a few at a
+        time, until all kept ones are. Missing places have an infinite distance.
         """
-        def best(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            ids = np.sort(ids, axis=1)
-            cosines = np.einsum("ijk,ik->ij", self.centroids[ids], vectors, optimize=True)
+        width, rows = min(max(wanted, 8), len(self.centroids)), np.arange(len(vectors))[:, None]
+        vectors = vectors.astype(np.float32)
+
+        def best(ids: np.ndarray, followed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            # Of equal ids the followed one comes first and stays.
+            order = np.argsort(ids * 2 + ~followed, axis=1)
+            ids, followed = ids[rows, order], followed[rows, order]
+            cosines = np.matmul(self.centroids[ids], vectors[:, :, None])[:, :, 0]
             cosines[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
             order = np.argsort(-cosines, axis=1, kind="stable")[:, :width]
-            return np.take_along_axis(ids, order, 1), np.take_along_axis(cosines, order, 1)
-
-        width = min(max(wanted, 8), len(self.centroids))
-        vectors = vectors.astype(np.float32)
-        held, cosines = best(np.tile(self.entries, (len(vectors), 1)))
-        while True:
-            beyond = self.links[held[:, :16]].reshape(len(vectors), -1)
-            new, better = best(np.concatenate([held, beyond], axis=1))
-            if new.shape == held.shape and (better <= cosines).all():
-                break
-            held, cosines = new, better
+            cosines = cosines[rows, order]
+            return ids[rows, order], followed[rows, order] | np.isneginf(cosines), cosines
+
+        start = np.tile(self.entries, (len(vectors), 1))
+        held, followed, cosines = best(start, np.zeros(start.shape, bool))
+        while not followed.all():
+            step = np.argsort(followed, axis=1, kind="stable")[:, :8 if width < 64 else 16]
+            followed[rows, step] = True
+            beyond = self.links[held[rows, step]].reshape(len(vectors), -1)
+            held, followed, cosines = best(np.concatenate([held, beyond], axis=1),
+                                           np.concatenate([followed, np.zeros(beyond.shape, bool)], axis=1))
         return held[:, :wanted], np.sqrt(np.maximum(0.0, 2 - 2 * cosines[:, :wanted].astype(np.float64)))
 
+    def within(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """The centroids at most `ratio` times as far from each unit vector as its nearest one, as `search` finds them.
 
-def _joined(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists that unit vectors join, and which of these places are taken."""
-    lists, far = graph.search(vectors, MAX_COPIES)
-    return lists, np.isfinite(far) & (far <= far[:, :1] * BOUNDARY_RATIO + 1e-6)
+        Returns row numbers and centroids. Rows for which the search wasn't wide enough are searched again.
+        """
+        rows, found, wanted = np.arange(len(vectors)), [], 64
+        while len(rows):
+            lists, far = self.search(vectors[rows], wanted)
+            near = np.isfinite(far) & (far <= far[:, :1] * ratio + 1e-6)
+            done = ~near[:, -1] | (lists.shape[1] < wanted) | (wanted >= len(self.centroids))
+            i, j = np.nonzero(near & done[:, None])
+            found.append((rows[i], lists[i, j]))
+            rows, wanted = rows[~done], wanted * 4
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def _read(graph: CentroidGraph, vectors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `wanted` nearest lists of unit vectors, nearest first, found among all."""
-    lists = np.argsort(-(vectors.astype(np.float32) @ graph.centroids.T), axis=1, kind="stable")[:, :wanted]
-    return lists, np.ones(lists.shape, bool)
+def _joined(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that unit vectors join, as row numbers and lists."""
+    lists, far = graph.search(vectors, MAX_COPIES)
+    i, j = np.nonzero(np.isfinite(far) & (far <= far[:, :1] * BOUNDARY_RATIO + 1e-6))
+    return i, lists[i, j]
 
 
 def _lists_of(vectors: DataFrame, graph, choose) -> DataFrame:
     """`id`, `vector` and `list`, one row for each list that `choose` gives."""
     def assign(parts):
         for part in parts:
-            for at in range(0, len(part), 512):
-                rows = part.iloc[at: at + 512]
-                lists, near = choose(graph.value, _unit(np.stack(rows["vector"]).astype(np.float64)))
-                i, j = np.nonzero(near)
-                yield pd.DataFrame({"id": rows["id"].to_numpy()[i], "vector": rows["vector"].to_numpy()[i],
-                                    "list": lists[i, j]})
+            for at in range(0, len(part), 256):
+                rows = part.iloc[at: at + 256]
+                i, lists = choose(graph.value, _unit(np.stack(rows["vector"]).astype(np.float64)))
+                yield pd.DataFrame({"id": rows["id"].to_numpy()[i], "vector": rows["vector"].to_numpy()[i], "list": lists})
 
     return vectors.mapInPandas(assign, "id long, vector array<double>, list int")
 
 
-def lists_to_read(base: DataFrame, asked: DataFrame, graph: CentroidGraph, k: int) -> int:
-    """How many lists hold `RECALL` of the `k` true neighbours of sampled queries, which all vectors are compared with."""
-    if len(graph.centroids) <= LEAST_READ:
-        return LEAST_READ
+def reading_ratio(base: DataFrame, asked: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """How many times as far as its nearest centroid those of the lists are that a query has to read.
+
+    Sampled queries are compared with all vectors. Within the ratio lie lists with `RECALL` of their `k` true
+    neighbours.
+    """
     trials = asked.orderBy(F.xxhash64("id", F.lit(2)), "id").limit(TRIALS).collect()
     if not trials:
-        return LEAST_READ
+        return 1.0
     own, queries = np.array([r.id for r in trials]), _unit(np.array([r.vector for r in trials]))
 
     def nearest(parts):
@@ -145,11 +162,16 @@ def lists_to_read(base: DataFrame, asked: DataFrame, graph: CentroidGraph, k: in
              .dropDuplicates(["trial", "id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
              .select("trial", "vector").collect())
     if not found:
-        return LEAST_READ
-    places = np.argsort(_read(graph, queries, len(graph.centroids))[0], axis=1)
-    lists, taken = _joined(graph, _unit(np.array([r.vector for r in found])))
-    needed = np.where(taken, places[np.array([r.trial for r in found])[:, None], lists], len(graph.centroids)).min(axis=1)
-    return max(LEAST_READ, int(np.quantile(needed, RECALL, method="higher")) + 1)
+        return 1.0
+    trial, (i, lists) = np.array([r.trial for r in found]), _joined(graph, _unit(np.array([r.vector for r in found])))
+    ratio, held = 1.0, 0.0
+    while held < RECALL and ratio < WIDEST:
+        ratio = 1 + (ratio - 1) * 1.15 + 0.005
+        query, read = graph.within(queries, ratio)
+        reached = np.zeros((len(queries), len(graph.centroids)), bool)
+        reached[query, read] = True
+        held = len(np.unique(i[reached[trial[i], lists]])) / len(found)
+    return ratio
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id",
@@ -157,8 +179,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     """The `k` nearest vectors of each query by cosine, found in the posting lists around it.
 
     All vectors are indexed. Lists come from a random sample cut into equal parts; vectors near a boundary
-    stand in several lists. A query reads as many of its nearest lists as hold `RECALL` of the true neighbours of
-    a sample of queries, so recall does not fall as the table grows.
+    stand in several lists. A query searches the graph of centroids and reads the lists that are not much
+    farther than its nearest one. The ratio is fitted to the true neighbours of a sample of queries, so recall
+    does not fall as the table grows.
     Long lists, such as those of very common vectors, are dealt to several tasks. Cosines are exact, in
     double precision on the vectors as given.
 
@@ -180,13 +203,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     lists = min(MAX_LISTS, math.ceil(usual.n / LIST_SIZE))
     share = min(1.0, lists * SAMPLED_PER_LIST / usual.n)
     # One of each set of equal vectors, so that a very common one doesn't take over the sample.
-    sample = (base.where((F.xxhash64("vector", F.lit(1)) / 2.0**63 + 1) / 2 <= share).select("vector").distinct().collect())
-    sample = np.array([r[0] for r in sample]) if sample else np.array([base.select("vector").first()[0]])
+    sample = (base.where((F.xxhash64("vector", F.lit(1)) / 2.0**63 + 1) / 2 <= share)
+              .select("vector").distinct().select(F.transform("vector", lambda x: x / F.array_max(F.transform("vector", F.abs)))
+                                                  .cast("array<float>").alias("vector")).toArrow()["vector"].combine_chunks())
+    sample = (sample.flatten().to_numpy().reshape(len(sample), -1) if len(sample)
+              else np.array([base.select("vector").first()[0]]))
     centroids = CentroidGraph(balanced_centroids(_unit(sample), lists))
-    graph, wide = spark.sparkContext.broadcast(centroids), lists_to_read(base, asked, centroids, k)
+    graph, ratio = spark.sparkContext.broadcast(centroids), reading_ratio(base, asked, centroids, k)
 
     postings = stored(_lists_of(base, graph, _joined), "postings")
-    reads = stored(_lists_of(asked, graph, lambda held, rows: _read(held, rows, wide)), "reads")
+    reads = stored(_lists_of(asked, graph, lambda held, rows: held.within(rows, ratio)), "reads")
 
     def pieces(df: DataFrame) -> Column:
         """How many tasks each list is dealt to; at most `MAX_LISTS` counts."""

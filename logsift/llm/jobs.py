@@ -59,6 +59,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("host").alias("source"), "declared", "language", "confidence", "accepted")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every stored web page, also by what its markup and address say."""
+    return language.page_languages(read_table(spark, data_dir, "pages"))
+
+
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold items of the benchmark."""
     return decontaminate.benchmark_leaks(read_table(spark, data_dir, "documents"),

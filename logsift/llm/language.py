@@ -39,6 +39,12 @@ def markup_language(html: str) -> Column:
     return F.when(found != "", F.lower(found))
 
 
+def visible_text(html: str) -> Column:
+    """The text of a page without its tags, comments, scripts and styles."""
+    hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[a-z/!?][^>]*>"
+    return F.regexp_replace(F.coalesce(F.col(html), F.lit("")), hidden, " ")
+
+
 def url_host(url: str) -> Column:
     """The lower-case host name of an address, or null."""
     found = F.regexp_extract(F.lower(F.col(url)), r"^[a-z][a-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)
@@ -188,8 +194,25 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: Column | N
             .select("doc_id", "host", "declared", "found.*", "id_key", "text_key"))
 
 
+def page_languages(pages: DataFrame) -> DataFrame:
+    """The language of web pages, from their visible text, `lang` attribute, host and address suffix.
+
+    Takes `page_id`, `url` and `html` and returns `page_id`, `host`, `declared`, `language`, `confidence` and
+    `accepted` (see `identify_languages`). A page without html has no text and is rejected; one without an
+    address is judged by the rest. Other columns are not read.
+    """
+    docs = pages.select(F.col("page_id").alias("doc_id"), visible_text("html").alias("text"),
+                        markup_language("html").alias("lang"), url_host("url").alias("source"))
+    return identify_languages(docs).select(F.col("doc_id").alias("page_id"), "host", "declared", "language",
+                                           "confidence", "accepted")
+
+
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """`docs` without the documents whose language `identify_languages` rejects."""
+    """`docs` without the documents whose language `identify_languages` rejects.
+
+    Documents without letters go, null and empty texts among them. Repeated rows stay or go together, and all
+    columns are kept as they are. An empty table stays empty.
+    """
     rejected = identify_languages(docs).where("not accepted").select(
         F.col("id_key").alias("__rejected_id"), F.col("text_key").alias("__rejected_text")).distinct()
     keyed = docs.withColumns({"__id_key": id_key(), "__text_key": text_key()})

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.operators import (approximate, delivery, histogram, incidents, latency, matches, parse, ranking, rules,
-                               signatures, summaries, templates, traces, trends)
+from logsift.operators import (approximate, delivery, fault_spread, histogram, incidents, latency, matches, parse, pseudonyms,
+                               ranking, recurrence, rules, signatures, summaries, templates, traces, trends)
 from logsift.plans import archive, workspace
 from logsift.plans.reports import write_keyed_report, write_standard_reports
 from logsift.sources import sinks, staged
@@ -417,6 +417,39 @@ def error_share_change_points(spark: SparkSession, data_dir: str, recent: int =
     return incidents.error_share_changes(read_table(spark, data_dir, "collected_lines"), recent, min_records, threshold)
 
 
+def similar_past_incidents(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For whoever is on call: the closed incidents whose ERROR messages were most like those of each incident."""
+    return recurrence.similar_incidents(log_lines(spark, data_dir), read_table(spark, data_dir, "incidents"),
+                                        workspace.cut_lineage, k)
+
+
+def incident_precursor_sequences(spark: SparkSession, data_dir: str, lead_s: int = 7200, min_share: float = 0.05) -> DataFrame:
+    """Early warning: sequences of messages that hosts log before incidents more often than a day earlier."""
+    return recurrence.precursor_sequences(log_lines(spark, data_dir), read_table(spark, data_dir, "incidents"),
+                                          workspace.cut_lineage, lead_s, min_share)
+
+
+def known_fault_recurrences(spark: SparkSession, data_dir: str, since: str = "2026-10-16") -> DataFrame:
+    """Tell known faults from new ones: ERROR messages from the day `since` on against all kinds seen before it."""
+    return recurrence.known_faults(log_lines(spark, data_dir), since, workspace.cut_lineage)
+
+
+def fault_spread_between_services(spark: SparkSession, data_dir: str, max_lag: int = 30) -> DataFrame:
+    """After how many minutes errors of one service are followed by errors of another."""
+    return fault_spread.service_lags(log_lines(spark, data_dir), _hosts(spark, data_dir), workspace.cut_lineage, max_lag)
+
+
+def pseudonymised_log_export(spark: SparkSession, data_dir: str, secret: str = "change-me",
+                             pattern: str = pseudonyms.PRIVATE_PATTERN) -> DataFrame:
+    """Write all lines, each once, with stand-ins for account numbers, session keys and network addresses.
+
+    The export does not hold `secret`, but query plans do, so event logs have to stay inside.
+    """
+    lines = delivery.first_delivered(log_lines(spark, data_dir))
+    return workspace.saved(lines.select(*delivery.KEY, pseudonyms.pseudonymised("value", secret, pattern).alias("value")),
+                           "log-export")
+
+
 def merged_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.merge_incident_windows(read_table(spark, data_dir, "incidents"))
 

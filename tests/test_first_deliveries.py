@@ -1,6 +1,7 @@
 """Jobs that take each line once, as first delivered, against their reference SQL."""
 
 import datetime
+from itertools import product
 
 import duckdb
 import pytest
@@ -12,16 +13,19 @@ from tests.conftest import data_root
 from tests.helpers import lines_df, rows, same_rows
 
 JOBS = {"date_undated_log_files": "log_lines", "new_error_signatures": "log_lines", "request_duration_percentiles": "log_lines",
-        "incident_suspect_messages": "log_lines", "error_share_change_points": "collected_lines"}
+        "incident_suspect_messages": "log_lines", "error_share_change_points": "collected_lines",
+        "fault_spread_between_services": "log_lines"}
+# These find something only where there are many incidents.
+INCIDENT_JOBS = {"similar_past_incidents": "log_lines", "incident_precursor_sequences": "log_lines"}
+CASES = [*product(sorted(JOBS), ["sf0.01", "odd"]), *product(sorted(INCIDENT_JOBS), ["sf0.1"])]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name, folder", CASES)
 def test_job_matches_its_sql(spark, name, folder):
     data_dir = f"{data_root()}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    con.execute(f"""CREATE TABLE log_lines AS SELECT * FROM '{data_dir}/{JOBS[name]}.parquet'
+    con.execute(f"""CREATE TABLE log_lines AS SELECT * FROM '{data_dir}/{(JOBS | INCIDENT_JOBS)[name]}.parquet'
         QUALIFY ROW_NUMBER() OVER (PARTITION BY file_path, line_no ORDER BY shipped_at NULLS LAST, host NULLS LAST, value) = 1""")
     for table in ("log_hosts", "incidents"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")

@@ -257,8 +257,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.
 
     Letter case, ASCII punctuation and spacing are ignored. Passages that share enough grams of characters with
     an item are checked by exact edit distance. `recall` is the chance that a copy with `max_edits` edits at
-    random places shares enough of them; fewer edits leave more. An item under `EDITABLE` characters is found
-    verbatim only, as whole words; however short it is, none is passed over.
+    random places shares enough of them; fewer edits leave more. An item under `EDITABLE` characters has to stand
+    as whole words, and is always found within its share of edits, however short it is.
 
     Returns `doc_id`, `item_id`, `edits` and `similarity`, one row per row of `docs` and item found in it.
     Null texts hold nothing. Empty tables give an empty result. Extra columns are not read.

@@ -208,6 +208,13 @@ def test_clauses_of_whole_licenses_are_labelled(spark):
     assert [found[i] for i in range(len(halves))] == [label for label, _ in halves]
 
 
+def test_a_passage_that_many_licenses_share_is_labelled(spark):
+    shared = " ".join(words(random.Random(6), licenses.PASSAGE - 1))  # made-up wording
+    texts = {label: f"{shared} {label}" for label in ("five", "four", "one", "three", "two")}
+    got = licenses.license_mentions(documents(spark, ["other text", f"so {shared} it is"]), texts=texts)
+    assert {r.doc_id: r.labels for r in got.collect()} == {0: "", 1: "five,four,one,three,two", None: "five,four,one,three,two"}
+
+
 def test_languages_of_held_out_documents(spark):
     rng = random.Random(8)
     syllables = {"en": ["the", "ing", "wh", "th", "er"], "de": ["sch", "ung", "keit", "ü", "ei"], "fr": ["eau", "é", "oi", "ç", "que"]}

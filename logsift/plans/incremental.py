@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from logsift.functions.columns import path_day
 from logsift.operators.parse import parse_records, with_day
-from logsift.plans.workspace import cut_lineage
 
 KEY = ["file_path", "line_no"]
 RECORD = ["host", "clock", "level", "message"]
 RECORDS_SCHEMA = ("file_path string, line_no bigint, host string, clock string, level string, message string, "
                   "last_shipped_at timestamp, path_day string")
+#: Parts into which the lines of a day are dealt.
+SLICES = 32
 COUNTS_SCHEMA = "day date, host string, level string, message_count bigint, path_day string"
 
 
@@ -34,16 +35,22 @@ def only_days(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace the days that `df` holds and leave all others untouched."""
-    (df.repartition("path_day", F.pmod(F.xxhash64(*df.columns), F.lit(8))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("path_day").parquet(path))
+    """Replace the days that `df` holds and leave all others untouched.
+
+    `df` may read the table at `path`: Spark puts the new days in place only after all of them are written.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("path_day").parquet(path))
 
 
 def _latest(records: DataFrame) -> DataFrame:
-    """One row per line: the copy that was shipped last, whole. Ties go to the greater values, nulls last."""
+    """One row per line: the copy that was shipped last, whole. Ties go to the greater values, nulls last.
+
+    Rows are dealt once, by day and a slice of its lines, so each task can also write what it merged.
+    """
     copy = F.max(F.struct("last_shipped_at", *RECORD)).alias("copy")
-    return records.groupBy(*KEY, "path_day").agg(copy).select(*KEY, *[f"copy.{c}" for c in RECORD],
-                                                              "copy.last_shipped_at", "path_day")
+    dealt = records.withColumn("slice", F.pmod(F.xxhash64(*KEY), F.lit(SLICES))).repartition("path_day", "slice")
+    return dealt.groupBy(*KEY, "path_day", "slice").agg(copy).select(
+        *KEY, *[f"copy.{c}" for c in RECORD], "copy.last_shipped_at", "path_day")
 
 
 def merge_parsed_batch(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
@@ -55,9 +62,8 @@ def merge_parsed_batch(spark: SparkSession, path: str, batch: DataFrame) -> Data
     """
     day = F.coalesce(path_day("file_path").cast("string"), F.lit("none"))
     incoming = parse_records(batch).withColumnRenamed("shipped_at", "last_shipped_at").withColumn("path_day", day)
-    incoming = cut_lineage(_latest(incoming.select(*KEY, *RECORD, "last_shipped_at", "path_day")))
-    current = only_days(read_days(spark, path, RECORDS_SCHEMA), incoming)
-    overwrite_days(cut_lineage(_latest(current.unionByName(incoming))), path)
+    current = only_days(read_days(spark, path, RECORDS_SCHEMA), batch.select(day.alias("path_day")))
+    overwrite_days(_latest(current.unionByName(incoming.select(*current.columns))), path)
     return spark.read.schema(RECORDS_SCHEMA).parquet(path)
 
 

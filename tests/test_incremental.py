@@ -3,6 +3,8 @@
 import datetime
 import itertools
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from logsift.functions.columns import path_day
 from logsift.plans import incremental
 from logsift.plans.reference_sql import reference_sql
+from logsift.plans.workspace import checkpoint_root
 from tests.helpers import lines_df, rows, same_rows
 
 
@@ -91,6 +94,16 @@ def test_a_later_copy_replaces_the_earlier_one_whole_and_other_days_stay(spark,
     assert sorted(os.listdir(f"{table}/path_day=2026-10-02")) == untouched
 
 
+def test_merges_store_no_copies_beside_their_tables(spark, scratch_dir):
+    def kept():
+        return sorted(Path(urlparse(checkpoint_root(spark)).path).rglob("*"))
+    before, batch = kept(), lines_df(spark, ["10:00:00.000 [a] INFO - x"] * 2)
+    for _ in range(2):
+        assert incremental.merge_parsed_batch(spark, f"{scratch_dir}/records", batch).count() == 2
+        assert rows(incremental.merge_daily_counts(spark, f"{scratch_dir}/daily", batch).select("message_count")) == [(2,)]
+    assert kept() == before
+
+
 def test_a_batch_of_one_day_reads_one_day(spark, scratch_dir):
     table = f"{scratch_dir}/records"
     days = [lines_df(spark, ["10:00:00.000 [a] INFO - x"] * 2, path=f"/var/log/s/h/2026-10-0{d}/app.log") for d in (1, 2, 3)]

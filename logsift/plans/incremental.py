@@ -80,5 +80,5 @@ def merge_daily_counts(spark: SparkSession, root: str, batch: DataFrame) -> Data
     counts = (with_day(touched).groupBy("day", "host", "level", "path_day")
               .agg(F.count(F.lit(1)).alias("message_count")))
     read_days(spark, f"{root}/counts", COUNTS_SCHEMA)
-    overwrite_days(counts, f"{root}/counts")
+    overwrite_days(counts.repartition("path_day"), f"{root}/counts")
     return spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/counts")

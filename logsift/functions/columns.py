@@ -58,8 +58,7 @@ def clock_label(seconds: str | Column, millis: bool = True) -> Column:
 
 def path_day(file_path: str | Column) -> Column:
     """Date of the first path segment that is exactly yyyy-mm-dd, else null."""
-    seg = F.regexp_extract(_col(file_path), _DATED_SEGMENT, 1)
-    return F.try_to_date(F.when(seg != "", seg), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(_col(file_path), _DATED_SEGMENT, 1), "yyyy-MM-dd")
 
 
 def event_time(day: str | Column, seconds: str | Column) -> Column:

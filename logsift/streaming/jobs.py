@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import path_day, thread_name
+from logsift.functions.patterns import CLOCK_PATTERN, DETECT_PATTERN
 from logsift.operators.delivery import dedupe_lines
 from logsift.operators.parse import parse_records, with_event_time, with_match
 from logsift.streaming.sources import END_OF_INPUT_TIME, EndOfInput
@@ -54,9 +55,31 @@ class StreamFolders:
         return f"{self.root}/control"
 
 
+def timed_records(lines: DataFrame) -> DataFrame:
+    """Records of a line stream with `value`, `day` and `event_at`."""
+    return with_event_time(parse_records(lines, keep_value=True))
+
+
 def event_records(lines: DataFrame) -> DataFrame:
-    """Records of a line stream with `day`, `event_at` and `matched`."""
-    return with_event_time(with_match(parse_records(lines)))
+    """Records of a line stream with `value`, `day`, `event_at` and `matched`."""
+    return with_match(timed_records(lines))
+
+
+def matching_records(records: DataFrame) -> DataFrame:
+    """Records with a match. Lines without one are left out before they are parsed: a message is part of its line."""
+    return records.where(F.col("value").rlike(DETECT_PATTERN) & F.col("matched").isNotNull())
+
+
+def undated_records(lines: DataFrame) -> DataFrame:
+    """Records without an event time.
+
+    A single line that starts with a readable clock gives its record that clock, so only files without a date and
+    the other lines are parsed.
+    """
+    unsure = ~F.col("value").rlike(CLOCK_PATTERN) | path_day("file_path").isNull()
+    for terminator in "\n\r\u0085\u2028\u2029":
+        unsure |= F.col("value").contains(terminator)
+    return timed_records(lines.where(unsure)).where(F.col("event_at").isNull())
 
 
 def arrivals(lines: DataFrame, end: EndOfInput) -> DataFrame:
@@ -69,19 +92,19 @@ def on_time(records: DataFrame, lateness: str) -> DataFrame:
     return records.where(F.col("event_at").isNotNull() & F.col("shipped_at").isNotNull() & arrived_in_time)
 
 
-def late_lines(records: DataFrame, ticks: DataFrame, lateness: str, wait: str = "4 days") -> DataFrame:
-    """Lines that are not counted: no usable event time, no arrival time, or no copy that came in time.
+def late_lines(lines: DataFrame, ticks: DataFrame, lateness: str, wait: str = "4 days") -> DataFrame:
+    """Records of `lines` that are not counted: no usable event time, no arrival time, or no copy that came in time.
 
     Each line is judged by its earliest arrival, so it is reported once lines
     arrive `wait` after its event time, when no earlier copy can come.
     """
-    dated = watermarked(records.where(F.col("event_at").isNotNull()), ticks, wait)
-    lines = dated.groupBy(*KEY, "level", "event_at").agg(F.min("host").alias("host"), F.min("shipped_at").alias("shipped_at"))
+    dated = watermarked(timed_records(lines).where(F.col("event_at").isNotNull()), ticks, wait)
+    first = dated.groupBy(*KEY, "level", "event_at").agg(F.min("host").alias("host"), F.min("shipped_at").alias("shipped_at"))
     late = F.col("shipped_at").isNull() | (F.col("shipped_at") > F.col("event_at") + F.expr(f"INTERVAL {lateness}"))
     columns = ["host", *KEY, "shipped_at", "level", "event_at"]
     reason = F.when(F.col("shipped_at").isNull(), "no arrival time").otherwise("late")
-    undated = records.where(F.col("event_at").isNull()).select(*columns, F.lit("no event time").alias("reason"))
-    return lines.where(late).select(*columns, reason.alias("reason")).unionByName(undated)
+    undated = undated_records(lines).select(*columns, F.lit("no event time").alias("reason"))
+    return first.where(late).select(*columns, reason.alias("reason")).unionByName(undated)
 
 
 def watermarked(records: DataFrame, ticks: DataFrame, lateness: str) -> DataFrame:
@@ -105,7 +128,7 @@ def counted_records(records: DataFrame, ticks: DataFrame, lateness: str) -> Data
 
 def minute_match_counts(records: DataFrame, ticks: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Matching on-time records per (minute window, level), emitted once each window closes."""
-    counted = counted_records(records.where(F.col("matched").isNotNull()), ticks, lateness)
+    counted = counted_records(matching_records(records), ticks, lateness)
     out = counted.groupBy(F.window("event_at", "1 minute"), "level").agg(F.count(F.lit(1)).alias("message_count"))
     return out.select(F.col("window.start").alias("window_start"), "level", "message_count")
 
@@ -113,7 +136,7 @@ def minute_match_counts(records: DataFrame, ticks: DataFrame, lateness: str = "2
 def sliding_match_counts(records: DataFrame, ticks: DataFrame, length: str = "5 minutes",
                          step: str = "1 minute", lateness: str = "2 hours") -> DataFrame:
     """Matching on-time records per level over sliding event-time windows."""
-    counted = counted_records(records.where(F.col("matched").isNotNull()), ticks, lateness)
+    counted = counted_records(matching_records(records), ticks, lateness)
     out = counted.groupBy(F.window("event_at", length, step), "level").agg(F.count(F.lit(1)).alias("message_count"))
     return out.select(F.col("window.start").alias("window_start"), "level", "message_count")
 
@@ -167,7 +190,7 @@ def run_append(spark: SparkSession, build, lines: DataFrame, folders: StreamFold
             end.close()
         with _latest_watermark_counts(spark):
             running = [start(build(records, ticks), folders.output, folders.checkpoint),
-                       start(late_lines(records, ticks, lateness), folders.side_output, folders.side_checkpoint)]
+                       start(late_lines(lines, ticks, lateness), folders.side_output, folders.side_checkpoint)]
         for query in running:
             query.awaitTermination()
     return spark.read.parquet(folders.output)

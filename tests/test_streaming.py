@@ -1,11 +1,12 @@
 """Streaming jobs fed slice by slice through a landing folder, restarted between slices."""
 
 import datetime
+import functools
 import os
 
 import duckdb
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.plans.reference_sql import reference_sql
@@ -69,6 +70,24 @@ def test_a_fast_clock_costs_no_other_host_its_lines(spark, scratch_dir, build):
     assert spark.read.parquet(os.path.join(scratch_dir, "job-1", "late")).count() == 0
 
 
+def test_only_lines_that_can_count_are_parsed(spark):
+    """Made-up lines whose clocks or files are odd; what is left out before parsing changes no result."""
+    token, values = "ae1" * 5, []
+    for clock in ("10:00:00.000", " \t9:5:1.1", "25:00:00.000", "10:00:00.0000", "x 10:00:00.000", "", "10:00:00.000\nx"):
+        values += [f"{clock}{gap}[a] {level} - {text}" for gap in (" ", "") for level in ("ERROR", "TRACE")
+                   for text in ("x", token, f"x\n{token}", f"{token}\u0085[b] INFO - y")]
+    values += [f"10:00:00.000{end}oops [a] INFO - {token}" for end in "\n\r\u0085\u2028\u2029"]
+    paths = ["/var/2026-10-01/a.log", "/var/2026-13-01/a.log", "/current/a.log"]
+    lines = functools.reduce(DataFrame.union, (lines_df(spark, values, path=path) for path in paths))
+    records = sj.event_records(lines)
+    columns = [*sj.KEY, "level", "event_at"]
+    for found, expected in ((sj.undated_records(lines), records.where("event_at is null")),
+                            (sj.matching_records(records), records.where("matched is not null"))):
+        assert same_rows(found.select(*columns), expected.select(*columns)) and found.count() > 5
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "RLIKE" in plan[plan.rindex("Generate"):]
+
+
 def test_sessions_come_out_at_once_and_are_revised(spark, scratch_dir):
     landing, folders = os.path.join(scratch_dir, "landing"), sj.StreamFolders(os.path.join(scratch_dir, "job"))
     found = []
